@@ -318,3 +318,44 @@ def work_item_history_merge(spark, root):
     from worklens.plans.history_merge import merge_extract_history
     return merge_extract_history(spark, work_items(spark, root),
                                  scratch_path(spark, "history"))
+
+
+# -- landed workbooks ------------------------------------------------------------------
+
+def workbook_files(spark: SparkSession, root: str) -> DataFrame:
+    return TB.read_table(spark, root, "workbook_files")
+
+
+def workbook_ingest(spark, root):
+    """Decode every landed workbook into rows with the source schema, written
+    as a table (reruns skip files already ingested)."""
+    from worklens.plans.workbook_ingest import ingest_new_workbooks, ingested_rows
+    target = scratch_path(spark, "workbook_rows")
+    ingest_new_workbooks(spark, workbook_files(spark, root), target)
+    return ingested_rows(spark, target)
+
+
+def incremental_workbook_ingest(spark, root):
+    """Ingest the landing folder incrementally: a first run loads every file,
+    a repeated run finds nothing new and leaves the rows unchanged."""
+    from worklens.plans.workbook_ingest import ingest_new_workbooks, ingested_rows
+    target = scratch_path(spark, "workbook_rows")
+    ingest_new_workbooks(spark, workbook_files(spark, root), target)
+    ingest_new_workbooks(spark, workbook_files(spark, root), target)
+    return ingested_rows(spark, target)
+
+
+# -- the monthly run -----------------------------------------------------------------------
+
+def monthly_report_bundle(spark, root, period=None):
+    """Write the seven report tables of a period and return the manifest."""
+    from worklens.plans.monthly import write_report_bundle
+    return write_report_bundle(spark, classified_work_items(spark, root),
+                               scratch_path(spark, "reports"), period)
+
+
+def category_subsets(spark, root):
+    """Classified rows stored one folder per category, with their subset number."""
+    from worklens.plans.monthly import write_category_subsets
+    return write_category_subsets(classified_work_items(spark, root),
+                                  scratch_path(spark, "category_subsets"))

@@ -54,3 +54,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def ship_by_value(module) -> None:
+    """Send the Python code of ``module`` with each task that uses it, so the
+    executors need not have this package installed."""
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
