@@ -359,3 +359,58 @@ def category_subsets(spark, root):
     from worklens.plans.monthly import write_category_subsets
     return write_category_subsets(classified_work_items(spark, root),
                                   scratch_path(spark, "category_subsets"))
+
+
+# -- streaming ---------------------------------------------------------------------------------
+
+def _stream(spark, root):
+    from worklens.streaming import read_extract_stream
+    return read_extract_stream(spark, root, "work_items.parquet")
+
+
+def streaming_classified_append(spark, root):
+    """Stream the work items through the monthly job's core into an appended table."""
+    from worklens.streaming import classified_append, run_until_caught_up
+    sink = scratch_path(spark, "classified_stream")
+    run_until_caught_up(classified_append(_stream(spark, root), plant_directory(spark, root),
+                                          task_categories(spark, root), sink, sink + "-ckpt"))
+    return spark.read.parquet(sink)
+
+
+def streaming_phrase_filter_append(spark, root):
+    from worklens.streaming import phrase_filter_append, run_until_caught_up
+    sink = scratch_path(spark, "cleaned_stream")
+    run_until_caught_up(phrase_filter_append(_stream(spark, root), sink, sink + "-ckpt"))
+    return spark.read.parquet(sink)
+
+
+def streaming_deduplicated_append(spark, root):
+    from worklens.streaming import deduplicated_append, run_until_caught_up
+    sink = scratch_path(spark, "dedup_stream")
+    run_until_caught_up(deduplicated_append(_stream(spark, root), sink, sink + "-ckpt"))
+    return spark.read.parquet(sink)
+
+
+def streaming_category_counts(spark, root):
+    from worklens.streaming import category_counts_table, run_until_caught_up
+    table = scratch_path(spark, "category_counts_stream")
+    run_until_caught_up(category_counts_table(_stream(spark, root), plant_directory(spark, root),
+                                              task_categories(spark, root), table,
+                                              table + "-ckpt"))
+    return spark.read.parquet(table)
+
+
+def streaming_hourly_extract_counts(spark, root):
+    from worklens.streaming import hourly_extract_counts, run_until_caught_up
+    from worklens.streaming.queries import hourly_counts_result
+    partials = scratch_path(spark, "hourly_partials")
+    run_until_caught_up(hourly_extract_counts(_stream(spark, root), partials, partials + "-ckpt"))
+    return hourly_counts_result(spark, partials)
+
+
+def streaming_open_backlog(spark, root):
+    from worklens.streaming import open_backlog_state, run_until_caught_up
+    from worklens.streaming.queries import open_backlog_result
+    state = scratch_path(spark, "backlog_state")
+    run_until_caught_up(open_backlog_state(_stream(spark, root), state, state + "-ckpt"))
+    return open_backlog_result(spark, state)
