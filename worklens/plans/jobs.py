@@ -414,3 +414,40 @@ def streaming_open_backlog(spark, root):
     state = scratch_path(spark, "backlog_state")
     run_until_caught_up(open_backlog_state(_stream(spark, root), state, state + "-ckpt"))
     return open_backlog_result(spark, state)
+
+
+# -- approximate, sampled and graph jobs ---------------------------------------------------
+
+def approx_distinct_tickets_by_plant(spark, root):
+    from worklens.operators.approx import approx_distinct_tickets_by_plant as run
+    return run(classified_work_items(spark, root))
+
+
+def approx_days_percentiles_by_agent(spark, root):
+    from worklens.operators.approx import approx_days_percentiles_by_agent as run
+    return run(classified_work_items(spark, root))
+
+
+def approx_top_issue_texts(spark, root):
+    from worklens.operators.approx import frequent_issue_texts
+    return frequent_issue_texts(classified_work_items(spark, root))
+
+
+def approx_quantity_quantiles_by_unit(spark, root):
+    from worklens.operators.approx import approx_quantity_quantiles_by_unit as run
+    return run(work_items(spark, root))
+
+
+def stratified_category_sample(spark, root):
+    from worklens.operators.sampling import stratified_category_sample as run
+    return run(classified_work_items(spark, root))
+
+
+def agent_work_sessions(spark, root):
+    from worklens.operators.sessions import work_sessions
+    return work_sessions(classified_work_items(spark, root), "agent")
+
+
+def incident_clusters(spark, root):
+    from worklens.operators.graph import incident_clusters as run
+    return run(work_items(spark, root))

@@ -381,6 +381,16 @@ UNION ALL SELECT 'distinct_tasks', NULL, count(DISTINCT task_text) FROM work_ite
         f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in _WI_COLS.format(
             plant="plant", text="work_item_text").replace(" ", "").split(",")))
 
+AGENT_WORK_SESSIONS_SQL = over_classified("""SELECT agent, min(start_serial) AS session_start,
+  max(start_serial) AS session_end, count(*) AS items
+FROM (SELECT *, sum(brk) OVER (PARTITION BY agent ORDER BY start_serial ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT agent, start_serial,
+                   CASE WHEN lag(start_serial) OVER (PARTITION BY agent ORDER BY start_serial) IS NULL
+                          OR start_serial - lag(start_serial) OVER (PARTITION BY agent ORDER BY start_serial) > 1.0 / 24
+                        THEN 1 ELSE 0 END AS brk
+            FROM c WHERE start_serial IS NOT NULL))
+GROUP BY agent, sid""")
+
 # Query name -> statement, for the jobs that have one.
 ORACLE_SQL = {
     "classified_work_items": CLASSIFIED_SQL,
@@ -438,4 +448,5 @@ ORACLE_SQL = {
     "work_item_snapshot_as_of": SNAPSHOT_MID_2025_SQL,
     "table_roundtrip": "SELECT * FROM work_items",
     "work_item_load": WORK_ITEM_LOAD_SQL,
+    "agent_work_sessions": AGENT_WORK_SESSIONS_SQL,
 }
