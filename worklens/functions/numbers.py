@@ -25,9 +25,10 @@ def lenient_integer(c) -> Column:
     gives null.
     """
     text = F.trim(_col(c).cast("string"))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    integral = (value == F.floor(value)) & (F.abs(value) < F.lit(_LONG_BOUND))
-    return F.when(integral, value.cast("bigint"))
+    value = text.try_cast("double")
+    usable = text.rlike(DECIMAL_PATTERN) & (value == F.floor(value)) & (
+        F.abs(value) < F.lit(_LONG_BOUND))
+    return F.when(usable, value.cast("bigint"))
 
 
 def round2(x) -> Column:

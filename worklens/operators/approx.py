@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 from worklens.functions import days_spent
 
 
-def approx_distinct_tickets_by_plant(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct non-null tickets per
-    plant (relative standard deviation ``rsd``; 1% keeps estimates well within 5%)."""
+def approx_distinct_tickets_by_plant(classified: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact rows and an estimate of distinct non-null tickets per plant.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): a sketch keeps exact
+    entries while a plant has few tickets, and with ``2^14`` buckets its
+    relative standard error is about 0.8% beyond that, so estimates stay well
+    within 5%.  Sketches are combined per task before the shuffle and can be
+    stored and merged across periods.
+    """
+    sketch = F.hll_sketch_agg("ticket", lg_config_k)
     return classified.groupBy("plant").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("ticket", rsd).cast("double").alias("tickets_estimate"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("tickets_estimate"))
 
 
 def approx_days_percentiles_by_agent(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
