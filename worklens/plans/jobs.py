@@ -451,3 +451,36 @@ def agent_work_sessions(spark, root):
 def incident_clusters(spark, root):
     from worklens.operators.graph import incident_clusters as run
     return run(work_items(spark, root))
+
+
+# -- learned and statistical jobs ----------------------------------------------------------
+
+def _categorized_normalized(spark, root):
+    return P.categorize(P.normalize_column(work_items(spark, root)), task_categories(spark, root))
+
+
+def unmapped_task_classifier(spark, root):
+    """Predicted categories for work items whose task the taxonomy does not know."""
+    from worklens.operators.models import predict_unmapped_tasks
+    return predict_unmapped_tasks(_categorized_normalized(spark, root))
+
+
+def resolution_time_model(spark, root):
+    """Predicted days to resolve every open work item."""
+    from worklens.operators.models import predict_open_resolution
+    return predict_open_resolution(work_items(spark, root))
+
+
+def agent_volume_anomalies(spark, root):
+    from worklens.operators.models import agent_volume_anomalies as run
+    return run(classified_work_items(spark, root))
+
+
+def issue_text_clusters(spark, root):
+    from worklens.operators.models import issue_text_clusters as run
+    return run(classified_work_items(spark, root))
+
+
+def category_volume_forecast(spark, root):
+    from worklens.operators.models import category_volume_forecast as run
+    return run(classified_work_items(spark, root))
