@@ -10,6 +10,9 @@ from worklens.config import LOCK_PHRASE
 _WHITESPACE_RUN = r"(?U)[\s\x{1C}-\x{1F}\x{200B}-\x{200D}\x{FEFF}]+"
 
 
+_DROPPED_RUN = r"(?:[^a-z0-9]++|(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*+)+"
+
+
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
@@ -22,10 +25,11 @@ def normalize_text(c) -> Column:
     spaces.  Null stays null; text with no word left becomes ``''``.  The result
     holds only ``a-z`` and single inner spaces, so the function is idempotent.
     """
-    words = F.regexp_replace(F.lower(_col(c)), "[^a-z0-9]+", " ")
-    # Words are now maximal runs of [a-z0-9]; a run holding a digit is removed whole.
-    no_digit_words = F.regexp_replace(words, "[a-z0-9]*[0-9][a-z0-9]*", " ")
-    return F.trim(F.regexp_replace(no_digit_words, " {2,}", " "))
+    # One pass: every maximal run made of separators (anything outside
+    # a-z0-9) and of words holding a digit becomes a single space.  A digit
+    # word is matched only from its first character and possessively, so long
+    # letter runs cost linear time.
+    return F.trim(F.regexp_replace(F.lower(_col(c)), _DROPPED_RUN, " "))
 
 
 def clean_whitespace(c) -> Column:

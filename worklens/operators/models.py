@@ -40,13 +40,13 @@ SALES_FIELDS = ("sales_office", "sales_group", "sales_district")
 
 
 def _indexed(cols, handle="keep"):
-    """Index and one-hot encode text columns (nulls become their own level)."""
-    stages, outputs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=f"{c}_s", outputCol=f"{c}_i", handleInvalid=handle))
-        outputs.append(f"{c}_v")
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=outputs,
-                                handleInvalid=handle))
+    """Index (one pass for all columns) and one-hot encode text columns."""
+    outputs = [f"{c}_v" for c in cols]
+    stages = [
+        StringIndexer(inputCols=[f"{c}_s" for c in cols], outputCols=[f"{c}_i" for c in cols],
+                      handleInvalid=handle),
+        OneHotEncoder(inputCols=[f"{c}_i" for c in cols], outputCols=outputs, handleInvalid=handle),
+    ]
     return stages, outputs
 
 
@@ -69,9 +69,13 @@ def train_task_classifier(categorized: DataFrame, num_features: int = 1 << 14):
     """Fit a category model on items whose task the taxonomy knows.
 
     Features: hashed word counts of the normalised text plus one-hot sales
-    office, group and district.  Naive Bayes trains in one aggregation pass.
+    office, group and district.  The training columns are checkpointed once,
+    so the indexing and the naive Bayes pass read them instead of recomputing
+    the input.
     """
-    known = _classifier_features(categorized.filter(F.col("category") != OTHER_CATEGORY))
+    known = checkpointed(
+        _classifier_features(categorized.filter(F.col("category") != OTHER_CATEGORY))
+        .select("category", "_text", *[f"{c}_s" for c in SALES_FIELDS]))
     encode, sales = _indexed(SALES_FIELDS)
     stages = [
         StringIndexer(inputCol="category", outputCol="label"),
@@ -125,16 +129,25 @@ def completed_durations(latest: DataFrame) -> DataFrame:
     return done.withColumn("label", days_spent("start_serial", "end_serial").cast("double"))
 
 
-def train_resolution_model(completed: DataFrame, num_trees: int = 40, seed: int = 7):
-    """Random forest on task, plant, agent, unit and quantity.  All trees grow
-    together, one pass over the data per depth level."""
-    encode, vectors = _indexed(_MODEL_KEYS)
-    stages = [*encode, VectorAssembler(inputCols=[*vectors, "_qty"], outputCol="features"),
-              RandomForestRegressor(numTrees=num_trees, maxDepth=8, seed=seed)]
+def train_resolution_model(completed: DataFrame, num_trees: int = 30, seed: int = 7,
+                           max_levels: int = 4096):
+    """Random forest on task, plant, agent, unit and quantity.
+
+    The text fields enter as categorical features (their index metadata
+    tells the trees so), not as one-hot vectors, so each tree split looks at
+    five features.  All trees grow together, one pass per depth level.
+    """
+    indexed = [f"{c}_i" for c in _MODEL_KEYS]
+    stages = [
+        StringIndexer(inputCols=[f"{c}_s" for c in _MODEL_KEYS], outputCols=indexed,
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=[*indexed, "_qty"], outputCol="features"),
+        RandomForestRegressor(numTrees=num_trees, maxDepth=6, maxBins=max_levels, seed=seed),
+    ]
     return Pipeline(stages=stages).fit(_resolution_features(completed))
 
 
-def predict_open_resolution(work_items: DataFrame, num_trees: int = 40) -> DataFrame:
+def predict_open_resolution(work_items: DataFrame, num_trees: int = 30) -> DataFrame:
     """Predicted whole days to resolve each open item (latest state not
     completed), from a model trained on completed items.  The latest states
     are checkpointed once and shared by training and scoring."""
@@ -190,15 +203,17 @@ def issue_text_clusters(classified: DataFrame, k: int = 12, seed: int = 11,
     distinct texts, each weighted by its rows, so repeated texts cost nothing
     extra.  Each cluster is labelled by its most frequent text.
     """
-    texts = (classified.filter(F.col("work_item_text").isNotNull() & (F.col("work_item_text") != ""))
-             .groupBy(F.col("work_item_text").alias("issue")).agg(F.count(F.lit(1)).alias("rows"))
-             .withColumn("weight", F.col("rows").cast("double")))
+    texts = checkpointed(
+        classified.filter(F.col("work_item_text").isNotNull() & (F.col("work_item_text") != ""))
+        .groupBy(F.col("work_item_text").alias("issue")).agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("weight", F.col("rows").cast("double")))
     pipeline = Pipeline(stages=[
         Tokenizer(inputCol="issue", outputCol="_words"),
         HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="features"),
-        KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster"),
+        KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster", maxIter=10,
+               initSteps=1),
     ])
     assigned = pipeline.fit(texts).transform(texts).select("issue", "rows", "cluster")
     by_cluster = assigned.groupBy("cluster").agg(

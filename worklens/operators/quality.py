@@ -261,6 +261,25 @@ def validate_work_items(work_items: DataFrame, directory: DataFrame, taxonomy: D
             .withColumn("valid", F.size("reasons") == 0))
 
 
+def split_validated(validated: DataFrame, path: str) -> DataFrame:
+    """Store validated rows once, partitioned by ``valid``: the ``valid=true``
+    folder is the curated table, ``valid=false`` the quarantine with reasons.
+    Returns the stored rows read back."""
+    validated.write.mode("overwrite").partitionBy("valid").parquet(path)
+    spark = validated.sparkSession
+    return spark.read.schema(validated.schema).parquet(path).select(*validated.columns)
+
+
+def curated_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The valid rows of a stored validation, without the check columns."""
+    return spark.read.parquet(path).filter(F.col("valid")).drop("reasons", "valid")
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The failing rows of a stored validation, with their reasons."""
+    return spark.read.parquet(path).filter(~F.col("valid"))
+
+
 def extract_file_summary(work_items: DataFrame, identity=("source_file", "source_row")) -> DataFrame:
     """Load audit per extract file: rows, exact duplicates, distinct ids, null
     ids, start range and extraction time range.

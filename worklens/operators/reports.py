@@ -59,13 +59,15 @@ def scorecard(classified: DataFrame, key="agent") -> DataFrame:
         F.count_distinct("plant").alias("associated_plants"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    by_category = (classified.filter(F.col("category") != INVENTORY_CATEGORY)
-                   .groupBy(*keys, "category").agg(F.count(F.lit(1)).alias("n")))
+    # One aggregate per (key, category, text) feeds both the category counts
+    # and the issue counts; Spark reuses its shuffle for the two consumers.
+    fine = classified.groupBy(*keys, "category", "work_item_text").agg(
+        F.count(F.lit(1)).alias("n"))
+    by_category = (fine.filter(F.col("category") != INVENTORY_CATEGORY)
+                   .groupBy(*keys, "category").agg(F.sum("n").alias("n")))
     main = _most_frequent(by_category, keys, "category").withColumnsRenamed(
         {"category": "main_category", "n": "category_count"})
-    issue_counts = (classified.filter(F.col("work_item_text").isNotNull())
-                    .groupBy(*keys, "category", "work_item_text")
-                    .agg(F.count(F.lit(1)).alias("n")))
+    issue_counts = fine.filter(F.col("work_item_text").isNotNull())
     in_main = issue_counts.join(
         main.select(*keys, F.col("main_category").alias("category")), keys + ["category"],
         "left_semi")

@@ -230,12 +230,10 @@ def late_extract_rows(spark, root):
 def work_item_validation(spark, root):
     """Validate every work item; valid rows and quarantined rows are written
     to their own tables, and the validated rows are returned."""
+    from worklens.operators.quality import split_validated
     validated = Q.validate_work_items(work_items(spark, root), plant_directory(spark, root),
                                       task_categories(spark, root))
-    out = scratch_path(spark, "validation")
-    S.write_tables({"curated": validated.filter("valid").drop("reasons", "valid"),
-                    "quarantine": validated.filter(~F.col("valid"))}, out)
-    return validated
+    return split_validated(validated, scratch_path(spark, "validation"))
 
 
 # -- trends and breakdowns ---------------------------------------------------------

@@ -61,3 +61,17 @@ def ship_by_value(module) -> None:
     executors need not have this package installed."""
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(module)
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's default parallelism) when its scan yields fewer.
+
+    A large table arrives in many splits and passes through untouched; only an
+    input stored as a few large unsplittable row groups is redistributed
+    round-robin, so the row-wise work after the scan does not run in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
