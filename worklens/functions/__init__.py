@@ -9,6 +9,7 @@ from worklens.functions.text import (
     clean_whitespace,
     normalize_text,
     has_lock_phrase,
+    normalized_has_phrase,
 )
 from worklens.functions.numbers import (
     lenient_integer,
@@ -25,7 +26,7 @@ from worklens.functions.dates import (
 )
 
 __all__ = [
-    "contains_ci", "clean_whitespace", "normalize_text", "has_lock_phrase",
+    "contains_ci", "clean_whitespace", "normalize_text", "has_lock_phrase", "normalized_has_phrase",
     "lenient_integer", "round2", "percent_label", "safe_share",
     "serial_to_timestamp", "days_spent", "signed_days", "calendar_fields", "utc_wall_clock",
 ]

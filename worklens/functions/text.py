@@ -51,3 +51,21 @@ def has_lock_phrase(c, phrase: str = LOCK_PHRASE, normalized: bool = False) -> C
     """
     text = _col(c) if normalized else clean_whitespace(c)
     return F.coalesce(text.contains(phrase), F.lit(False))
+
+
+def normalized_has_phrase(c, phrase: str = LOCK_PHRASE) -> Column:
+    """Whether the normalised form of raw text ``c`` contains ``phrase``.
+
+    Equal to ``has_lock_phrase(normalize_text(c), phrase, normalized=True)``,
+    but cheaper: normalising keeps the letters of every kept word contiguous,
+    so the lower-cased raw text must contain each word of the phrase as a
+    substring.  That test runs first, and the normalisation is evaluated only
+    for the few rows that pass it.
+    """
+    lowered = F.lower(_col(c))
+    guard = None
+    for word in sorted(set(phrase.split()), key=len, reverse=True):
+        test = lowered.contains(word)
+        guard = test if guard is None else guard & test
+    check = normalize_text(c).contains(phrase)
+    return F.coalesce(guard & check if guard is not None else check, F.lit(False))

@@ -25,6 +25,7 @@ from worklens.functions import (
     has_lock_phrase,
     lenient_integer,
     normalize_text,
+    normalized_has_phrase,
     serial_to_timestamp,
     signed_days,
 )
@@ -129,8 +130,10 @@ def classify_work_items(work_items: DataFrame, directory: DataFrame, taxonomy: D
     """
     require_columns(work_items, ["work_item_text", "plant", "task_text", "agent"],
                     "work-item table")
-    df = normalize_column(work_items)
-    df = exclude_lock_messages(df, normalized=True)
+    # The lock test reads the raw text (normalising only rows that can match),
+    # so the filter does not evaluate the normalisation a second time.
+    df = work_items.filter(~normalized_has_phrase("work_item_text"))
+    df = normalize_column(df)
     df = enrich_plants(df, directory, match_null_keys)
     df = filter_agents(df, agents)
     return categorize(df, taxonomy)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.config import LOCK_PHRASE, OTHER_CATEGORY, REPORT_AGENTS
-from worklens.functions import has_lock_phrase, lenient_integer, normalize_text
+from worklens.functions import lenient_integer, normalized_has_phrase
 from worklens.operators.prepare import directory_dimension
 from worklens.session import broadcast_if_small
 
@@ -21,8 +21,7 @@ def _directory_key_counts(directory: DataFrame) -> DataFrame:
 
 def _after_phrase_filter(work_items: DataFrame) -> DataFrame:
     """Work items whose normalised text holds no lock message (null text kept)."""
-    text = normalize_text("work_item_text")
-    return work_items.filter(~has_lock_phrase(text, LOCK_PHRASE, normalized=True))
+    return work_items.filter(~normalized_has_phrase("work_item_text", LOCK_PHRASE))
 
 
 def quality_profile(df: DataFrame, identity=None) -> DataFrame:
@@ -108,8 +107,8 @@ def stage_funnel(work_items: DataFrame, directory: DataFrame, agents=REPORT_AGEN
     listed = broadcast_if_small(_directory_key_counts(directory))
     agent_ok = F.col("agent").isin(list(agents)) if agents else F.lit(agents is None)
     rows = (work_items
-            .select(has_lock_phrase(normalize_text("work_item_text"), normalized=True)
-                    .alias("lock"), lenient_integer("plant").alias("k"),
+            .select(normalized_has_phrase("work_item_text").alias("lock"),
+                    lenient_integer("plant").alias("k"),
                     agent_ok.alias("agent_ok")))
     joined = rows.join(listed, rows["k"] == listed["plant_key"], "left")
     fan = F.coalesce(F.col("listings"), F.lit(0))
@@ -249,7 +248,7 @@ def validate_work_items(work_items: DataFrame, directory: DataFrame, taxonomy: D
     df = df.join(known, df["_number"] == known["_plant_key"], "left")
     df = df.join(tasks, df["task_text"] == tasks["_task"], "left")
     checks = [
-        ("lock_message", has_lock_phrase(normalize_text("work_item_text"), normalized=True)),
+        ("lock_message", normalized_has_phrase("work_item_text")),
         ("no_plant_number", F.col("_number").isNull()),
         ("plant_not_listed", F.col("_number").isNotNull() & F.col("_plant_key").isNull()),
         ("agent_not_listed", F.coalesce(~F.col("agent").isin(list(agents)), F.lit(True))

@@ -17,7 +17,7 @@ from worklens.operators import quality as Q
 from worklens.operators import reports as R
 from worklens.operators import trends as TR
 from worklens.schema import ROW_IDENTITY
-from worklens.session import scratch_path
+from worklens.session import ensure_parallelism, scratch_path
 from worklens.sources import sinks as S
 from worklens.sources import tables as TB
 
@@ -26,6 +26,19 @@ def work_items(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_table(spark, root, "work_items")
 
 
+def work_items_for_writing(spark: SparkSession, root: str) -> DataFrame:
+    """Work items for jobs that write large tables: when the stored table has
+    fewer splits than the cluster has task slots (a few large row groups),
+    rows are spread so the Parquet encoding runs in parallel.  A table in many
+    splits is read as it is."""
+    return ensure_parallelism(work_items(spark, root))
+
+
+def classified_for_writing(spark: SparkSession, root: str) -> DataFrame:
+    return P.classify_work_items(work_items_for_writing(spark, root), plant_directory(spark, root),
+                                 task_categories(spark, root), REPORT_AGENTS)
+
+
 def plant_directory(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_table(spark, root, "plant_directory")
 
@@ -60,7 +73,7 @@ def schema_check(spark, root):
 def table_roundtrip(spark, root):
     """Write work items and the directory as named tables under one root and
     read the work items back with the same schema."""
-    wi, directory = work_items(spark, root), plant_directory(spark, root)
+    wi, directory = work_items_for_writing(spark, root), plant_directory(spark, root)
     out = scratch_path(spark, "tables")
     S.write_tables({"work_items": wi, "plant_directory": directory}, out)
     return S.read_tables(spark, out, ["work_items"], {"work_items": wi.schema})["work_items"]
@@ -68,8 +81,8 @@ def table_roundtrip(spark, root):
 
 def partitioned_work_item_store(spark, root):
     """Curated work items stored partitioned by extract year and month."""
-    return S.write_partitioned_by_extract_month(work_item_load(spark, root),
-                                                scratch_path(spark, "work_item_store"))
+    curated = TB.curate_work_items(work_items_for_writing(spark, root))
+    return S.write_partitioned_by_extract_month(curated, scratch_path(spark, "work_item_store"))
 
 
 # -- preparation steps ---------------------------------------------------------
@@ -231,7 +244,7 @@ def work_item_validation(spark, root):
     """Validate every work item; valid rows and quarantined rows are written
     to their own tables, and the validated rows are returned."""
     from worklens.operators.quality import split_validated
-    validated = Q.validate_work_items(work_items(spark, root), plant_directory(spark, root),
+    validated = Q.validate_work_items(work_items_for_writing(spark, root), plant_directory(spark, root),
                                       task_categories(spark, root))
     return split_validated(validated, scratch_path(spark, "validation"))
 
@@ -348,14 +361,14 @@ def incremental_workbook_ingest(spark, root):
 def monthly_report_bundle(spark, root, period=None):
     """Write the seven report tables of a period and return the manifest."""
     from worklens.plans.monthly import write_report_bundle
-    return write_report_bundle(spark, classified_work_items(spark, root),
+    return write_report_bundle(spark, classified_for_writing(spark, root),
                                scratch_path(spark, "reports"), period)
 
 
 def category_subsets(spark, root):
     """Classified rows stored one folder per category, with their subset number."""
     from worklens.plans.monthly import write_category_subsets
-    return write_category_subsets(classified_work_items(spark, root),
+    return write_category_subsets(classified_for_writing(spark, root),
                                   scratch_path(spark, "category_subsets"))
 
 
