@@ -135,14 +135,16 @@ def train_resolution_model(completed: DataFrame, num_trees: int = 30, seed: int
 
     The text fields enter as categorical features (their index metadata
     tells the trees so), not as one-hot vectors, so each tree split looks at
-    five features.  All trees grow together, one pass per depth level.
+    five features, all of them considered at every split.  All trees grow
+    together, one pass per depth level.
     """
     indexed = [f"{c}_i" for c in _MODEL_KEYS]
     stages = [
         StringIndexer(inputCols=[f"{c}_s" for c in _MODEL_KEYS], outputCols=indexed,
                       handleInvalid="keep"),
         VectorAssembler(inputCols=[*indexed, "_qty"], outputCol="features"),
-        RandomForestRegressor(numTrees=num_trees, maxDepth=6, maxBins=max_levels, seed=seed),
+        RandomForestRegressor(numTrees=num_trees, maxDepth=6, maxBins=max_levels, seed=seed,
+                              featureSubsetStrategy="all"),
     ]
     return Pipeline(stages=stages).fit(_resolution_features(completed))
 

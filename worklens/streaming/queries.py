@@ -14,9 +14,10 @@ from worklens.schema import WORK_ITEM_SCHEMA
 
 def read_extract_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                         max_files_per_trigger: int = None, schema=WORK_ITEM_SCHEMA) -> DataFrame:
-    """Stream the extract files matching ``file_glob`` in ``folder`` (declared schema)."""
+    """Stream the extract files matching ``file_glob`` in ``folder`` and its
+    subfolders (declared schema, no inference)."""
     reader = (spark.readStream.schema(schema).format("parquet")
-              .option("pathGlobFilter", file_glob))
+              .option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
