@@ -162,3 +162,23 @@ def test_missing_column_is_named(golden):
     work_items, directory, taxonomy, _ = golden
     with pytest.raises(ValueError, match="plant"):
         P.enrich_plants(work_items.drop("plant"), directory)
+
+
+def test_split_by_category_order(golden):
+    parts = P.split_by_category(golden[3])
+    assert list(parts) == ["Contract", "Inventory", "Other"]
+    assert sum(p.count() for p in parts.values()) == golden[3].count()
+
+
+def test_unmatched_examples(golden):
+    work_items, directory, _, _ = golden
+    assert [r.plant for r in Q.unmatched_plant_examples(work_items, directory).collect()] == [999]
+
+
+def test_derived_fields_by_stored_type(spark):
+    df = spark.createDataFrame([("2024-12-30 06:00:00", "COMPLETED", " 1042 ", "T1"),
+                                ("junk", "Completed", "n/a", "T2")],
+                               "start_serial string, object_type string, plant string, ticket string")
+    rows = P.derived_fields(df).collect()
+    assert (rows[0].year, rows[0].week, rows[0].is_completed, rows[0].incident_id) == (2024, 1, 1, "1042_T1")
+    assert (rows[1].start_time, rows[1].is_completed, rows[1].incident_id) == (None, 0, None)

@@ -21,6 +21,19 @@ def serial_to_timestamp(c, origin: str = SERIAL_ORIGIN) -> Column:
     return F.when(serial.between(SERIAL_MIN, SERIAL_MAX), stamp)
 
 
+def lenient_timestamp(c, data_type: str, origin: str = SERIAL_ORIGIN) -> Column:
+    """A start or end column as ``TIMESTAMP_NTZ`` whatever its stored type:
+    day numbers count from ``origin``, text is parsed (junk gives null) and
+    timestamps pass through."""
+    col = _col(c)
+    if data_type in ("double", "float", "int", "bigint", "smallint", "tinyint") or \
+            data_type.startswith("decimal"):
+        return serial_to_timestamp(col.cast("double"), origin)
+    if data_type == "string":
+        return col.try_cast("timestamp_ntz")
+    return col.cast("timestamp_ntz")
+
+
 def days_spent(start, end) -> Column:
     """Whole days from start to end, floored; 0 when either is null or negative."""
     days = F.floor(_col(end) - _col(start))

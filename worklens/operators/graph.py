@@ -55,7 +55,8 @@ def incident_clusters(work_items: DataFrame, max_rounds: int = 100) -> DataFrame
     """One row per non-null id: cluster_id (smallest id of its cluster in
     string order) and cluster_size (ids in the cluster)."""
     nodes = work_items.filter(F.col("id").isNotNull()).select("id").distinct()
-    labels = connected_components(nodes, item_links(work_items), max_rounds)
+    # The links are read by every round; materialise them once.
+    labels = connected_components(nodes, checkpointed(item_links(work_items)), max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint"))

@@ -22,6 +22,7 @@ from worklens.config import (
 from worklens.functions import (
     calendar_fields,
     contains_ci,
+    lenient_timestamp,
     has_lock_phrase,
     lenient_integer,
     normalize_text,
@@ -178,13 +179,15 @@ def derived_fields(df: DataFrame) -> DataFrame:
 
     start_time, year, month, month_name, ISO week, days_since_ticket (signed),
     is_completed (exact 'COMPLETED') and incident_id (lenient plant number,
-    '_', ticket; null when either part is null).  Fields whose inputs are
-    absent are skipped.
+    '_', ticket; null when either part is null).  The start may be stored as
+    a day number, as text or as a timestamp.  Fields whose inputs are absent
+    are skipped.
     """
     cols = set(df.columns)
+    types = dict(df.dtypes)
     new = {}
     if "start_serial" in cols:
-        start = serial_to_timestamp("start_serial")
+        start = lenient_timestamp("start_serial", types["start_serial"])
         new["start_time"] = start
         new.update(calendar_fields(start))
     if {"start_serial", "ticket_serial"} <= cols:
@@ -195,3 +198,14 @@ def derived_fields(df: DataFrame) -> DataFrame:
         plant_no = lenient_integer("plant").cast("string")
         new["incident_id"] = F.concat(plant_no, F.lit("_"), F.col("ticket"))
     return df.withColumns(new)
+
+
+def split_by_category(classified: DataFrame, order=None) -> dict:
+    """One lazy subset per category that has rows, in taxonomy order with
+    other categories after it and ``Other`` last.  Only category names are
+    collected; each subset is a filter over the same input."""
+    from worklens.plans.monthly import category_order_numbers
+    names = [r[0] for r in classified.select("category").distinct().collect()]
+    numbers = category_order_numbers(names)
+    ordered = sorted(numbers, key=numbers.get)
+    return {name: classified.filter(F.col("category") == name) for name in ordered}

@@ -78,6 +78,11 @@ def unmatched_plants(work_items: DataFrame, directory: DataFrame) -> DataFrame:
         "plant", F.col("rows").cast("bigint"))
 
 
+def unmatched_plant_examples(work_items: DataFrame, directory: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` smallest unmatched plant numbers, as examples for a log line."""
+    return unmatched_plants(work_items, directory).orderBy("plant").limit(n)
+
+
 def join_coverage(work_items: DataFrame, directory: DataFrame) -> DataFrame:
     """Rows entering the plant join, rows it returns (fan-out included), match
     rate in percent (unrounded, null without input) and rows lost."""

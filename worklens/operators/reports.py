@@ -152,6 +152,8 @@ def inventory(classified: DataFrame, combine: str = "mean", key: str = "agent")
     """
     if combine not in ("mean", "sum"):
         raise ValueError("combine must be 'mean' or 'sum'")
+    require_columns(classified, ["region", "plant", "unit", "delivery_quantity", key, "task_text"],
+                    "classified table")
     scope = inventory_scope(classified).filter(F.col("region").isNotNull())
     per_task = (scope.groupBy("region", "plant", "unit", "task_text", key)
                 .agg(F.sum(F.coalesce(F.col("delivery_quantity"), F.lit(0.0))).alias("q")))
@@ -177,6 +179,8 @@ def coordinator_summary(classified: DataFrame) -> DataFrame:
     Completed rows with a null id count in the numerator only, so the rate can
     pass 100; it is null when there are no ids.
     """
+    require_columns(classified, ["billing_coordinator", "category", "id", "delivery_quantity",
+                                 "object_type"], "classified table")
     rows = classified.filter(F.col("billing_coordinator").isNotNull())
     agg = rows.groupBy("billing_coordinator", "category").agg(
         F.count("id").alias("total_incidents"),
@@ -201,6 +205,8 @@ def category_crosstab(classified: DataFrame) -> DataFrame:
     once and checkpointed, so reading the category names (the only values
     collected) does not rescan the work items.
     """
+    require_columns(classified, ["billing_coordinator", "plant", "category", "id"],
+                    "classified table")
     counts = checkpointed(
         classified.groupBy("billing_coordinator", "plant", "category")
         .agg(F.count("id").alias("n")))

@@ -102,13 +102,18 @@ def write_report_bundle(spark: SparkSession, classified: DataFrame, output_root:
     rows = spark.read.parquet(paths["detail"])
     rows = rows.select(*[F.col(f"`{c}`").alias(back.get(c, c)) for c in rows.columns])
 
+    # The aggregated reports are small; they are written in report order.
     tables = {
         "apex": _with_headers(P.apex_subset(rows), DETAIL_HEADERS),
         "command": _with_headers(P.command_subset(rows), DETAIL_HEADERS),
-        "agent_performance": _with_headers(R.scorecard(rows, "agent"), SCORECARD_HEADERS),
-        "top_plants": _with_headers(R.top_plants(rows), TOP_PLANTS_HEADERS),
-        "category_mix": _with_headers(R.category_mix(rows), CATEGORY_MIX_HEADERS),
-        "inventory": _with_headers(R.inventory(rows, inventory_combine), INVENTORY_HEADERS),
+        "agent_performance": _with_headers(R.scorecard(rows, "agent").orderBy("agent"),
+                                           SCORECARD_HEADERS),
+        "top_plants": _with_headers(
+            R.top_plants(rows).orderBy("agent", F.desc("n"), "plant", "category"),
+            TOP_PLANTS_HEADERS),
+        "category_mix": _with_headers(R.category_mix(rows).orderBy("agent"), CATEGORY_MIX_HEADERS),
+        "inventory": _with_headers(R.inventory(rows, inventory_combine).orderBy(
+            "region", "plant", "agent"), INVENTORY_HEADERS),
     }
     for name, df in tables.items():
         counts[name] = _write_counted(df, paths[name], name)
