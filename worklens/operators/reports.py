@@ -5,7 +5,8 @@ agent or plant never lands whole in one task) and applies windows or ranking
 only to the aggregated rows, whose number is bounded by the key cardinality,
 not by the data volume.  "Most frequent value" picks use ``min`` over a
 ``(-count, value)`` struct, an ordinary partial aggregate, instead of a window
-over raw rows.
+over raw rows; conditions on the candidates sit inside that ``min`` (which
+skips nulls), so no join or filter splits the plan.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -29,14 +30,6 @@ def _keys(key):
     return [key] if isinstance(key, str) else list(key)
 
 
-def _most_frequent(counts: DataFrame, keys, value: str, count: str = "n") -> DataFrame:
-    """Per group of ``keys``: the value with the highest count, ties to the
-    smallest value; returns ``keys + [value, count]``."""
-    best = F.min(F.struct((-F.col(count)).alias("neg"), F.col(value).alias("v")))
-    return (counts.groupBy(*keys).agg(best.alias("best"))
-            .select(*keys, F.col("best.v").alias(value), (-F.col("best.neg")).alias(count)))
-
-
 def scorecard(classified: DataFrame, key="agent") -> DataFrame:
     """Per-key performance scorecard.
 
@@ -59,21 +52,25 @@ def scorecard(classified: DataFrame, key="agent") -> DataFrame:
         F.count_distinct("plant").alias("associated_plants"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    # One aggregate per (key, category, text) feeds both the category counts
-    # and the issue counts; Spark reuses its shuffle for the two consumers.
+    # One chain of aggregates, no join: per (key, category, text) rows; per
+    # (key, category) rows and the most frequent text of that category; per
+    # key the main category, which carries its most frequent text along.
     fine = classified.groupBy(*keys, "category", "work_item_text").agg(
         F.count(F.lit(1)).alias("n"))
-    by_category = (fine.filter(F.col("category") != INVENTORY_CATEGORY)
-                   .groupBy(*keys, "category").agg(F.sum("n").alias("n")))
-    main = _most_frequent(by_category, keys, "category").withColumnsRenamed(
-        {"category": "main_category", "n": "category_count"})
-    issue_counts = fine.filter(F.col("work_item_text").isNotNull())
-    in_main = issue_counts.join(
-        main.select(*keys, F.col("main_category").alias("category")), keys + ["category"],
-        "left_semi")
-    issue = _most_frequent(in_main, keys, "work_item_text").withColumnsRenamed(
-        {"work_item_text": "issue", "n": "occurrences"})
-    out = base.join(main, keys, "left").join(issue, keys, "left")
+    top_text = F.when(F.col("work_item_text").isNotNull(),
+                      F.struct((-F.col("n")).alias("neg"), F.col("work_item_text").alias("v")))
+    per_category = fine.groupBy(*keys, "category").agg(
+        F.sum("n").alias("n"), F.min(top_text).alias("text"))
+    pick = F.when(F.col("category") != INVENTORY_CATEGORY,
+                  F.struct((-F.col("n")).alias("neg"), F.col("category").alias("v"),
+                           F.col("text").alias("text")))
+    main = (per_category.groupBy(*keys).agg(F.min(pick).alias("best"))
+            .filter(F.col("best").isNotNull())
+            .select(*keys, F.col("best.v").alias("main_category"),
+                    (-F.col("best.neg")).alias("category_count"),
+                    F.col("best.text.v").alias("issue"),
+                    (-F.col("best.text.neg")).alias("occurrences")))
+    out = base.join(main, keys, "left")
     count = F.coalesce(F.col("category_count"), F.lit(0)).cast("bigint")
     return out.select(
         *keys,
