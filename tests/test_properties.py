@@ -100,3 +100,13 @@ def test_sample_is_reproducible_and_covers_categories(spark, small_dir):
     classified = jobs.classified_work_items(spark, small_dir)
     assert {r[0] for r in a.select("category").distinct().collect()} == \
         {r[0] for r in classified.select("category").distinct().collect()}
+
+
+def test_agent_month_change_against_previous_month(spark, small_dir):
+    out = {(r.agent, r.year, r.month): r for r in jobs.agent_month_change(spark, small_dir).collect()}
+    for (agent, year, month), r in out.items():
+        prev = (year - 1, 12) if month == 1 else (year, month - 1)
+        before = out.get((agent, *prev))
+        assert r.prev_tickets_processed == (before.tickets_processed if before else None)
+        if before:
+            assert r.tickets_processed_change == r.tickets_processed - before.tickets_processed

@@ -61,3 +61,24 @@ def repeated_ids(work_items: DataFrame, identity=("source_file", "source_row"))
                 F.max("extracted_at").alias("last_extracted_at"),
                 F.count_distinct("object_type").cast("bigint").alias("states"))
             .filter(F.col("rows") >= 2))
+
+
+# Age buckets of open items, in days at the reference date: (label, lower bound).
+AGE_BUCKETS = (("0-7", 0), ("8-30", 8), ("31-90", 31), ("91-365", 91), ("over 365", 366))
+
+
+def backlog_aging(latest: DataFrame, as_of: float = BACKLOG_AS_OF) -> DataFrame:
+    """Open items per agent (as stored) and age bucket at ``as_of``: whole
+    days from start of work, items without a start in bucket 'unknown'."""
+    is_open = F.coalesce(F.col("object_type") != COMPLETED_STATE, F.lit(True))
+    age = F.floor(F.lit(float(as_of)) - F.col("start_serial"))
+    bucket = F.lit("unknown")
+    order = F.lit(len(AGE_BUCKETS) + 1)
+    for i, (label, low) in enumerate(AGE_BUCKETS):
+        bucket = F.when(age >= low, F.lit(label)).otherwise(bucket)
+        order = F.when(age >= low, F.lit(i + 1)).otherwise(order)
+    rows = latest.filter(is_open).select("agent", bucket.alias("age_bucket"),
+                                         order.alias("bucket_no"))
+    return rows.groupBy("agent", "age_bucket", "bucket_no").agg(
+        F.count(F.lit(1)).cast("bigint").alias("open_items")).select(
+        "agent", "age_bucket", F.col("bucket_no").cast("int"), "open_items")

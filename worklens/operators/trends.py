@@ -223,3 +223,20 @@ def sales_district_summary(work_items: DataFrame, identity=("source_file", "sour
         F.count_distinct(done_id).cast("bigint").alias("completed_items"),
         F.sum(F.coalesce(F.col("delivery_quantity"), F.lit(0.0))).alias("quantity"))
     return agg.withColumn("completion_rate", round2(safe_share("completed_items", "items")))
+
+
+def change_from_previous_month(monthly: DataFrame, keys, measures) -> DataFrame:
+    """Monthly rows (with ``year`` and ``month``) next to the same keys'
+    values of the previous calendar month (null when that month has no row)
+    and the change.  The previous month is matched by month index, so a gap
+    month is not skipped over."""
+    keys = list(keys)
+    idx = F.col("year") * 12 + F.col("month") - 1
+    cur = monthly.withColumn("_idx", idx)
+    prev = cur.select(*keys, (F.col("_idx") + 1).alias("_idx"),
+                      *[F.col(m).alias(f"prev_{m}") for m in measures])
+    joined = cur.join(prev, keys + ["_idx"], "left")
+    out = [*keys, F.col("year").cast("int"), F.col("month").cast("int")]
+    for m in measures:
+        out += [F.col(m), F.col(f"prev_{m}"), (F.col(m) - F.col(f"prev_{m}")).alias(f"{m}_change")]
+    return joined.select(*out)

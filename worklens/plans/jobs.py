@@ -495,3 +495,24 @@ def issue_text_clusters(spark, root):
 def category_volume_forecast(spark, root):
     from worklens.operators.models import category_volume_forecast as run
     return run(classified_work_items(spark, root))
+
+
+
+# -- further reports in the same domain -----------------------------------------------------
+
+def coordinator_category_mix(spark, root):
+    """The category mix with the billing coordinator as the grouping key."""
+    rows = classified_work_items(spark, root).filter(F.col("billing_coordinator").isNotNull())
+    return R.category_mix(rows, "billing_coordinator")
+
+
+def backlog_aging(spark, root):
+    """Open items in their latest state per agent and age bucket."""
+    return H.backlog_aging(H.latest_per_id(work_items(spark, root)), BACKLOG_AS_OF)
+
+
+def agent_month_change(spark, root):
+    """Each agent's monthly tickets and mean days against the previous month."""
+    card = R.scorecard(TR.with_start_month(classified_work_items(spark, root)),
+                       ["year", "month", "agent"])
+    return TR.change_from_previous_month(card, ["agent"], ["tickets_processed", "avg_days_spent"])

@@ -391,6 +391,18 @@ FROM (SELECT *, sum(brk) OVER (PARTITION BY agent ORDER BY start_serial ROWS UNB
             FROM c WHERE start_serial IS NOT NULL))
 GROUP BY agent, sid""")
 
+COORDINATOR_CATEGORY_MIX_SQL = over_classified(
+    "SELECT billing_coordinator, " + ", ".join(_mix_cell(c) for c in _MIX)
+    + f", CASE WHEN count(id) = 0 THEN NULL ELSE {label(round2(' + '.join(_mix_value(c) for c in _MIX)))} END AS total"
+    + " FROM c WHERE billing_coordinator IS NOT NULL GROUP BY billing_coordinator")
+
+BACKLOG_AGING_SQL = f"""SELECT agent, CASE WHEN age >= 366 THEN 'over 365' WHEN age >= 91 THEN '91-365'
+    WHEN age >= 31 THEN '31-90' WHEN age >= 8 THEN '8-30' WHEN age >= 0 THEN '0-7' ELSE 'unknown' END AS age_bucket,
+  CAST(CASE WHEN age >= 366 THEN 5 WHEN age >= 91 THEN 4 WHEN age >= 31 THEN 3 WHEN age >= 8 THEN 2
+    WHEN age >= 0 THEN 1 ELSE 6 END AS INTEGER) AS bucket_no, count(*) AS open_items
+FROM (SELECT agent, floor(46023 - start_serial) AS age FROM ({LATEST_STATE_SQL})
+      WHERE object_type IS DISTINCT FROM 'COMPLETED') GROUP BY 1, 2, 3"""
+
 # Query name -> statement, for the jobs that have one.
 ORACLE_SQL = {
     "classified_work_items": CLASSIFIED_SQL,
@@ -449,4 +461,6 @@ ORACLE_SQL = {
     "table_roundtrip": "SELECT * FROM work_items",
     "work_item_load": WORK_ITEM_LOAD_SQL,
     "agent_work_sessions": AGENT_WORK_SESSIONS_SQL,
+    "coordinator_category_mix": COORDINATOR_CATEGORY_MIX_SQL,
+    "backlog_aging": BACKLOG_AGING_SQL,
 }
