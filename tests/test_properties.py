@@ -110,3 +110,21 @@ def test_agent_month_change_against_previous_month(spark, small_dir):
         assert r.prev_tickets_processed == (before.tickets_processed if before else None)
         if before:
             assert r.tickets_processed_change == r.tickets_processed - before.tickets_processed
+
+
+def test_quantity_quantiles_within_rank_bounds(spark, small_dir):
+    wi = jobs.work_items(spark, small_dir)
+    got = {r.unit: r for r in jobs.approx_quantity_quantiles_by_unit(spark, small_dir).collect()}
+    rows = wi.filter(F.col("delivery_quantity").isNotNull() & F.col("unit").isNotNull()) \
+        .select("unit", "delivery_quantity").collect()
+    by_unit = {}
+    for u, q in rows:
+        by_unit.setdefault(u, []).append(q)
+    assert set(by_unit) == set(got)
+    for unit, values in by_unit.items():
+        values.sort()
+        n = len(values)
+        assert got[unit].rows == n
+        for p, v in ((0.5, got[unit].q50), (0.95, got[unit].q95)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(pos - math.ceil(p * n)) for pos in positions) <= max(1, 0.01 * n)

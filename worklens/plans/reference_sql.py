@@ -403,6 +403,16 @@ BACKLOG_AGING_SQL = f"""SELECT agent, CASE WHEN age >= 366 THEN 'over 365' WHEN
 FROM (SELECT agent, floor(46023 - start_serial) AS age FROM ({LATEST_STATE_SQL})
       WHERE object_type IS DISTINCT FROM 'COMPLETED') GROUP BY 1, 2, 3"""
 
+WORK_ITEM_VALIDATION_SQL = f"""SELECT w.*, list_filter([
+    CASE WHEN w.work_item_text IS NOT NULL AND contains({normalized('w.work_item_text')}, 'is currently being processed') THEN 'lock_message' END,
+    CASE WHEN {number('w.plant')} IS NULL THEN 'no_plant_number' END,
+    CASE WHEN {number('w.plant')} IS NOT NULL AND {number('w.plant')} NOT IN (SELECT plant_key FROM ({DIRECTORY_SQL}) WHERE plant_key IS NOT NULL) THEN 'plant_not_listed' END,
+    CASE WHEN w.agent IS NULL OR w.agent NOT IN {_AGENTS} THEN 'agent_not_listed' END,
+    CASE WHEN w.task_text IS NULL OR w.task_text NOT IN (SELECT task_text FROM task_categories) THEN 'unknown_task' END
+  ], lambda x: x IS NOT NULL) AS reasons
+FROM work_items w"""
+WORK_ITEM_VALIDATION_SQL = f"SELECT *, len(reasons) = 0 AS valid FROM ({WORK_ITEM_VALIDATION_SQL})"
+
 # Query name -> statement, for the jobs that have one.
 ORACLE_SQL = {
     "classified_work_items": CLASSIFIED_SQL,
@@ -463,4 +473,5 @@ ORACLE_SQL = {
     "agent_work_sessions": AGENT_WORK_SESSIONS_SQL,
     "coordinator_category_mix": COORDINATOR_CATEGORY_MIX_SQL,
     "backlog_aging": BACKLOG_AGING_SQL,
+    "work_item_validation": WORK_ITEM_VALIDATION_SQL,
 }
