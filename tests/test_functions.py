@@ -1,6 +1,5 @@
 import datetime
 
-import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 

@@ -17,7 +17,6 @@ import xml.etree.ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from worklens.session import ship_by_value
 from worklens.schema import DOUBLE_COLUMNS, HEADER_TO_COLUMN, SOURCE_COLUMNS, WORKBOOK_ROW_SCHEMA
