@@ -118,13 +118,14 @@ def issue_word_counts(classified: DataFrame) -> DataFrame:
     """
     texts = (classified.filter(F.col("work_item_text").isNotNull()
                                & (F.col("work_item_text") != ""))
-             .groupBy("category", "work_item_text").agg(F.count(F.lit(1)).alias("n")))
-    words = texts.select("category", "work_item_text", "n",
-                         F.explode(F.split("work_item_text", " ")).alias("word"))
-    per_text = words.groupBy("category", "work_item_text", "word").agg(
-        F.count(F.lit(1)).alias("in_text"), F.first("n").alias("n"))
-    return per_text.groupBy("category", "word").agg(
-        F.sum(F.col("n") * F.col("in_text")).cast("bigint").alias("occurrences"),
+             .groupBy("category", "work_item_text").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("_words", F.split("work_item_text", " ")))
+    # Each distinct word of a text once, with how often it occurs in that text.
+    words = texts.select("category", "n", "_words",
+                         F.explode(F.array_distinct("_words")).alias("word"))
+    in_text = F.size(F.filter("_words", lambda w: w == F.col("word")))
+    return words.groupBy("category", "word").agg(
+        F.sum(F.col("n") * in_text).cast("bigint").alias("occurrences"),
         F.sum("n").cast("bigint").alias("rows"))
 
 
