@@ -38,15 +38,16 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         best = (links.join(key_min, "key").groupBy("id")
                 .agg(F.min("key_label").alias("best")))
         spread = (labels.join(best, "id", "left")
-                  .select("id", F.least("label", F.coalesce("best", "label")).alias("label")))
+                  .select("id", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("best", "label")).alias("label")))
         parent = spread.select(F.col("id").alias("p"), F.col("label").alias("p_label"))
-        jumped = (spread.join(parent, spread["label"] == parent["p"], "left")
-                  .select("id", F.least("label", F.coalesce("p_label", "label")).alias("label")))
-        jumped = checkpointed(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        jumped = checkpointed(
+            spread.join(parent, spread["label"] == parent["p"], "left")
+            .select("id", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old")
+            .withColumn("changed", F.col("label") < F.col("old")))
+        labels = jumped.select("id", "label")
+        # Labels only decrease, so a round that lowers none has reached the fixed point.
+        if jumped.filter("changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
