@@ -142,7 +142,7 @@ def inventory(classified: DataFrame, combine: str = "mean", key: str = "agent")
 
     Quantities (nulls as 0) are summed per (region, plant, unit, task, key);
     the two goods-issue tasks are then combined per unit by their ``mean``
-    (the original report's behaviour) or their ``sum`` (what its documentation
+    (the figure the monthly report has always shown) or their ``sum`` (what its documentation
     describes).  Rows without a region drop out.  Each unit's percentage is the
     cell over the key's total for that unit, two places, 0.0 when that total
     is 0.
