@@ -58,3 +58,12 @@ def test_rerun_replaces_only_its_period_and_keeps_empty_schema(spark, small_dir,
     assert spark.read.parquet(f"{scratch}/{period_folder('2025-05')}/detail").count() > 0
     write_report_bundle(spark, classified, scratch, "2025-06")
     assert spark.read.parquet(f"{scratch}/{period_folder('2025-06')}/detail").count() == classified.count()
+
+
+def test_stage_funnel_observed_during_the_run(spark, small_dir, scratch):
+    from worklens.operators.prepare import classify_observed
+    rows, marks = classify_observed(jobs.work_items(spark, small_dir), jobs.plant_directory(spark, small_dir),
+                                    jobs.task_categories(spark, small_dir))
+    write_report_bundle(spark, rows, scratch, (2025, 7), stage_observations=marks)
+    observed = spark.read.parquet(f"{scratch}/{period_folder((2025, 7))}/_stage_funnel")
+    assert normalized_rows(observed.collect()) == normalized_rows(jobs.stage_funnel(spark, small_dir).collect())

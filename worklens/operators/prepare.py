@@ -140,6 +140,45 @@ def classify_work_items(work_items: DataFrame, directory: DataFrame, taxonomy: D
     return categorize(df, taxonomy)
 
 
+STAGES = ("input", "phrase_filter", "plant_join", "agent_filter", "detail")
+
+
+def classify_observed(work_items: DataFrame, directory: DataFrame, taxonomy: DataFrame,
+                      agents=REPORT_AGENTS, match_null_keys: bool = False):
+    """The classified detail rows together with row counts observed at each
+    stage while they are computed (no extra pass over the data).
+
+    Returns ``(rows, observations)``; after an action on ``rows`` (such as
+    writing the detail table), ``observed_funnel`` turns the observations into
+    the stage table.  Observation points stop filters from being pushed into
+    the scan, so use this only when the counts of a run are wanted.
+    """
+    from pyspark.sql import Observation
+    marks = {name: Observation(f"stage_{name}") for name in STAGES}
+
+    def mark(df, name):
+        return df.observe(marks[name], F.count(F.lit(1)).alias("rows"))
+
+    df = mark(work_items, "input")
+    df = mark(df.filter(~normalized_has_phrase("work_item_text")), "phrase_filter")
+    df = mark(enrich_plants(normalize_column(df), directory, match_null_keys), "plant_join")
+    df = mark(filter_agents(df, agents), "agent_filter")
+    df = mark(detail_rows(categorize(df, taxonomy)), "detail")
+    return df, marks
+
+
+def observed_funnel(spark, observations) -> DataFrame:
+    """Stage table (stage_no, stage, rows_in, rows_out, rows_removed) from the
+    observations of ``classify_observed``, once its rows have been computed."""
+    counts = [int(observations[name].get["rows"]) for name in STAGES]
+    rows, previous = [], counts[0]
+    for i, (name, out) in enumerate(zip(STAGES, counts)):
+        rows.append((i + 1, name, previous, out, previous - out))
+        previous = out
+    return spark.createDataFrame(
+        rows, "stage_no int, stage string, rows_in bigint, rows_out bigint, rows_removed bigint")
+
+
 def detail_rows(classified: DataFrame) -> DataFrame:
     """The detail report: classified rows that have a plant, all columns."""
     return classified.filter(F.col("plant").isNotNull())

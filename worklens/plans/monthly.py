@@ -83,13 +83,17 @@ def _write_counted(df: DataFrame, path: str, name: str) -> int:
 
 
 def write_report_bundle(spark: SparkSession, classified: DataFrame, output_root: str,
-                        period=None, inventory_combine: str = "mean") -> DataFrame:
+                        period=None, inventory_combine: str = "mean",
+                        stage_observations=None) -> DataFrame:
     """Write the seven report tables of ``period`` under ``output_root`` and
     return the manifest (table_name, row_count, empty).
 
     Rerunning a period replaces only that period's folder contents; empty
     tables are written with their schema.  The manifest, with paths, is also
-    written next to the tables.
+    written next to the tables.  When ``classified`` comes from
+    ``prepare.classify_observed``, pass its observations as
+    ``stage_observations`` to also write the run's stage funnel
+    (``_stage_funnel``), counted while the detail table was written.
     """
     folder = f"{output_root.rstrip('/')}/{period_folder(period)}"
     counts = {}
@@ -118,6 +122,10 @@ def write_report_bundle(spark: SparkSession, classified: DataFrame, output_root:
     for name, df in tables.items():
         counts[name] = _write_counted(df, paths[name], name)
 
+    if stage_observations is not None:
+        P.observed_funnel(spark, stage_observations).coalesce(1).write.mode("overwrite").parquet(
+            f"{folder}/_stage_funnel")
+
     manifest = spark.createDataFrame(
         [(name, paths[name], counts[name], counts[name] == 0) for name in REPORT_TABLES],
         MANIFEST_SCHEMA)
