@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from worklens.operators.history import latest_per_id, snapshot_as_of
-from worklens.plans.history_merge import HistoryTable, merge_extract_history
+from worklens.plans.history_merge import HistoryTable, id_bucket, merge_extract_history
 from worklens.plans import jobs
 
 from oracle import normalized_rows
@@ -51,12 +51,45 @@ def test_resume_after_stop_before_commit(spark, small_dir, scratch):
     # A stopped run: the next version's files exist but the log was never written.
     partial = latest_per_id(table.history().unionByName(
         wi.filter(F.col("source_file").isin(files[10:14]) & F.col("id").isNotNull())))
-    partial.write.mode("overwrite").parquet(f"{scratch}/h/versions/v2")
+    (partial.withColumn("id_bucket", id_bucket(table.bucket_count()))
+     .write.partitionBy("id_bucket").parquet(f"{scratch}/h/data/v2-stopped"))
     assert table.version() == 1
+    assert _sorted(table.history()) == _sorted(latest_per_id(
+        wi.filter(F.col("source_file").isin(files[:10]))))
     table.merge(wi)
+    assert table.version() == 2
     assert _sorted(table.history()) == _sorted(latest_per_id(wi))
 
 
+def test_merge_rewrites_only_touched_buckets(spark, small_dir, scratch):
+    wi = _extracts(spark, small_dir)
+    table = HistoryTable(spark, f"{scratch}/h", wi.schema, buckets=16)
+    table.merge(wi)
+    before = set(table._bucket_paths())
+    # A new extract whose items all fall in one bucket: a copy of one item,
+    # extracted later (made up for the test).
+    one = (wi.filter(F.col("id").isNotNull()).orderBy("id", "source_file", "source_row").limit(1)
+           .withColumn("source_file", F.lit("zz_late_extract"))
+           .withColumn("extracted_at", F.col("extracted_at") + F.expr("INTERVAL 1 DAY")))
+    assert table.merge(one) == 1
+    after = set(table._bucket_paths())
+    assert len(before) == len(after)
+    assert len(after - before) == 1
+    assert _sorted(table.history()) == _sorted(latest_per_id(wi.unionByName(one)))
+
+
+def test_merge_shuffles_the_history_once(spark, small_dir, scratch):
+    wi = _extracts(spark, small_dir)
+    table = HistoryTable(spark, f"{scratch}/h", wi.schema, buckets=8)
+    table.merge(wi.filter(F.col("source_file") < "m"))
+    base = table._read(table._bucket_paths()).withColumn("id_bucket", id_bucket(8))
+    fresh = latest_per_id(wi.withColumn("id_bucket", id_bucket(8)))
+    merged = latest_per_id(base.unionByName(fresh).repartition("id_bucket"), key=("id_bucket", "id"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # One exchange on the id for the new rows, one on the bucket for both.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_snapshot_after_last_extract_equals_history(spark, small_dir):
     wi = _extracts(spark, small_dir)
     assert _sorted(snapshot_as_of(wi, "2100-01-01 00:00:00")) == _sorted(latest_per_id(wi))

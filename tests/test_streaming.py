@@ -87,3 +87,16 @@ def test_running_counts_and_backlog(spark, small_dir, scratch):
     assert _sorted(counts) == _sorted(Q.category_counts(P.classify_work_items(wi, d, t)))
     backlog = open_backlog_result(spark, f"{scratch}/state")
     assert _sorted(backlog) == _sorted(H.open_backlog(H.latest_per_id(wi)))
+
+
+def test_backlog_replay_from_a_lost_checkpoint_changes_nothing(spark, small_dir, scratch):
+    def wave(landing):
+        run_until_caught_up(open_backlog_state(_stream(spark, landing), f"{scratch}/state", f"{scratch}/c1"))
+
+    wi = _waves(spark, small_dir, scratch, wave)
+    before = _sorted(open_backlog_result(spark, f"{scratch}/state"))
+    # A new checkpoint makes the stream hand every landed file over again.
+    run_until_caught_up(open_backlog_state(_stream(spark, f"{scratch}/landing"),
+                                           f"{scratch}/state", f"{scratch}/c2"))
+    assert _sorted(open_backlog_result(spark, f"{scratch}/state")) == before
+    assert before == _sorted(H.open_backlog(H.latest_per_id(wi)))

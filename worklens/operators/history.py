@@ -17,12 +17,17 @@ from worklens.config import BACKLOG_AS_OF, COMPLETED_STATE
 STATE_ORDER = ("extracted_at", "source_file", "source_row")
 
 
-def latest_per_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per non-null ``key``: its latest state, columns unchanged."""
+def latest_per_id(df: DataFrame, key="id") -> DataFrame:
+    """One row per non-null ``key`` (a column name, or several that together
+    identify an item): its latest state, columns unchanged."""
+    keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
     latest = F.max_by(F.struct(*[F.col(f"`{c}`") for c in cols]),
                       F.struct(*[F.col(c) for c in STATE_ORDER]))
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(latest.alias("_s"))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (df.filter(present).groupBy(*keys).agg(latest.alias("_s"))
             .select([F.col("_s")[c].alias(c) for c in cols]))
 
 

@@ -1,21 +1,30 @@
 """Resumable merge of monthly extracts into a work-item history table.
 
+The history holds one row per id (its latest state), spread over a fixed
+number of hash buckets of the id.  A merge rewrites only the buckets that its
+extracts touch, so its cost follows the size of the new extracts and of the
+buckets they land in, not the size of the whole history.
+
 Layout under the history root (any shared file system Spark can write):
 
-* ``versions/v<N>``: the history table after merge N, one row per id;
-* ``side/version=<N>``: rows without an id landed by merge N, once per physical row;
-* ``log``: one row per (merge version, extract file) committed.
-
-A merge reads the log, takes the extracts whose ``source_file`` is not logged,
-writes the next history version and side rows to fresh version folders, and
-appends the log rows last.  The log append is the commit: a run stopped
-earlier leaves an unlogged version folder, which the next run simply writes
-again, so no extract is lost or merged twice.  Replaying a logged extract
-changes nothing, and because the latest state is a ``max_by`` over a total
-order, merging extracts one by one, in any order or all at once gives the same
-table.
+* ``data/v<N>-<attempt>/id_bucket=<k>``: bucket ``k`` as rewritten by merge N;
+* ``data/v<N>-<attempt>/side``: rows without an id landed by merge N, once per
+  physical row;
+* ``log``: one row per committed merge: version, attempt, bucket count, the
+  extract files merged and the buckets rewritten.
+
+Every run writes into a folder of its own (``attempt`` is a fresh token) and
+appends its log row last.  The log row is the commit: a run stopped earlier
+leaves a folder that no log row names, which readers ignore and the next run
+does not touch, so no extract is lost or merged twice and no committed file is
+ever overwritten.  A bucket's current files are those of the latest committed
+merge that rewrote it.  Replaying a logged extract changes nothing, and
+because the latest state is a ``max_by`` over a total order, merging extracts
+one by one, in any order or all at once gives the same table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +34,18 @@ from worklens.operators.history import latest_per_id
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
-    T.StructField("source_file", T.StringType(), False),
+    T.StructField("attempt", T.StringType(), False),
+    T.StructField("bucket_count", T.IntegerType(), False),
+    T.StructField("source_files", T.ArrayType(T.StringType(), True), False),
+    T.StructField("buckets", T.ArrayType(T.IntegerType(), False), False),
 ])
 
+# Hash buckets of a new history.  Choose it so that one bucket of the full
+# history stays around a gigabyte: a bucket is rewritten by one task.
+DEFAULT_BUCKETS = 64
+
+_BUCKET = "id_bucket"
+
 
 def read_if_present(spark: SparkSession, schema: T.StructType, path: str):
     """The Parquet table at ``path`` with ``schema``, or None when nothing is there."""
@@ -37,75 +55,125 @@ def read_if_present(spark: SparkSession, schema: T.StructType, path: str):
         return None
 
 
+def id_bucket(bucket_count: int, key: str = "id"):
+    """Hash bucket (0 .. bucket_count-1) of the id column."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(bucket_count)).cast("int")
+
+
 class HistoryTable:
     """A work-item history kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.requested_buckets = buckets
 
     def _log(self) -> DataFrame:
         log = read_if_present(self.spark, LOG_SCHEMA, f"{self.root}/log")
         return log if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def _commits(self):
+        """(version, attempt, bucket_count) of every committed merge, in order.
+
+        One small row per merge reaches the driver; the file and bucket lists
+        stay in Spark."""
+        rows = self._log().select("version", "attempt", "bucket_count").collect()
+        return sorted((int(r[0]), r[1], int(r[2])) for r in rows)
+
+    def _folder(self, version: int, attempt: str) -> str:
+        return f"{self.root}/data/v{version}-{attempt}"
+
+    def bucket_count(self) -> int:
+        """Buckets of this history: fixed by its first merge."""
+        commits = self._commits()
+        return commits[0][2] if commits else self.requested_buckets
+
     def version(self) -> int:
-        row = self._log().agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
+        commits = self._commits()
+        return commits[-1][0] if commits else 0
 
     def merged_files(self) -> DataFrame:
         """Extract files already merged (one row per file)."""
-        return self._log().select("source_file").distinct()
+        return self._log().select(F.explode("source_files").alias("source_file")).distinct()
+
+    def _bucket_paths(self, only=None):
+        """Folder of each bucket's current files, from the latest merge that
+        rewrote it (at most one path per bucket reaches the driver)."""
+        owners = (self._log().select("version", "attempt", F.explode("buckets").alias("bucket"))
+                  .groupBy("bucket")
+                  .agg(F.max_by(F.struct("version", "attempt"), "version").alias("owner")))
+        if only is not None:
+            owners = owners.filter(F.col("bucket").isin(list(only)))
+        return sorted(f"{self._folder(r['owner']['version'], r['owner']['attempt'])}/{_BUCKET}={r['bucket']}"
+                      for r in owners.collect())
+
+    def _read(self, paths) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def history(self) -> DataFrame:
         """The latest committed history table (empty before the first merge)."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/versions/v{v}")
+        return self._read(self._bucket_paths())
 
     def side_rows(self) -> DataFrame:
         """Rows without an id, once per physical row, from all committed merges."""
-        schema = T.StructType(self.schema.fields + [T.StructField("version", T.LongType())])
-        side = read_if_present(self.spark, schema, f"{self.root}/side")
-        if side is None:
-            return self.spark.createDataFrame([], self.schema)
-        # Versions above the committed one are leftovers of a stopped run.
-        return side.filter(F.col("version") <= self.version()).select(*self.schema.names)
+        return self._read([f"{self._folder(v, a)}/side" for v, a, _ in self._commits()])
 
     def merge(self, extracts: DataFrame) -> int:
         """Merge every extract of ``extracts`` not merged yet; returns the
         number of extract files merged by this call."""
-        pending = extracts.join(self.merged_files(), "source_file", "left_anti").select(
-            *extracts.columns)
-        # Only file names reach the driver, to write the commit log.
-        files = sorted(r[0] for r in pending.select("source_file").distinct().collect())
-        if not files:
+        commits = self._commits()
+        buckets = commits[0][2] if commits else self.requested_buckets
+        current = commits[-1][0] if commits else 0
+        pending = (extracts.join(self.merged_files(), "source_file", "left_anti")
+                   .select(*extracts.columns)
+                   .withColumn(_BUCKET, F.when(F.col("id").isNotNull(), id_bucket(buckets))))
+        # Only file names and bucket numbers reach the driver: at most one row
+        # per (file, bucket) pair.
+        pairs = pending.select("source_file", _BUCKET).distinct().collect()
+        if not pairs:
             return 0
-        current = self.version()
+        files = sorted({r[0] for r in pairs}, key=lambda f: (f is None, f or ""))
+        touched = sorted({r[1] for r in pairs if r[1] is not None})
         nxt = current + 1
-        keyed = pending.filter(F.col("id").isNotNull())
-        merged = latest_per_id(self.history().unionByName(keyed))
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v{nxt}")
-        side = (pending.filter(F.col("id").isNull())
-                .dropDuplicates(["source_file", "source_row"])
-                .withColumn("version", F.lit(nxt).cast("bigint")))
-        (side.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(f"{self.root}/side"))
-        log_rows = self.spark.createDataFrame([(nxt, f) for f in files], LOG_SCHEMA)
-        log_rows.write.mode("append").parquet(f"{self.root}/log")
+        attempt = uuid.uuid4().hex[:12]
+        folder = self._folder(nxt, attempt)
+
+        if touched:
+            base = self._read(self._bucket_paths(touched)).withColumn(_BUCKET, id_bucket(buckets))
+            # The new rows are reduced to one row per id first (combined on
+            # each map task, so a hot id never gathers in one task); the base
+            # already holds one row per id.  Both then meet in one shuffle by
+            # bucket, and the final pick per (bucket, id) runs inside it.
+            fresh = latest_per_id(pending.filter(F.col("id").isNotNull()))
+            by_bucket = base.unionByName(fresh).repartition(_BUCKET)
+            merged = latest_per_id(by_bucket, key=(_BUCKET, "id"))
+            merged.write.partitionBy(_BUCKET).parquet(folder)
+        side = (pending.filter(F.col("id").isNull()).drop(_BUCKET)
+                .dropDuplicates(["source_file", "source_row"]))
+        side.write.parquet(f"{folder}/side")
+
+        log_row = self.spark.createDataFrame(
+            [(nxt, attempt, buckets, files, touched)], LOG_SCHEMA)
+        log_row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return len(files)
 
 
 def merge_extract_history(spark: SparkSession, work_items: DataFrame, root: str,
-                          files_per_merge: int = None) -> DataFrame:
+                          files_per_merge: int = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``work_items`` extract by extract into the history under ``root``.
 
     With ``files_per_merge`` the pending extracts are merged in groups of that
     many files (in file-name order), each group one committed version; without
-    it they are merged at once.  Returns the resulting history table.
+    it they are merged at once.  ``buckets`` sets the hash buckets of a new
+    history (an existing one keeps its own).  Returns the resulting history
+    table.
     """
-    table = HistoryTable(spark, root, work_items.schema)
+    table = HistoryTable(spark, root, work_items.schema, buckets)
     if files_per_merge:
         pending = work_items.join(table.merged_files(), "source_file", "left_anti")
         files = sorted(r[0] for r in pending.select("source_file").distinct().collect())

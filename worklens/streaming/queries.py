@@ -8,7 +8,7 @@ from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
 from worklens.operators import history as H
 from worklens.operators import prepare as P
 from worklens.operators import quality as Q
-from worklens.plans.history_merge import read_if_present
+from worklens.plans.history_merge import HistoryTable, read_if_present
 from worklens.schema import WORK_ITEM_SCHEMA
 
 
@@ -118,45 +118,25 @@ def hourly_counts_result(spark: SparkSession, partials: str) -> DataFrame:
         F.count_distinct("id").cast("bigint").alias("ids"))
 
 
-_STATE_LOG = T.StructType([T.StructField("batch_id", T.LongType(), False)])
-
-
-def _latest_state_version(spark: SparkSession, root: str):
-    log = read_if_present(spark, _STATE_LOG, f"{root}/committed")
-    if log is None:
-        return None
-    row = log.agg(F.max("batch_id")).first()
-    return None if row[0] is None else int(row[0])
-
-
 def latest_state_table(spark: SparkSession, root: str, schema=WORK_ITEM_SCHEMA) -> DataFrame:
     """The committed latest state per id kept by ``open_backlog_state``."""
-    version = _latest_state_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/state/v{version}")
+    return HistoryTable(spark, root, schema).history()
 
 
 def open_backlog_state(stream: DataFrame, root: str, checkpoint: str):
     """Writer that keeps the latest state of every work item under ``root``.
 
-    Each micro-batch merges its rows into the last committed state with the
-    same ``max_by`` rule as the history merge (latest extraction wins; an
-    older row arriving late never replaces a newer one), writes the next
-    version, then records the batch id.  A replayed batch recomputes the same
-    version from the same committed input.
+    Each micro-batch is merged into a bucketed history (see
+    ``plans.history_merge``) with the same ``max_by`` rule as the batch merge:
+    the latest extraction wins, and an older row arriving late never replaces
+    a newer one.  A batch rewrites only the id buckets it touches.  A file
+    stream hands each extract file to one micro-batch whole, and the history
+    logs merged files, so a replayed batch merges nothing twice.
     """
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        committed = _latest_state_version(spark, root)
-        if committed is not None and committed >= batch_id:
-            return
-        current = latest_state_table(spark, root, batch.schema)
-        merged = H.latest_per_id(current.unionByName(batch))
-        merged.write.mode("overwrite").parquet(f"{root}/state/v{batch_id}")
-        spark.createDataFrame([(batch_id,)], _STATE_LOG).write.mode("append").parquet(
-            f"{root}/committed")
+        HistoryTable(spark, root, batch.schema).merge(batch)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
