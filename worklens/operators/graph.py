@@ -1,4 +1,4 @@
-"""Incident clusters: connected components of work items linked by shared
+"""Connected components, and incident clusters: work items linked by shared
 tickets or shared interface documents."""
 
 from pyspark.sql import DataFrame
@@ -18,46 +18,58 @@ def item_links(work_items: DataFrame) -> DataFrame:
     return tickets.unionByName(docs).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its connected component.
+def _followed(parents: DataFrame) -> DataFrame:
+    """Replace every parent by the end of its chain of parents.
 
-    ``nodes`` has one column ``id``; ``links`` holds (id, key) memberships and
-    two ids are connected when they share a key.  Each round sends the
-    smallest label through every key and back (two aggregations), then
-    shortcuts labels by following them once more (pointer jumping), which
-    halves long chains every round.  Labels only ever decrease and stay inside
-    the component, so the fixed point is the component minimum.  Each round's
-    labels are checkpointed to the shared checkpoint folder, cutting lineage.
-    No pair of ids sharing a key is ever materialised, so a key held by many
-    ids costs one aggregation group, not a quadratic number of edges.
+    ``parents`` (id, root) names a smaller id for each id, so there is no
+    cycle; following all pointers at once halves every chain, whatever its length.
     """
-    labels = checkpointed(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, "id").groupBy("key")
-                   .agg(F.min("label").alias("key_label")))
-        best = (links.join(key_min, "key").groupBy("id")
-                .agg(F.min("key_label").alias("best")))
-        spread = (labels.join(best, "id", "left")
-                  .select("id", F.col("label").alias("old"),
-                          F.least("label", F.coalesce("best", "label")).alias("label")))
-        parent = spread.select(F.col("id").alias("p"), F.col("label").alias("p_label"))
-        jumped = checkpointed(
-            spread.join(parent, spread["label"] == parent["p"], "left")
-            .select("id", F.least("label", F.coalesce("p_label", "label")).alias("label"), "old")
-            .withColumn("changed", F.col("label") < F.col("old")))
-        labels = jumped.select("id", "label")
-        # Labels only decrease, so a round that lowers none has reached the fixed point.
-        if jumped.filter("changed").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def incident_clusters(work_items: DataFrame, max_rounds: int = 100) -> DataFrame:
+    while True:
+        up = parents.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        parents = checkpointed(parents.join(up, "root", "left").select(
+            "id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        if parents.filter("moved").isEmpty():
+            return parents.select("id", "root")
+        parents = parents.select("id", "root")
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every id that a link (a, b) joins to another id:
+    ``component`` is the smallest id that links reach from it.
+
+    Each round points every id at its smallest smaller neighbour, follows the
+    pointers to their ends and contracts the links to what is left between
+    those ends.  Links with a null end and links of an id to itself count for
+    nothing.
+    """
+    edges = checkpointed(
+        links.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    labels = edges.select(F.col("high").alias("id"), F.col("high").alias("component")).limit(0)
+    while not edges.isEmpty():
+        roots = _followed(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root")))
+        moved = labels.join(roots.withColumnRenamed("id", "component"), "component", "left").select(
+            "id", F.coalesce("root", "component").alias("component"))
+        labels = checkpointed(moved.unionByName(roots.withColumnRenamed("root", "component")))
+        high = roots.select(F.col("id").alias("high"), F.col("root").alias("a"))
+        low = roots.select(F.col("id").alias("low"), F.col("root").alias("b"))
+        left = edges.join(high, "high").join(low, "low", "left").select("a", F.coalesce("b", "low").alias("b"))
+        edges = checkpointed(left.filter("a <> b").select(
+            F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    ends = labels.select(F.col("component").alias("id"), "component").distinct()
+    return labels.unionByName(ends)
+
+
+def incident_clusters(work_items: DataFrame) -> DataFrame:
     """One row per non-null id: cluster_id (smallest id of its cluster in
-    string order) and cluster_size (ids in the cluster)."""
+    string order) and cluster_size (ids in the cluster).
+
+    Ids that share a ticket or document are linked to the smallest of them,
+    never to each other, so a key held by many ids costs one link for each.
+    """
     nodes = work_items.filter(F.col("id").isNotNull()).select("id").distinct()
-    # The links are read by every round; materialise them once.
-    labels = connected_components(nodes, checkpointed(item_links(work_items)), max_rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
+    keys = item_links(work_items)
+    smallest = keys.groupBy("key").agg(F.min("id").alias("a"))
+    found = link_components(keys.join(smallest, "key").select("a", F.col("id").alias("b")))
+    labels = nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("id", "cluster_id", F.col("cluster_size").cast("bigint"))
