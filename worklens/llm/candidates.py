@@ -9,8 +9,16 @@ from pyspark.sql import functions as F
 from worklens.operators.graph import link_components
 from worklens.session import stored
 
-#: How often groups are compared by representatives; affects the cost only.
-GROUP_ROUNDS = 2
+#: So many ids (16 MB of them) are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def rows_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, ...) joined with ``wanted`` (doc_id, ...), a stored table.
+    If ``wanted`` is short, no text is shuffled."""
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return documents.join(wanted, "doc_id")
 
 
 def shared_tokens(tokens: DataFrame) -> DataFrame:
@@ -21,7 +29,7 @@ def shared_tokens(tokens: DataFrame) -> DataFrame:
 
 
 def links_among(posts: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame],
-                may_link: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                may_link: Callable[[Column, Column], Column] | None = None, rounds: int = 1) -> DataFrame:
     """Links (a, b) that connect all ids that pairs of similar ids connect.
 
     ``posts`` (token, id, size, mark) must give each similar pair a token in
@@ -29,16 +37,17 @@ def links_among(posts: DataFrame, percent: int, verified: Callable[[DataFrame],
     marks that pass ``may_link``.  ``verified`` takes pairs (a, b, size_a, size_b)
     and returns (a, b) of those that are similar.
 
-    At first each id, and then each group, is compared with one representative of
-    those it shares tokens with.  After that only ids of different groups are
-    compared, so a large group of copies costs about one comparison for each copy.
+    In each of the ``rounds``, every group (at first every id) is compared with one
+    representative of those it shares tokens with.  After that only ids of different
+    groups are compared, so a large group of copies costs about one comparison for
+    each copy.  More rounds change the cost, not the result.
     """
     close = may_link or (lambda one, two: F.lit(True))
     # Sizes in one band are close enough to each other.
     band = F.floor(F.log(F.col("size").cast("double")) / float(-math.log(percent / 100)))
     posts = posts.withColumn("band", band)
     grouped, found = posts.withColumn("component", F.col("id")), None
-    for _ in range(GROUP_ROUNDS):
+    for _ in range(rounds):
         first = stored(grouped.groupBy("token", "band").agg(
             F.min(F.struct("component", "id", "size", "mark")).alias("first")), "first-of-token")
         nearest = (grouped.join(first, ["token", "band"]).filter("first.component < component")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.candidates import links_among, shared_tokens
+from worklens.llm.candidates import links_among, rows_of, shared_tokens
 from worklens.llm.words import mix, ngrams, shingle_sets, words
 from worklens.operators.graph import link_components
 from worklens.session import stored
@@ -124,8 +124,8 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, n: int,
                 ["id", "tokens"])
 
     likely = stored(_kept(_both(pairs, sketches, "second"), "<u4", may), "likely-pairs")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    tokens = stored(documents.select("doc_id", "text").join(ids, "doc_id").mapInArrow(sets, "id long, tokens binary"),
+    ids = stored(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-ids")
+    tokens = stored(rows_of(documents.select("doc_id", "text"), ids).mapInArrow(sets, "id long, tokens binary"),
                     "shingle-sets")
     return stored(_kept(_both(likely, tokens, "tokens"), "<u8", are).select("a", "b"), "similar-pairs")
 
