@@ -22,7 +22,7 @@ def rows_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def shared_tokens(tokens: DataFrame) -> DataFrame:
-    """The rows of (token, id, ...) whose token more than one id has."""
+    """The rows of ``tokens`` (token, id, ...) whose token more than one id has."""
     shared = stored(tokens.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high"))
                     .filter("low < high").select("token"), "shared-tokens")
     return tokens.join(shared, "token")

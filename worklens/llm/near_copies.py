@@ -12,7 +12,7 @@ Groups of copies are never expanded into all pairs: equal sets count as one, and
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.candidates import links_among, rows_of, shared_tokens
@@ -52,7 +52,8 @@ def _least(size, percent: int):
 
 
 def _sketches(documents: DataFrame, n: int, percent: int, lower: bool) -> DataFrame:
-    """Per document the size and digest of its set and its first tokens under both orders."""
+    """Per document the size and digest of its set, its first tokens under both
+    orders, and which of 256 cells an odd number of its tokens falls into."""
     level = documents.sparkSession.sparkContext.broadcast(_common(documents, n, lower))
 
     def sketch(batches):
@@ -66,16 +67,31 @@ def _sketches(documents: DataFrame, n: int, percent: int, lower: bool) -> DataFr
                 size = len(tokens)
                 rows.append((doc_id, size, int(one.sum().view(np.int64)), int(two.sum().view(np.int64)),
                              first[:size - _least(size, percent) + 1].view(np.int64) if size else [],
-                             second[:size // SECOND_SHARE + 1].astype("<u4").tobytes()))
-            columns = list(zip(*rows)) or [[]] * 6
+                             second[:size // SECOND_SHARE + 1].astype("<u4").tobytes(),
+                             np.packbits(np.bincount(two & np.uint64(255), minlength=256).astype(np.uint8) & 1).view(np.int64)))
+            columns = list(zip(*rows)) or [[]] * 7
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()),
                  pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.list_(pa.int64())),
-                 pa.array(columns[5], pa.binary())],
-                ["id", "size", "one", "two", "first", "second"])
+                 pa.array(columns[5], pa.binary()), pa.array(columns[6], pa.list_(pa.int64()))],
+                ["id", "size", "one", "two", "first", "second", "odd"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        sketch, "id long, size long, one long, two long, first array<long>, second binary")
+        sketch, "id long, size long, one long, two long, first array<long>, second binary, odd array<long>")
+
+
+def _may_link(percent: int):
+    """A quick test of two documents by one token that both have.
+
+    What stands before their first common token is not shared, and each cell that
+    is odd in one set only takes a token that the other lacks.
+    """
+    def test(one: Column, two: Column) -> Column:
+        sizes = one["size"] + two["size"]
+        shared = F.least(one["size"] - one["place"], two["size"] - two["place"])
+        apart = sum((F.bit_count(one["odd"][k].bitwiseXOR(two["odd"][k])) for k in range(4)), F.lit(0))
+        return (shared * (100 + percent) >= percent * sizes) & (apart * (100 + percent) <= (100 - percent) * sizes)
+    return test
 
 
 def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -146,10 +162,11 @@ def near_copies(documents: DataFrame, n: int = 5, percent: int = 80, lower: bool
     equal = stored(digests.groupBy("size", "one", "two").agg(F.min("id").alias("a")), "distinct-sets")
     copies = digests.join(equal, ["size", "one", "two"]).filter("id <> a").select("a", F.col("id").alias("b"))
 
-    tokens = rows.join(equal.select(F.col("a").alias("id")), "id").select(
-        "id", "size", F.lit(0).alias("mark"), F.explode("first").alias("token"))
-    posts = stored(shared_tokens(tokens), "shared-postings")
-    links = copies.unionByName(links_among(posts, percent, lambda pairs: _links(pairs, rows, documents, n, percent, lower)))
+    tokens = rows.join(equal.select(F.col("a").alias("id")), "id").select("id", F.posexplode("first").alias("place", "token"))
+    posts = stored(shared_tokens(tokens).join(rows.select("id", "size", "odd"), "id").select(
+        "token", "id", "size", F.struct("size", "place", "odd").alias("mark")), "shared-postings")
+    links = copies.unionByName(links_among(posts, percent, lambda pairs: _links(pairs, rows, documents, n, percent, lower),
+                                             _may_link(percent)))
     return (rows.select("id", "size").join(link_components(links), "id", "left")
             .select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
                     F.coalesce("component", "id").alias("component_id")))
