@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.candidates import links_among, shared_tokens
-from worklens.llm.words import BASE, hash_spans, mix, plain, word_bounds
+from worklens.llm.words import BASE, hash_spans, mix, plain, slices, word_bounds
 from worklens.operators.graph import link_components
 from worklens.session import stored
 
@@ -83,7 +83,7 @@ def _keys(simhashes: np.ndarray) -> np.ndarray:
 def _found(documents: DataFrame) -> DataFrame:
     """Every line with a word: (doc_id, line, id, size, simhash); equal lines have one id."""
     def find(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             row, number, whole, close, size = _marked_lines(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(whole.view(np.int64)),

@@ -71,6 +71,12 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES):
         first = last
 
 
+def slices(batch: pa.RecordBatch, column: int):
+    """A batch in parts of about ``CHUNK_BYTES`` of text in ``column``."""
+    for first, _, offsets in chunks(batch.column(column)):
+        yield batch.slice(first, len(offsets) - 1)
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray):
     """Start and end byte of every word, and the first word of every text
     (one entry more than texts)."""
