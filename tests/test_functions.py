@@ -90,3 +90,9 @@ def test_serial_dates(spark):
 def test_days_spent_clamps(spark):
     df = spark.createDataFrame([(1.0, 3.9), (5.0, 2.0), (1.0, None), (None, 4.0)], "s double, e double")
     assert [r[0] for r in df.select(days_spent("s", "e")).collect()] == [2, 0, 0, 0]
+
+
+def test_normalize_text_takes_any_number_of_numbers(spark):
+    # A made-up log dump: numbers only, but for its ends.
+    dump = "start " + "12 a3 " * 50_000 + "end"
+    assert spark.createDataFrame([(dump,)], "t string").select(normalize_text("t")).first()[0] == "start end"

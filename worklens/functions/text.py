@@ -10,7 +10,7 @@ from worklens.config import LOCK_PHRASE
 _WHITESPACE_RUN = r"(?U)[\s\x{1C}-\x{1F}\x{200B}-\x{200D}\x{FEFF}]+"
 
 
-_DROPPED_RUN = r"(?:[^a-z0-9]++|(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*+)+"
+_DROPPED_RUN = r"(?:[^a-z0-9]++|(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*+)++"
 
 
 def _col(c):
