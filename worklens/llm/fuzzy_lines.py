@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.candidates import links_among, shared_tokens
+from worklens.llm.candidates import links_among
 from worklens.llm.words import BASE, hash_spans, mix, plain, slices, word_bounds
 from worklens.operators.graph import link_components
 from worklens.session import stored
@@ -104,6 +104,15 @@ def _tokens(lines: DataFrame) -> DataFrame:
     return lines.select("id", "size", "simhash").mapInArrow(spread, "token long, id long, size int, mark long")
 
 
+def _may_be_close(tokens: DataFrame) -> DataFrame:
+    """The rows of ``tokens`` whose token close lines may share.  Most tokens of a
+    large corpus that two lines share are chance: those lines differ in too many bits."""
+    groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lines"), F.bit_and("mark").alias("all"), F.bit_or("mark").alias("any"))
+    close = F.bit_count(F.col("all").bitwiseXOR(F.col("any"))) <= BITS
+    shared = stored(groups.filter((F.col("lines") > 2) | (F.col("lines") == 2) & close).select("token"), "shared-tokens")
+    return tokens.join(shared, "token")
+
+
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(id, words): the plain text of lines given as (id, doc_id, line)."""
     def read(batches):
@@ -126,7 +135,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     lines = stored(_found(documents), "lines")
     distinct = stored(lines.groupBy("id").agg(F.first("size").alias("size"), F.first("simhash").alias("simhash"),
                                               F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
-    posts = stored(shared_tokens(_tokens(distinct)), "shared-blocks")
+    posts = stored(_may_be_close(_tokens(distinct)), "shared-blocks")
     wanted = distinct.join(posts.select("id").distinct(), "id").select("id", "first.doc_id", "first.line")
     texts = stored(_texts(documents, wanted), "line-texts")
 
