@@ -96,3 +96,17 @@ def test_normalize_text_takes_any_number_of_numbers(spark):
     # A made-up log dump: numbers only, but for its ends.
     dump = "start " + "12 a3 " * 50_000 + "end"
     assert spark.createDataFrame([(dump,)], "t string").select(normalize_text("t")).first()[0] == "start end"
+
+
+def test_plant_numbers_keep_all_digits(spark):
+    from worklens.functions import lenient_integer
+    texts = ["9007199254740993", "1042\t", "\u00a01042\n", "1042.0", "1e3", "1042.5", "12D", "", None, "99999999999999999999"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in df.orderBy("i").select(lenient_integer("t")).collect()]
+    assert got == [9007199254740993, 1042, 1042, 1042, 1000, None, None, None, None, None]
+
+
+def test_derived_fields_of_text_and_timestamp_dates(spark):
+    from worklens.operators.prepare import derived_fields
+    df = spark.sql("select '2025-03-10 06:00:00' start_serial, timestamp_ntz '2025-03-12 05:00:00' ticket_serial")
+    assert derived_fields(df).first().days_since_ticket == -2

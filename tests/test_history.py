@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from worklens.operators.history import latest_per_id, snapshot_as_of
-from worklens.plans.history_merge import HistoryTable, id_bucket, merge_extract_history
+from worklens.plans.history_merge import HistoryTable, by_bucket, id_bucket, merge_extract_history
 from worklens.plans import jobs
 
 from oracle import normalized_rows
@@ -78,16 +78,15 @@ def test_merge_rewrites_only_touched_buckets(spark, small_dir, scratch):
     assert _sorted(table.history()) == _sorted(latest_per_id(wi.unionByName(one)))
 
 
-def test_merge_shuffles_the_history_once(spark, small_dir, scratch):
+def test_merge_shuffles_the_history_by_id_and_by_bucket(spark, small_dir, scratch):
     wi = _extracts(spark, small_dir)
     table = HistoryTable(spark, f"{scratch}/h", wi.schema, buckets=8)
     table.merge(wi.filter(F.col("source_file") < "m"))
     base = table._read(table._bucket_paths()).withColumn("id_bucket", id_bucket(8))
-    fresh = latest_per_id(wi.withColumn("id_bucket", id_bucket(8)))
-    merged = latest_per_id(base.unionByName(fresh).repartition("id_bucket"), key=("id_bucket", "id"))
+    merged = by_bucket(latest_per_id(base.unionByName(wi.withColumn("id_bucket", id_bucket(8))), key=("id_bucket", "id")))
     plan = merged._jdf.queryExecution().executedPlan().toString()
-    # One exchange on the id for the new rows, one on the bucket for both.
-    assert plan.count("Exchange hashpartitioning") == 2
+    # One exchange to find the latest states, one that gathers buckets and may split them.
+    assert plan.count("Exchange hashpartitioning") == 2 and "REBALANCE_PARTITIONS_BY_COL" in plan
 
 
 def test_snapshot_after_last_extract_equals_history(spark, small_dir):

@@ -57,8 +57,7 @@ def test_resolution_model_learns_from_task_and_quantity(spark):
                                "unit string, delivery_quantity double, label double")
     keyed = df.withColumn("_k", sample_key(9, "id"))
     train, test = keyed.filter(F.col("_k") >= 0.25), keyed.filter(F.col("_k") < 0.25)
-    model = M.train_resolution_model(train, num_trees=20)
-    scored = model.transform(M._resolution_features(test)).select("label", "prediction").toPandas()
+    scored = M.train_resolution_model(train, num_trees=20)(test).select("label", "prediction").toPandas()
     mean = train.agg(F.avg("label")).first()[0]
     rmse = math.sqrt(((scored.label - scored.prediction) ** 2).mean())
     base = math.sqrt(((scored.label - mean) ** 2).mean())
@@ -100,7 +99,8 @@ def test_forecast_matches_least_squares(spark, small_dir):
         classified.select("start_serial").toPandas().start_serial, unit="D")
     rows = classified.select("agent", "category").toPandas().assign(
         idx=start.dt.year * 12 + start.dt.month - 1).dropna()
-    last = int(rows.idx.max())
+    following = start.max() + pd.Timedelta(days=1)
+    last = following.year * 12 + following.month - 2
     counts = rows.groupby(["agent", "category", "idx"]).size()
     for (agent, category), series in counts.groupby(level=[0, 1]):
         series = series.droplevel([0, 1])
@@ -111,6 +111,21 @@ def test_forecast_matches_least_squares(spark, small_dir):
         assert abs(row.forecast_rows - want) < 1e-6
 
 
+def test_forecast_leaves_out_a_month_just_begun(spark):
+    # Made-up items: four on the first of each month to December 2025, one in January.
+    days = [(pd.Timestamp(2025, m, 1) - pd.Timestamp("1899-12-30")).days for m in range(7, 13)]
+    rows = [("BLR01", "Pricing", float(d)) for d in days for _ in range(4)] + [("BLR01", "Pricing", 46024.0)]
+    got = M.category_volume_forecast(spark.createDataFrame(rows, "agent string, category string, start_serial double")).first()
+    assert (got.year, got.month, got.last_month_rows) == (2026, 1, 4) and abs(got.forecast_rows - 4) < 1e-6
+
+
+def test_resolution_model_takes_any_number_of_plants(spark):
+    # Made-up items, each with a plant of its own.
+    rows = spark.range(10000).selectExpr("'A' task_text", "concat('P', id) plant", "'BLR01' agent", "'TON' unit",
+                                         "1.0D delivery_quantity", "cast(id % 5 as double) label")
+    assert M.train_resolution_model(rows, num_trees=2)(rows).count() == 10000
+
+
 def test_issue_clusters_cover_every_text_once(spark, small_dir):
     classified = jobs.classified_work_items(spark, small_dir)
     out = M.issue_text_clusters(classified, k=5).toPandas()

@@ -82,3 +82,20 @@ def test_month_store_rewrites_only_its_months(spark, small_dir, scratch):
     assert after.filter((F.col("extract_year") == first[0]) & (F.col("extract_month") == first[1])).count() == 1
     assert after.count() == curated.count() - first_rows + 1
     assert after.filter(F.col("extract_month") == months[-1][1]).count() > 0
+
+
+def test_raw_csv_gets_lineage_and_nulls_for_junk(spark, scratch):
+    import csv
+    import os
+    from worklens.schema import SOURCE_HEADERS
+    from worklens.sources.tables import load_work_items
+    # A made-up extract with the source headers only.
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/may.csv", "w", newline="") as f:
+        out = csv.writer(f)
+        out.writerow([header for header, _ in SOURCE_HEADERS])
+        for quantity in ("n/a", "12.5", "7"):
+            out.writerow([quantity if name == "delivery_quantity" else "1" for _, name in SOURCE_HEADERS])
+    rows = load_work_items(spark, f"{scratch}/raw", "csv").orderBy("source_row").collect()
+    assert [(r.source_row, r.delivery_quantity) for r in rows] == [(2, None), (3, 12.5), (4, 7.0)]
+    assert all(r.source_file.endswith("may.csv") and r.extracted_at for r in rows)

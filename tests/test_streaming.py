@@ -130,3 +130,15 @@ def test_hourly_counts_with_compaction_between_waves(spark, small_dir, scratch):
         F.count_distinct("id").cast("bigint").alias("ids")))
     assert _sorted(hourly_counts_result(spark, partials)) == want
     assert _sorted(hourly_counts_result(spark, partials, compacted)) == want
+
+
+def test_jobs_stream_a_table_of_several_files(spark, small_dir, scratch):
+    wi = jobs.work_items(spark, small_dir)
+    # Rows of one extract are spread over all files.
+    wi.repartition(3).write.parquet(f"{scratch}/work_items.parquet")
+    assert _sorted(jobs.streaming_phrase_filter_append(spark, scratch)) == _sorted(P.exclude_lock_messages(wi))
+    want = _sorted(H.open_backlog(H.latest_per_id(wi)))
+    # One file for each batch.
+    stream = read_extract_stream(spark, f"{scratch}/work_items.parquet", max_files_per_trigger=1)
+    run_until_caught_up(open_backlog_state(stream, f"{scratch}/state", f"{scratch}/ckpt", buckets=4))
+    assert _sorted(open_backlog_result(spark, f"{scratch}/state")) == want

@@ -135,3 +135,13 @@ def test_incremental_ingest(spark, scratch):
     rows = ingested_rows(spark, root)
     assert rows.count() == 3
     assert [r.agent for r in rows.filter(F.col("source_file") == "a.xlsx").collect()] == ["BLR02"]
+
+
+def test_emptied_and_older_workbooks(spark, scratch):
+    full, empty = make_xlsx([("DB", data_rows("a"))]), make_xlsx([("DB", {1: HEADERS})])
+    root = f"{scratch}/ingest"
+    assert ingest_new_workbooks(spark, listing(spark, [("a.xlsx", 2, full)]), root) == 1
+    assert ingest_new_workbooks(spark, listing(spark, [("a.xlsx", 3, empty)]), root) == 1
+    assert ingested_rows(spark, root).count() == 0
+    assert ingest_new_workbooks(spark, listing(spark, [("a.xlsx", 1, full)]), root) == 0
+    assert ingested_rows(spark, root).count() == 0

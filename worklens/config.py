@@ -43,6 +43,3 @@ BACKLOG_AS_OF = 46023.0
 
 # Number of plant/category pairs kept per agent by the top-plants report.
 TOP_PLANTS_K = 3
-
-# Largest dimension (in rows) that joins may ship to every executor.
-BROADCAST_MAX_ROWS = 2_000_000

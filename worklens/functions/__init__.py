@@ -22,6 +22,7 @@ from worklens.functions.dates import (
     lenient_timestamp,
     days_spent,
     signed_days,
+    signed_days_between,
     calendar_fields,
     utc_wall_clock,
 )
@@ -29,5 +30,5 @@ from worklens.functions.dates import (
 __all__ = [
     "contains_ci", "clean_whitespace", "normalize_text", "has_lock_phrase", "normalized_has_phrase",
     "lenient_integer", "round2", "percent_label", "safe_share",
-    "serial_to_timestamp", "lenient_timestamp", "days_spent", "signed_days", "calendar_fields", "utc_wall_clock",
+    "serial_to_timestamp", "lenient_timestamp", "days_spent", "signed_days", "signed_days_between", "calendar_fields", "utc_wall_clock",
 ]

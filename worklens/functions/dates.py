@@ -45,6 +45,12 @@ def signed_days(later, earlier) -> Column:
     return F.floor(_col(later) - _col(earlier)).cast("bigint")
 
 
+def signed_days_between(later, earlier) -> Column:
+    """``signed_days`` of two ``TIMESTAMP_NTZ`` values."""
+    micros = F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
+    return F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
+
+
 def calendar_fields(ts) -> dict:
     """Calendar year, month, full English month name and ISO week of a timestamp."""
     t = _col(ts)

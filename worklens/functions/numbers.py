@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Java literals such as '12D', '12F', 'NaN' or hexadecimal floats.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Doubles strictly inside this bound convert to bigint without overflow.
-_LONG_BOUND = 9.2e18
+# Unicode white space at either end of a text.
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def _col(c):
@@ -19,16 +19,16 @@ def _col(c):
 def lenient_integer(c) -> Column:
     """Integer value of a number typed as text, as bigint.
 
-    The text is trimmed; a decimal number with an integral value gives that
+    White space around the text is ignored; a decimal number with an integral value gives that
     value (``'1042'``, ``'01042'``, ``'1042.0'``, ``' 1042 '`` give 1042).
     Anything else (null, empty, ``'n/a'``, ``'NaN'``, ``'12D'``, ``'1042.5'``)
     gives null.
     """
-    text = F.trim(_col(c).cast("string"))
-    value = text.try_cast("double")
-    usable = text.rlike(DECIMAL_PATTERN) & (value == F.floor(value)) & (
-        F.abs(value) < F.lit(_LONG_BOUND))
-    return F.when(usable, value.cast("bigint"))
+    text = F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
+    # Decimals keep every digit of numbers that a double would round.
+    value = text.try_cast("decimal(38,18)")
+    usable = text.rlike(DECIMAL_PATTERN) & (value == F.floor(value))
+    return F.when(usable, value.try_cast("bigint"))
 
 
 def round2(x) -> Column:

@@ -31,6 +31,11 @@ def latest_per_id(df: DataFrame, key="id") -> DataFrame:
             .select([F.col("_s")[c].alias(c) for c in cols]))
 
 
+def latest_backlog_states(work_items: DataFrame) -> DataFrame:
+    """Latest states with only the columns that the backlog reports read."""
+    return latest_per_id(work_items.select("id", "agent", "object_type", "start_serial", *STATE_ORDER))
+
+
 def snapshot_as_of(work_items: DataFrame, as_of) -> DataFrame:
     """Every work item as known at ``as_of``: latest state among the rows
     extracted at or before that time."""
@@ -74,11 +79,14 @@ AGE_BUCKETS = (("0-7", 0), ("8-30", 8), ("31-90", 31), ("91-365", 91), ("over 36
 
 def backlog_aging(latest: DataFrame, as_of: float = BACKLOG_AS_OF) -> DataFrame:
     """Open items per agent (as stored) and age bucket at ``as_of``: whole
-    days from start of work, items without a start in bucket 'unknown'."""
+    days from start of work.  Items that start after ``as_of`` are in bucket 'not
+    started', those without a start in 'unknown'."""
     is_open = F.coalesce(F.col("object_type") != COMPLETED_STATE, F.lit(True))
     age = F.floor(F.lit(float(as_of)) - F.col("start_serial"))
     bucket = F.lit("unknown")
     order = F.lit(len(AGE_BUCKETS) + 1)
+    bucket = F.when(age < 0, F.lit("not started")).otherwise(bucket)
+    order = F.when(age < 0, F.lit(0)).otherwise(order)
     for i, (label, low) in enumerate(AGE_BUCKETS):
         bucket = F.when(age >= low, F.lit(label)).otherwise(bucket)
         order = F.when(age >= low, F.lit(i + 1)).otherwise(order)

@@ -31,10 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.config import COMPLETED_STATE, OTHER_CATEGORY
-from worklens.functions import days_spent, serial_to_timestamp
-from worklens.operators.history import latest_per_id
+from worklens.functions import days_spent, lenient_integer, serial_to_timestamp
+from worklens.operators.history import STATE_ORDER, latest_per_id
 from worklens.operators.trends import with_start_month
-from worklens.session import checkpointed
+from worklens.session import checkpointed, stored
 
 SALES_FIELDS = ("sales_office", "sales_group", "sales_district")
 
@@ -118,8 +118,10 @@ _MODEL_KEYS = ("task_text", "plant", "agent", "unit")
 
 
 def _resolution_features(df: DataFrame) -> DataFrame:
-    return _as_text(df, _MODEL_KEYS).withColumn(
-        "_qty", F.coalesce(F.col("delivery_quantity"), F.lit(0.0)))
+    return (_as_text(df.withColumn("_plant", F.col("plant")).withColumn(
+                "plant", F.coalesce(lenient_integer("plant").cast("string"), "plant")), _MODEL_KEYS)
+            .withColumn("plant", F.col("_plant")).drop("_plant")
+            .withColumn("_qty", F.coalesce(F.col("delivery_quantity"), F.lit(0.0))))
 
 
 def completed_durations(latest: DataFrame) -> DataFrame:
@@ -129,37 +131,41 @@ def completed_durations(latest: DataFrame) -> DataFrame:
     return done.withColumn("label", days_spent("start_serial", "end_serial").cast("double"))
 
 
-def train_resolution_model(completed: DataFrame, num_trees: int = 30, seed: int = 7,
-                           max_levels: int = 4096):
-    """Random forest on task, plant, agent, unit and quantity.
+def train_resolution_model(completed: DataFrame, num_trees: int = 30, seed: int = 7, prior_rows: int = 20):
+    """Learn days from task, plant, agent, unit and quantity; returns a function
+    that adds ``prediction`` to items.
 
-    The text fields enter as categorical features (their index metadata
-    tells the trees so), not as one-hot vectors, so each tree split looks at
-    five features, all of them considered at every split.  All trees grow
-    together, one pass per depth level.
+    Each text field enters a random forest as the mean days of its value, drawn
+    towards the overall mean as if by ``prior_rows`` more rows, so a field may
+    have any number of values.  Values never seen count as the overall mean.
     """
-    indexed = [f"{c}_i" for c in _MODEL_KEYS]
-    stages = [
-        StringIndexer(inputCols=[f"{c}_s" for c in _MODEL_KEYS], outputCols=indexed,
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=[*indexed, "_qty"], outputCol="features"),
-        RandomForestRegressor(numTrees=num_trees, maxDepth=6, maxBins=max_levels, seed=seed,
-                              featureSubsetStrategy="all"),
-    ]
-    return Pipeline(stages=stages).fit(_resolution_features(completed))
+    rows = _resolution_features(completed)
+    mean = completed.agg(F.avg("label")).first()[0] or 0.0
+    means = {c: stored(rows.groupBy(f"{c}_s").agg(
+        ((F.sum("label") + prior_rows * mean) / (F.count("label") + prior_rows)).alias(f"{c}_m")), f"mean-days-{c}")
+        for c in _MODEL_KEYS}
+
+    def encoded(df):
+        for c in _MODEL_KEYS:
+            df = df.join(means[c], f"{c}_s", "left")
+        return df.fillna(mean, [f"{c}_m" for c in _MODEL_KEYS])
+
+    forest = Pipeline(stages=[
+        VectorAssembler(inputCols=[*(f"{c}_m" for c in _MODEL_KEYS), "_qty"], outputCol="features"),
+        RandomForestRegressor(numTrees=num_trees, maxDepth=6, seed=seed, featureSubsetStrategy="all"),
+    ]).fit(encoded(rows))
+    return lambda df: forest.transform(encoded(_resolution_features(df)))
 
 
 def predict_open_resolution(work_items: DataFrame, num_trees: int = 30) -> DataFrame:
     """Predicted whole days to resolve each open item (latest state not
     completed), from a model trained on completed items.  The latest states
     are checkpointed once and shared by training and scoring."""
-    latest = checkpointed(latest_per_id(work_items))
-    model = train_resolution_model(completed_durations(latest), num_trees)
+    shown = ["id", "agent", "task_text", "plant", "unit", "delivery_quantity", "start_serial"]
+    latest = checkpointed(latest_per_id(work_items.select(*shown, "end_serial", "object_type", *STATE_ORDER)))
+    predict = train_resolution_model(completed_durations(latest), num_trees)
     open_items = latest.filter(F.coalesce(F.col("object_type") != COMPLETED_STATE, F.lit(True)))
-    scored = model.transform(_resolution_features(open_items))
-    return scored.select("id", "agent", "task_text", "plant", "unit", "delivery_quantity",
-                         "start_serial",
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
+    return predict(open_items).select(*shown, F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))
 
 
 # -- agent volume anomalies -------------------------------------------------------------------
@@ -234,7 +240,8 @@ def category_volume_forecast(classified: DataFrame, history_months: int = 6,
                              last_month=None) -> DataFrame:
     """Next month's rows per (agent, category) from a least-squares line over
     the last ``history_months`` calendar months up to ``last_month`` (a
-    (year, month) pair; by default the latest month in the data).
+    (year, month) pair; by default the latest month whose last day the starts
+    have reached, so a month that has just begun does not pass for a weak one).
 
     Months without rows count as 0.  With x = 0 for the last month and -1,
     -2, ... before it, the sums of x and x*x over the window are known in
@@ -244,11 +251,11 @@ def category_volume_forecast(classified: DataFrame, history_months: int = 6,
     """
     monthly = (with_start_month(classified)
                .withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
-               .groupBy("agent", "category", "_idx").agg(F.count(F.lit(1)).alias("rows")))
+               .groupBy("agent", "category", "_idx").agg(F.count(F.lit(1)).alias("rows"),
+                                                     F.max("start_serial").alias("_latest")))
     if last_month is None:
-        last = monthly.agg(F.max("_idx")).first()[0]
-        if last is None:
-            last = 0
+        following = F.date_add(F.to_date(serial_to_timestamp(F.max("_latest"))), 1)
+        last = monthly.agg(F.year(following) * 12 + F.month(following) - 2).first()[0] or 0
     else:
         last = last_month[0] * 12 + last_month[1] - 1
     h = history_months

@@ -1,8 +1,8 @@
 """Preparation steps of the monthly job: clean, enrich, restrict, classify.
 
 Each step is a narrow transformation.  The plant directory and the taxonomy are
-small dimensions joined by broadcast after a size check, so the whole chain up
-to classification runs without shuffling the work items; the allow-list filter
+small dimensions that Spark broadcasts by their size in bytes, so the whole chain
+up to classification then runs without shuffling the work items; the allow-list filter
 is a plain predicate on a stored column, which Catalyst pushes into the scan.
 """
 
@@ -29,9 +29,9 @@ from worklens.functions import (
     normalized_has_phrase,
     serial_to_timestamp,
     signed_days,
+    signed_days_between,
 )
 from worklens.schema import require_columns
-from worklens.session import broadcast_if_small
 
 
 def normalize_column(df: DataFrame, column: str = "work_item_text") -> DataFrame:
@@ -75,7 +75,7 @@ def enrich_plants(df: DataFrame, directory: DataFrame, match_null_keys: bool = F
     without a number pairs with every directory row without one.
     """
     require_columns(df, ["plant"], "work-item table")
-    dim = broadcast_if_small(directory_dimension(directory))
+    dim = directory_dimension(directory)
     left = df.withColumn("plant", lenient_integer("plant"))
     cond = (left["plant"].eqNullSafe(dim["plant_key"]) if match_null_keys
             else left["plant"] == dim["plant_key"])
@@ -113,8 +113,7 @@ def categorize(df: DataFrame, taxonomy: DataFrame, column: str = "task_text",
     left join against the (size-checked) taxonomy, so rows never shuffle.
     """
     require_columns(df, [column], "work-item table")
-    lookup = broadcast_if_small(
-        taxonomy_lookup(taxonomy).withColumnRenamed("task_text", "_task").withColumnRenamed(
+    lookup = (taxonomy_lookup(taxonomy).withColumnRenamed("task_text", "_task").withColumnRenamed(
             "category", "_category"))
     joined = df.join(lookup, df[column] == lookup["_task"], "left")
     return joined.select(*[df[c] for c in df.columns],
@@ -230,7 +229,11 @@ def derived_fields(df: DataFrame) -> DataFrame:
         new["start_time"] = start
         new.update(calendar_fields(start))
     if {"start_serial", "ticket_serial"} <= cols:
-        new["days_since_ticket"] = signed_days("start_serial", "ticket_serial")
+        if types["start_serial"] == types["ticket_serial"] == "double":
+            new["days_since_ticket"] = signed_days("start_serial", "ticket_serial")
+        else:
+            new["days_since_ticket"] = signed_days_between(*(
+                lenient_timestamp(c, types[c]) for c in ("start_serial", "ticket_serial")))
     if "object_type" in cols:
         new["is_completed"] = F.when(F.col("object_type") == COMPLETED_STATE, 1).otherwise(0)
     if {"plant", "ticket"} <= cols:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from worklens.config import LOCK_PHRASE, OTHER_CATEGORY, REPORT_AGENTS
 from worklens.functions import lenient_integer, normalized_has_phrase
 from worklens.operators.prepare import directory_dimension
-from worklens.session import broadcast_if_small
 
 
 def _directory_key_counts(directory: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def unmatched_plants(work_items: DataFrame, directory: DataFrame) -> DataFrame:
             .select(lenient_integer("plant").alias("plant"))
             .filter(F.col("plant").isNotNull())
             .groupBy("plant").agg(F.count(F.lit(1)).alias("rows")))
-    known = broadcast_if_small(_directory_key_counts(directory).select("plant_key"))
+    known = _directory_key_counts(directory).select("plant_key")
     return used.join(known, used["plant"] == known["plant_key"], "left_anti").select(
         "plant", F.col("rows").cast("bigint"))
 
@@ -88,7 +87,7 @@ def join_coverage(work_items: DataFrame, directory: DataFrame) -> DataFrame:
     rate in percent (unrounded, null without input) and rows lost."""
     keys = (_after_phrase_filter(work_items).select(lenient_integer("plant").alias("k"))
             .groupBy("k").agg(F.count(F.lit(1)).alias("rows")))
-    listed = broadcast_if_small(_directory_key_counts(directory))
+    listed = _directory_key_counts(directory)
     joined = keys.join(listed, keys["k"] == listed["plant_key"], "left")
     totals = joined.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows_before"),
@@ -109,7 +108,7 @@ def stage_funnel(work_items: DataFrame, directory: DataFrame, agents=REPORT_AGEN
     Join output is counted as the sum of directory listings per row, which
     equals the rows the inner join would return without building them.
     """
-    listed = broadcast_if_small(_directory_key_counts(directory))
+    listed = _directory_key_counts(directory)
     agent_ok = F.col("agent").isin(list(agents)) if agents else F.lit(agents is None)
     rows = (work_items
             .select(normalized_has_phrase("work_item_text").alias("lock"),
@@ -203,11 +202,10 @@ def unmapped_tasks(work_items: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Task texts without an exact taxonomy match, with their rows and the
     category of a taxonomy task equal after trimming and ignoring case."""
     counts = work_items.groupBy("task_text").agg(F.count(F.lit(1)).alias("rows"))
-    exact = broadcast_if_small(taxonomy.select(F.col("task_text").alias("_t")).distinct())
+    exact = taxonomy.select(F.col("task_text").alias("_t")).distinct()
     unknown = counts.join(exact, counts["task_text"] == exact["_t"], "left_anti")
     pos = F.col("list_position") if "list_position" in taxonomy.columns else F.lit(0)
-    near = broadcast_if_small(
-        taxonomy.select(_loose_key(F.col("task_text")).alias("_k"), pos.alias("_p"),
+    near = (taxonomy.select(_loose_key(F.col("task_text")).alias("_k"), pos.alias("_p"),
                         F.col("category"))
         .groupBy("_k").agg(F.max_by("category", "_p").alias("near_category")))
     keyed = unknown.withColumn("_k", _loose_key(F.col("task_text")))
@@ -221,7 +219,7 @@ def plant_code_audit(work_items: DataFrame, directory: DataFrame) -> DataFrame:
     counts = (work_items.groupBy(F.col("plant").alias("plant_text"))
               .agg(F.count(F.lit(1)).alias("rows"))
               .withColumn("plant_number", lenient_integer("plant_text")))
-    known = broadcast_if_small(_directory_key_counts(directory).select("plant_key"))
+    known = _directory_key_counts(directory).select("plant_key")
     joined = counts.join(known, counts["plant_number"] == known["plant_key"], "left")
     return joined.select("plant_text", "plant_number",
                          F.col("plant_key").isNotNull().alias("listed"),
@@ -245,9 +243,9 @@ def validate_work_items(work_items: DataFrame, directory: DataFrame, taxonomy: D
     order: lock_message, no_plant_number, plant_not_listed, agent_not_listed,
     unknown_task) and ``valid`` (no reason).  Columns are otherwise unchanged."""
     from worklens.operators.prepare import taxonomy_lookup
-    known = broadcast_if_small(_directory_key_counts(directory).select(
+    known = (_directory_key_counts(directory).select(
         F.col("plant_key").alias("_plant_key")))
-    tasks = broadcast_if_small(taxonomy_lookup(taxonomy).select(F.col("task_text").alias("_task")))
+    tasks = taxonomy_lookup(taxonomy).select(F.col("task_text").alias("_task"))
     number = lenient_integer("plant")
     df = work_items.withColumn("_number", number)
     df = df.join(known, df["_number"] == known["_plant_key"], "left")

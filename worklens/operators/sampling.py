@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.session import broadcast_if_small
 
 _TWO_63 = float(2 ** 63)
 
@@ -24,8 +23,7 @@ def stratified_category_sample(classified: DataFrame, fraction: float = 0.01, se
     never missing from the review.  Adds ``sample_key``.
     """
     keyed = classified.withColumn("sample_key", sample_key(seed, *identity))
-    firsts = broadcast_if_small(
-        keyed.groupBy("category").agg(F.min("sample_key").alias("_first")), 100_000)
+    firsts = keyed.groupBy("category").agg(F.min("sample_key").alias("_first"))
     joined = keyed.join(firsts, "category")
     return (joined.filter((F.col("sample_key") < F.lit(fraction))
                           | (F.col("sample_key") == F.col("_first")))

@@ -10,8 +10,9 @@ Layout under the history root (any shared file system Spark can write):
 * ``data/v<N>-<attempt>/id_bucket=<k>``: bucket ``k`` as rewritten by merge N;
 * ``data/v<N>-<attempt>/side``: rows without an id landed by merge N, once per
   physical row;
-* ``log``: one row per committed merge: version, attempt, bucket count, the
-  extract files merged and the buckets rewritten.
+* ``data/v<N>-<attempt>/files``: the extract files that merge N took in;
+* ``log``: one row per committed merge: version, attempt, bucket count and the
+  buckets rewritten.
 
 Every run writes into a folder of its own (``attempt`` is a fresh token) and
 appends its log row last.  The log row is the commit: a run stopped earlier
@@ -36,12 +37,12 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("attempt", T.StringType(), False),
     T.StructField("bucket_count", T.IntegerType(), False),
-    T.StructField("source_files", T.ArrayType(T.StringType(), True), False),
     T.StructField("buckets", T.ArrayType(T.IntegerType(), False), False),
 ])
 
-# Hash buckets of a new history.  Choose it so that one bucket of the full
-# history stays around a gigabyte: a bucket is rewritten by one task.
+_FILES = "source_file string"
+
+# Hash buckets of a new history: the unit that a merge rewrites.
 DEFAULT_BUCKETS = 64
 
 _BUCKET = "id_bucket"
@@ -60,6 +61,11 @@ def id_bucket(bucket_count: int, key: str = "id"):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(bucket_count)).cast("int")
 
 
+def by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows of one bucket together, a large bucket split over several tasks."""
+    return rows.hint("rebalance", F.col(_BUCKET))
+
+
 class HistoryTable:
     """A work-item history kept under ``root``."""
 
@@ -77,8 +83,7 @@ class HistoryTable:
     def _commits(self):
         """(version, attempt, bucket_count) of every committed merge, in order.
 
-        One small row per merge reaches the driver; the file and bucket lists
-        stay in Spark."""
+        One small row per merge reaches the driver."""
         rows = self._log().select("version", "attempt", "bucket_count").collect()
         return sorted((int(r[0]), r[1], int(r[2])) for r in rows)
 
@@ -96,7 +101,10 @@ class HistoryTable:
 
     def merged_files(self) -> DataFrame:
         """Extract files already merged (one row per file)."""
-        return self._log().select(F.explode("source_files").alias("source_file")).distinct()
+        paths = [f"{self._folder(v, a)}/files" for v, a, _ in self._commits()]
+        if not paths:
+            return self.spark.createDataFrame([], _FILES)
+        return self.spark.read.schema(_FILES).parquet(*paths).distinct()
 
     def _bucket_paths(self, only=None):
         """Folder of each bucket's current files, from the latest merge that
@@ -120,46 +128,41 @@ class HistoryTable:
 
     def side_rows(self) -> DataFrame:
         """Rows without an id, once per physical row, from all committed merges."""
-        return self._read([f"{self._folder(v, a)}/side" for v, a, _ in self._commits()])
+        rows = self._read([f"{self._folder(v, a)}/side" for v, a, _ in self._commits()])
+        return rows.dropDuplicates(["source_file", "source_row"])
 
-    def merge(self, extracts: DataFrame) -> int:
+    def merge(self, extracts: DataFrame, again: bool = False) -> int:
         """Merge every extract of ``extracts`` not merged yet; returns the
-        number of extract files merged by this call."""
+        number of extract files merged by this call.
+
+        With ``again``, files merged before are merged once more: for a caller
+        that may hand over one file in several parts.  Rows seen before change
+        nothing."""
         commits = self._commits()
         buckets = commits[0][2] if commits else self.requested_buckets
-        current = commits[-1][0] if commits else 0
-        pending = (extracts.join(self.merged_files(), "source_file", "left_anti")
-                   .select(*extracts.columns)
-                   .withColumn(_BUCKET, F.when(F.col("id").isNotNull(), id_bucket(buckets))))
-        # Only file names and bucket numbers reach the driver: at most one row
-        # per (file, bucket) pair.
-        pairs = pending.select("source_file", _BUCKET).distinct().collect()
-        if not pairs:
+        version = (commits[-1][0] if commits else 0) + 1
+        pending = extracts
+        if not again:
+            merged = self.merged_files().withColumnRenamed("source_file", "merged_file")
+            pending = extracts.join(merged, F.col("source_file").eqNullSafe(F.col("merged_file")), "left_anti")
+        pending = pending.withColumn(_BUCKET, F.when(F.col("id").isNotNull(), id_bucket(buckets)))
+        # At most one number for each bucket reaches the driver.
+        found = [r[0] for r in pending.select(_BUCKET).distinct().collect()]
+        if not found:
             return 0
-        files = sorted({r[0] for r in pairs}, key=lambda f: (f is None, f or ""))
-        touched = sorted({r[1] for r in pairs if r[1] is not None})
-        nxt = current + 1
+        touched = sorted(b for b in found if b is not None)
         attempt = uuid.uuid4().hex[:12]
-        folder = self._folder(nxt, attempt)
-
+        folder = self._folder(version, attempt)
         if touched:
             base = self._read(self._bucket_paths(touched)).withColumn(_BUCKET, id_bucket(buckets))
-            # The new rows are reduced to one row per id first (combined on
-            # each map task, so a hot id never gathers in one task); the base
-            # already holds one row per id.  Both then meet in one shuffle by
-            # bucket, and the final pick per (bucket, id) runs inside it.
-            fresh = latest_per_id(pending.filter(F.col("id").isNotNull()))
-            by_bucket = base.unionByName(fresh).repartition(_BUCKET)
-            merged = latest_per_id(by_bucket, key=(_BUCKET, "id"))
-            merged.write.partitionBy(_BUCKET).parquet(folder)
+            by_bucket(latest_per_id(base.unionByName(pending), key=(_BUCKET, "id"))).write.partitionBy(_BUCKET).parquet(folder)
         side = (pending.filter(F.col("id").isNull()).drop(_BUCKET)
                 .dropDuplicates(["source_file", "source_row"]))
         side.write.parquet(f"{folder}/side")
-
-        log_row = self.spark.createDataFrame(
-            [(nxt, attempt, buckets, files, touched)], LOG_SCHEMA)
+        pending.select("source_file").distinct().write.parquet(f"{folder}/files")
+        log_row = self.spark.createDataFrame([(version, attempt, buckets, touched)], LOG_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        return len(files)
+        return self.spark.read.schema(_FILES).parquet(f"{folder}/files").count()
 
 
 def merge_extract_history(spark: SparkSession, work_items: DataFrame, root: str,

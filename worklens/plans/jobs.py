@@ -17,7 +17,7 @@ from worklens.operators import quality as Q
 from worklens.operators import reports as R
 from worklens.operators import trends as TR
 from worklens.schema import ROW_IDENTITY
-from worklens.session import ensure_parallelism, scratch_path
+from worklens.session import scratch_path, stored
 from worklens.sources import sinks as S
 from worklens.sources import tables as TB
 
@@ -26,19 +26,6 @@ def work_items(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_table(spark, root, "work_items")
 
 
-def work_items_for_writing(spark: SparkSession, root: str) -> DataFrame:
-    """Work items for jobs that write large tables: when the stored table has
-    fewer splits than the cluster has task slots (a few large row groups),
-    rows are spread so the Parquet encoding runs in parallel.  A table in many
-    splits is read as it is."""
-    return ensure_parallelism(work_items(spark, root))
-
-
-def classified_for_writing(spark: SparkSession, root: str) -> DataFrame:
-    return P.classify_work_items(work_items_for_writing(spark, root), plant_directory(spark, root),
-                                 task_categories(spark, root), REPORT_AGENTS)
-
-
 def plant_directory(spark: SparkSession, root: str) -> DataFrame:
     return TB.read_table(spark, root, "plant_directory")
 
@@ -56,8 +43,9 @@ def classified_work_items(spark: SparkSession, root: str) -> DataFrame:
 # -- loads and sources ---------------------------------------------------------
 
 def work_item_load(spark, root):
-    """Curated work items: declared types, snake_case names, normalised text."""
-    return TB.curate_work_items(work_items(spark, root))
+    """Write the curated work items (declared types, snake_case names, normalised
+    text) as a table and read it back."""
+    return stored(TB.curate_work_items(work_items(spark, root)), "curated_work_items")
 
 
 def plant_directory_load(spark, root):
@@ -72,16 +60,20 @@ def schema_check(spark, root):
 
 def table_roundtrip(spark, root):
     """Write work items and the directory as named tables under one root and
-    read the work items back with the same schema."""
-    wi, directory = work_items_for_writing(spark, root), plant_directory(spark, root)
+    read both back with the same schemas; returns the work items."""
+    wi, directory = work_items(spark, root), plant_directory(spark, root)
     out = scratch_path(spark, "tables")
-    S.write_tables({"work_items": wi, "plant_directory": directory}, out)
-    return S.read_tables(spark, out, ["work_items"], {"work_items": wi.schema})["work_items"]
+    tables = {"work_items": wi, "plant_directory": directory}
+    S.write_tables(tables, out)
+    back = S.read_tables(spark, out, list(tables), {name: df.schema for name, df in tables.items()})
+    if back["plant_directory"].count() != directory.count():
+        raise RuntimeError("the plant directory read back differs from the one written")
+    return back["work_items"]
 
 
 def partitioned_work_item_store(spark, root):
     """Curated work items stored partitioned by extract year and month."""
-    curated = TB.curate_work_items(work_items_for_writing(spark, root))
+    curated = TB.curate_work_items(work_items(spark, root))
     return S.write_partitioned_by_extract_month(curated, scratch_path(spark, "work_item_store"))
 
 
@@ -244,7 +236,7 @@ def work_item_validation(spark, root):
     """Validate every work item; valid rows and quarantined rows are written
     to their own tables, and the validated rows are returned."""
     from worklens.operators.quality import split_validated
-    validated = Q.validate_work_items(work_items_for_writing(spark, root), plant_directory(spark, root),
+    validated = Q.validate_work_items(work_items(spark, root), plant_directory(spark, root),
                                       task_categories(spark, root))
     return split_validated(validated, scratch_path(spark, "validation"))
 
@@ -318,7 +310,7 @@ def repeated_ids(spark, root):
 
 
 def open_backlog_by_agent(spark, root):
-    return H.open_backlog(H.latest_per_id(work_items(spark, root)), BACKLOG_AS_OF)
+    return H.open_backlog(H.latest_backlog_states(work_items(spark, root)), BACKLOG_AS_OF)
 
 
 def work_item_snapshot_as_of(spark, root, as_of="2025-07-01 00:00:00+00:00"):
@@ -361,14 +353,14 @@ def incremental_workbook_ingest(spark, root):
 def monthly_report_bundle(spark, root, period=None):
     """Write the seven report tables of a period and return the manifest."""
     from worklens.plans.monthly import write_report_bundle
-    return write_report_bundle(spark, classified_for_writing(spark, root),
+    return write_report_bundle(spark, classified_work_items(spark, root),
                                scratch_path(spark, "reports"), period)
 
 
 def category_subsets(spark, root):
     """Classified rows stored one folder per category, with their subset number."""
     from worklens.plans.monthly import write_category_subsets
-    return write_category_subsets(classified_for_writing(spark, root),
+    return write_category_subsets(classified_work_items(spark, root),
                                   scratch_path(spark, "category_subsets"))
 
 
@@ -376,7 +368,8 @@ def category_subsets(spark, root):
 
 def _stream(spark, root):
     from worklens.streaming import read_extract_stream
-    return read_extract_stream(spark, root, "work_items.parquet")
+    # Spark streams folders only; as a pattern, the name also fits a table of one file.
+    return read_extract_stream(spark, f"{root.rstrip('/')}/{{work_items.parquet}}")
 
 
 def streaming_classified_append(spark, root):
@@ -508,7 +501,7 @@ def coordinator_category_mix(spark, root):
 
 def backlog_aging(spark, root):
     """Open items in their latest state per agent and age bucket."""
-    return H.backlog_aging(H.latest_per_id(work_items(spark, root)), BACKLOG_AS_OF)
+    return H.backlog_aging(H.latest_backlog_states(work_items(spark, root)), BACKLOG_AS_OF)
 
 
 def agent_month_change(spark, root):

@@ -397,9 +397,9 @@ COORDINATOR_CATEGORY_MIX_SQL = over_classified(
     + " FROM c WHERE billing_coordinator IS NOT NULL GROUP BY billing_coordinator")
 
 BACKLOG_AGING_SQL = f"""SELECT agent, CASE WHEN age >= 366 THEN 'over 365' WHEN age >= 91 THEN '91-365'
-    WHEN age >= 31 THEN '31-90' WHEN age >= 8 THEN '8-30' WHEN age >= 0 THEN '0-7' ELSE 'unknown' END AS age_bucket,
+    WHEN age >= 31 THEN '31-90' WHEN age >= 8 THEN '8-30' WHEN age >= 0 THEN '0-7' WHEN age < 0 THEN 'not started' ELSE 'unknown' END AS age_bucket,
   CAST(CASE WHEN age >= 366 THEN 5 WHEN age >= 91 THEN 4 WHEN age >= 31 THEN 3 WHEN age >= 8 THEN 2
-    WHEN age >= 0 THEN 1 ELSE 6 END AS INTEGER) AS bucket_no, count(*) AS open_items
+    WHEN age >= 0 THEN 1 WHEN age < 0 THEN 0 ELSE 6 END AS INTEGER) AS bucket_no, count(*) AS open_items
 FROM (SELECT agent, floor(46023 - start_serial) AS age FROM ({LATEST_STATE_SQL})
       WHERE object_type IS DISTINCT FROM 'COMPLETED') GROUP BY 1, 2, 3"""
 

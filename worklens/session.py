@@ -1,12 +1,9 @@
-"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: shared scratch folders and tables that cut the lineage."""
 
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from worklens.config import BROADCAST_MAX_ROWS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,34 +49,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking its size.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a big
-    table.  A table above the bound is returned unmarked and Spark plans a
-    shuffle join for it instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ship_by_value(module) -> None:
     """Send the Python code of ``module`` with each task that uses it, so the
     executors need not have this package installed."""
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(module)
-
-
-def ensure_parallelism(df: DataFrame, min_partitions: int = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks (default: the
-    cluster's default parallelism) when its scan yields fewer.
-
-    A large table arrives in many splits and passes through untouched; only an
-    input stored as a few large unsplittable row groups is redistributed
-    round-robin, so the row-wise work after the scan does not run in one task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -1,6 +1,6 @@
 """Table readers with declared schemas and the source-header mapping."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +27,11 @@ def _rename_headers(df: DataFrame, mapping: dict) -> DataFrame:
 
 
 def _cast_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast columns named in ``schema`` to their declared type, in place."""
+    """Cast columns named in ``schema`` to their declared type, in place; text
+    that is no such value becomes null."""
     declared = {f.name: f.dataType for f in schema.fields}
     casts = {
-        c: F.col(c).cast(declared[c])
+        c: F.col(c).try_cast(declared[c]) if t == "string" else F.col(c).cast(declared[c])
         for c, t in df.dtypes
         if c in declared and t != declared[c].simpleString()
     }
@@ -49,6 +50,26 @@ def curate_work_items(raw: DataFrame) -> DataFrame:
     return df.withColumn("work_item_text", normalize_text("work_item_text"))
 
 
+def _with_lineage(raw: DataFrame) -> DataFrame:
+    """Add source_file, source_row and extracted_at where files lack them: the
+    path, the row counted as in a sheet with headers in row 1, and the file's time.
+
+    Rows are counted for each block of a file first, so a large file stays split.
+    """
+    absent = [c for c in ("source_file", "source_row", "extracted_at") if c not in raw.columns]
+    if not absent:
+        return raw
+    rows = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                      F.col("_metadata.file_modification_time").alias("_time"), F.monotonically_increasing_id().alias("_order"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("_file", "_block").agg(F.min("_order").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows"))
+    values = {"source_file": F.col("_file"), "extracted_at": F.col("_time"),
+              "source_row": F.col("_order") - F.col("_first") + F.col("_before") + 2}
+    return (rows.join(blocks, ["_file", "_block"]).withColumns({c: values[c] for c in absent})
+            .drop("_file", "_block", "_time", "_order", "_first", "_before"))
+
+
 def load_work_items(spark: SparkSession, paths, fmt: str = "parquet", normalize: bool = True,
                     **options) -> DataFrame:
     """Load work-item extracts from Parquet or CSV files.
@@ -61,7 +82,7 @@ def load_work_items(spark: SparkSession, paths, fmt: str = "parquet", normalize:
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "false")
-    raw = reader.options(**options).load(paths)
+    raw = _with_lineage(reader.options(**options).load(paths))
     if normalize:
         return curate_work_items(raw)
     df = _rename_headers(raw, HEADER_TO_COLUMN)

@@ -119,21 +119,22 @@ def _to_double(text, number):
 def decode_workbook(content: bytes, path: str):
     """Rows of a workbook's data sheet as dicts keyed by work-item column names.
 
-    Row 1 holds the headers; every later row with at least one valued cell
+    Row 1 holds the headers; every later row with at least one cell
     gives one row.  Cells go to columns by header text, absent cells are null.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
     sheet, strings = _data_sheet_and_strings(zf)
     shared = _shared_strings(zf, strings)
     columns = {}
-    rows = []
+    rows, number = [], 0
     with zf.open(sheet) as fh:
         for _, row in ET.iterparse(fh):
             if row.tag != f"{_MAIN}row":
                 continue
-            number = int(row.get("r"))
-            values = {}
+            number = int(row.get("r") or number + 1)
+            values, cells = {}, 0
             for pos, cell in enumerate(row.iter(f"{_MAIN}c")):
+                cells += 1
                 ref = _CELL_REF.match(cell.get("r", ""))
                 idx = _column_index(ref.group(1)) if ref else pos
                 text, num = _cell_value(cell, shared)
@@ -144,7 +145,7 @@ def decode_workbook(content: bytes, path: str):
                 columns = {i: HEADER_TO_COLUMN[t] for i, (t, _) in values.items()
                            if t is not None and t in HEADER_TO_COLUMN}
                 continue
-            if not values:
+            if not cells:
                 continue
             out = {"source_file": path, "source_row": number}
             for i, (text, num) in values.items():

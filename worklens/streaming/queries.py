@@ -10,7 +10,7 @@ from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
 from worklens.operators import history as H
 from worklens.operators import prepare as P
 from worklens.operators import quality as Q
-from worklens.plans.history_merge import HistoryTable, read_if_present
+from worklens.plans.history_merge import DEFAULT_BUCKETS, HistoryTable, read_if_present
 from worklens.schema import WORK_ITEM_SCHEMA
 
 
@@ -182,20 +182,19 @@ def latest_state_table(spark: SparkSession, root: str, schema=WORK_ITEM_SCHEMA)
     return HistoryTable(spark, root, schema).history()
 
 
-def open_backlog_state(stream: DataFrame, root: str, checkpoint: str):
+def open_backlog_state(stream: DataFrame, root: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS):
     """Writer that keeps the latest state of every work item under ``root``.
 
     Each micro-batch is merged into a bucketed history (see
     ``plans.history_merge``) with the same ``max_by`` rule as the batch merge:
     the latest extraction wins, and an older row arriving late never replaces
-    a newer one.  A batch rewrites only the id buckets it touches.  A file
-    stream hands each extract file to one micro-batch whole, and the history
-    logs merged files, so a replayed batch merges nothing twice.
+    a newer one.  A batch rewrites only the id buckets it touches.  One
+    extract may arrive in several batches, and a replayed batch changes nothing.
     """
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        HistoryTable(spark, root, batch.schema).merge(batch)
+        HistoryTable(spark, root, batch.schema, buckets).merge(batch, again=True)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
