@@ -4,7 +4,7 @@ tickets or shared interface documents."""
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.session import checkpointed
+from worklens.session import stored
 
 
 def item_links(work_items: DataFrame) -> DataFrame:
@@ -26,8 +26,8 @@ def _followed(parents: DataFrame) -> DataFrame:
     """
     while True:
         up = parents.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        parents = checkpointed(parents.join(up, "root", "left").select(
-            "id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        parents = stored(parents.join(up, "root", "left").select(
+            "id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "followed-links")
         if parents.filter("moved").isEmpty():
             return parents.select("id", "root")
         parents = parents.select("id", "root")
@@ -40,21 +40,22 @@ def link_components(links: DataFrame) -> DataFrame:
     Each round points every id at its smallest smaller neighbour, follows the
     pointers to their ends and contracts the links to what is left between
     those ends.  Links with a null end and links of an id to itself count for
-    nothing.
+    nothing.  Each round's tables are stored, so Spark knows their sizes and joins
+    without a shuffle once few links are left.
     """
-    edges = checkpointed(
-        links.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    edges = stored(links.filter("a <> b").select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
     labels = edges.select(F.col("high").alias("id"), F.col("high").alias("component")).limit(0)
     while not edges.isEmpty():
-        roots = _followed(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root")))
+        roots = _followed(stored(edges.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("root")), "nearest-links"))
         moved = labels.join(roots.withColumnRenamed("id", "component"), "component", "left").select(
             "id", F.coalesce("root", "component").alias("component"))
-        labels = checkpointed(moved.unionByName(roots.withColumnRenamed("root", "component")))
+        labels = stored(moved.unionByName(roots.withColumnRenamed("root", "component")), "labels")
         high = roots.select(F.col("id").alias("high"), F.col("root").alias("a"))
         low = roots.select(F.col("id").alias("low"), F.col("root").alias("b"))
         left = edges.join(high, "high").join(low, "low", "left").select("a", F.coalesce("b", "low").alias("b"))
-        edges = checkpointed(left.filter("a <> b").select(
-            F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+        edges = stored(left.filter("a <> b").select(
+            F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "links")
     ends = labels.select(F.col("component").alias("id"), "component").distinct()
     return labels.unionByName(ends)
 
