@@ -32,3 +32,8 @@ def test_reports_read_only_needed_columns(spark, small_dir):
 def test_no_python_in_analytic_jobs(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_quality_profile_scans_twice(spark, small_dir):
+    """Once for all counts, once for the narrow columns that tell copies."""
+    assert _plan(jobs.quality_profile(spark, small_dir)).count("FileScan parquet") == 2

@@ -29,40 +29,29 @@ def quality_profile(df: DataFrame, identity=None) -> DataFrame:
 
     Duplicates compare all columns with null equal to null.  When ``identity``
     names columns that already identify a physical row (rows equal there are
-    copies), only those columns are shuffled to count duplicates.
+    copies), only those columns are shuffled to count duplicates.  All other
+    figures come from one scan, counted per plant and task text first.
     """
-    spark = df.sparkSession
     cols = df.columns
     row_key = list(identity) if identity else cols
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-    )
-    long_rows = [F.struct(F.lit("rows").alias("metric"), F.lit(None).cast("string").alias(
-        "column_name"), F.col("rows").alias("value"))]
-    for i, c in enumerate(cols):
-        long_rows.append(F.struct(F.lit("nulls").alias("metric"), F.lit(c).alias("column_name"),
-                                  F.col(f"n{i}").alias("value")))
-    profile = stats.select(F.explode(F.array(*long_rows)).alias("m")).select("m.*")
+    texts = {"distinct_plants": "plant", "distinct_tasks": "task_text"}
+    counted = df.groupBy(*[c for c in texts.values() if c in cols]).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    figures = [("rows", None, F.sum("_rows"))]
+    figures += [("nulls", c, F.sum(f"_n{i}")) for i, c in enumerate(cols)]
+    figures += [(name, None, F.count_distinct(c) if c in cols else F.lit(0)) for name, c in texts.items()]
+    totals = counted.agg(*[F.coalesce(value, F.lit(0)).cast("bigint").alias(f"_v{i}")
+                           for i, (_, _, value) in enumerate(figures)])
+    profile = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("metric"), F.lit(column).cast("string").alias("column_name"),
+                 F.col(f"_v{i}").alias("value")) for i, (name, column, _) in enumerate(figures)])))
 
     copies = df.groupBy(*[F.col(f"`{c}`") for c in row_key]).agg(F.count(F.lit(1)).alias("c"))
     duplicates = copies.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("value")).select(
         F.lit("duplicate_rows").alias("metric"), F.lit(None).cast("string").alias("column_name"),
         F.col("value").cast("bigint"))
-
-    def distinct_metric(name, column):
-        if column not in cols:
-            return spark.range(1).select(F.lit(name).alias("metric"),
-                                         F.lit(None).cast("string").alias("column_name"),
-                                         F.lit(0).cast("bigint").alias("value"))
-        return df.agg(F.count_distinct(column).alias("value")).select(
-            F.lit(name).alias("metric"), F.lit(None).cast("string").alias("column_name"),
-            F.col("value").cast("bigint"))
-
-    return (profile.select("metric", "column_name", F.col("value").cast("bigint"))
-            .unionByName(duplicates)
-            .unionByName(distinct_metric("distinct_plants", "plant"))
-            .unionByName(distinct_metric("distinct_tasks", "task_text")))
+    return profile.unionByName(duplicates)
 
 
 def unmatched_plants(work_items: DataFrame, directory: DataFrame) -> DataFrame:

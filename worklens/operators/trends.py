@@ -114,19 +114,19 @@ def issue_word_counts(classified: DataFrame) -> DataFrame:
     number of rows containing the word.
 
     Texts are counted first, so each distinct text is split once however often
-    it repeats.
+    it repeats.  Its words are sorted, so equal ones stand together and the first
+    of them counts the text's rows; the work grows in line with the text's length.
     """
     texts = (classified.filter(F.col("work_item_text").isNotNull()
                                & (F.col("work_item_text") != ""))
              .groupBy("category", "work_item_text").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("_words", F.split("work_item_text", " ")))
-    # Each distinct word of a text once, with how often it occurs in that text.
-    words = texts.select("category", "n", "_words",
-                         F.explode(F.array_distinct("_words")).alias("word"))
-    in_text = F.size(F.filter("_words", lambda w: w == F.col("word")))
+             .withColumn("_words", F.array_sort(F.split("work_item_text", " "))))
+    marked = F.transform("_words", lambda w, i: F.struct(
+        w.alias("word"), ((i == 0) | (F.get("_words", i - 1) != w)).alias("first")))
+    words = texts.select("category", "n", F.inline(marked))
     return words.groupBy("category", "word").agg(
-        F.sum(F.col("n") * in_text).cast("bigint").alias("occurrences"),
-        F.sum("n").cast("bigint").alias("rows"))
+        F.sum("n").cast("bigint").alias("occurrences"),
+        F.sum(F.when(F.col("first"), F.col("n"))).cast("bigint").alias("rows"))
 
 
 def multi_item_tickets(classified: DataFrame) -> DataFrame:
