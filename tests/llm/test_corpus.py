@@ -99,6 +99,26 @@ def test_one_of_each_line_stays(spark):
     assert "same line" not in found[4][0]
 
 
+def test_lines_of_high_edit_similarity_go(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrst", k=rng.randrange(2, 10)))
+    lines = []
+    for k in range(200):
+        words = [word() for _ in range(5 + k % 46)]
+        near = list(words)
+        for at in rng.sample(range(len(words)), max(1, len(words) // 6)):
+            near[at] = word()
+        lines += [" ".join(words), " ".join(near)]
+    rows = table(spark, lines)
+    # Every pair of lines, by the plain definition of edit similarity.
+    a, b = (rows.selectExpr(f"doc_id as {x}", f"text as text_{x}") for x in "ab")
+    close = {r.b for r in a.join(b, a["a"] < b["b"]).filter(
+        "5 * levenshtein(text_a, text_b, cast(greatest(length(text_a), length(text_b)) div 5 as int)) between 0 and greatest(length(text_a), length(text_b))")
+        .collect()}
+    gone = {r.doc_id for r in without_repeated_lines(rows).filter("n_removed > 0").collect()}
+    assert len(close) > 100 and gone <= close and len(gone) >= 0.95 * len(close)
+
+
 def test_plans_hold_every_piece_and_little_air():
     rng = np.random.default_rng(4)
     for capacity, n in ((7, 30), (64, 500), (2048, 3000)):

@@ -1,13 +1,12 @@
 """Fuzzy line deduplication: of lines that say nearly the same, one stays.
 
 Lines are compared in lower case without punctuation.  Equal ones count as one.
-The others are close if their 64-bit SimHashes differ in few bits: the bits are
-cut into blocks, and some combination of blocks must then be equal, which makes
-the candidates a join.  Candidates are linked if their edit similarity is high.
+The others are candidates if they share a token, which makes finding them a join.
+A token is made of several MinHash values of a line's words, so lines that have
+most of their text in common nearly always share one of their tokens, and others
+hardly ever do.  Candidates are linked if their edit similarity is high.
 """
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,34 +17,32 @@ from worklens.llm.words import BASE, hash_spans, mix, plain, slices, word_bounds
 from worklens.operators.graph import link_components
 from worklens.session import stored
 
-#: Bits in which the SimHashes of two close lines may differ.
-BITS = 3
-#: Blocks of SimHash bits; all but ``BITS`` of them are equal in two close lines.
-BLOCKS = 5
+#: Tokens of a line, and the MinHash values that each is made of.
+TOKENS, VALUES = 16, 4
+#: A line's mark has one bit of each MinHash value; in so many bits those of close lines may differ.
+BITS = 22
+#: Bytes from which on a word counts twice, and four times, as much as a short one.
+LONG = (4, 6)
 
-#: Eight counters in one number: bit k of a byte adds one to counter k.
-_SPREAD = np.array([sum(((b >> k) & 1) << (8 * k) for k in range(8)) for b in range(256)], dtype=np.uint64)
+_FACTORS = mix(np.arange(1, TOKENS * VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def simhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The SimHash of each group of hashes; ``starts`` has the first of every
-    group, none of them empty."""
-    sizes = np.diff(np.append(starts, len(hashes)))
-    # Eight-bit counters hold 255 hashes, so longer groups are added up in parts.
-    parts = -(-sizes // 255)
-    first = np.repeat(starts - np.append(0, np.cumsum(parts)[:-1]) * 255, parts) + 255 * np.arange(parts.sum())
-    group = np.append(0, np.cumsum(parts)[:-1])
-    found = np.zeros(len(starts), dtype=np.uint64)
-    for k in range(8):
-        counts = np.add.reduceat(_SPREAD[((hashes >> np.uint64(8 * k)) & np.uint64(255)).astype(np.int64)], first)
-        for bit in range(8):
-            ones = np.add.reduceat((counts >> np.uint64(8 * bit)) & np.uint64(255), group)
-            found |= (2 * ones > sizes.astype(np.uint64)).astype(np.uint64) << np.uint64(8 * k + bit)
-    return found
+def sketches(words: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens (32 bits each, a row for each line) and the mark of every line, from
+    the hashes and sizes of all words; ``first`` has the first word of every line."""
+    # A halved hash is the smallest of its line twice as often.  Long words hold more
+    # of the text, and fewer lines have them by chance.
+    halved = np.searchsorted(LONG, sizes, "right").astype(np.uint64)
+    tokens, marks = np.zeros((TOKENS, len(first)), dtype=np.uint64), np.zeros(len(first), dtype=np.uint64)
+    for k, factor in enumerate(_FACTORS):
+        least = np.minimum.reduceat((words * factor) >> halved, first)
+        tokens[k // VALUES] = mix(tokens[k // VALUES] + least)
+        marks |= ((least >> np.uint64(30)) & np.uint64(1)) << np.uint64(k)
+    return np.ascontiguousarray((tokens >> np.uint64(32)).astype(np.uint32).T), marks
 
 
 def _marked_lines(texts: pa.Array):
-    """(row, line number, hash, SimHash, characters) of every line with a word, as arrays."""
+    """(row, line number, hash, tokens, mark, bytes) of every line with a word, as arrays."""
     flat = plain(texts)
     offsets = np.frombuffer(flat.buffers()[1], dtype=np.int64)[flat.offset:flat.offset + len(flat) + 1]
     data = np.frombuffer(flat.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
@@ -54,59 +51,48 @@ def _marked_lines(texts: pa.Array):
     edges = np.unique(np.concatenate([offsets, breaks]))
     starts, ends, _ = word_bounds(data, offsets)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),)
+        none = np.zeros(0, np.int64)
+        return none, none, none.view(np.uint64), np.zeros((0, TOKENS), np.uint32), none.view(np.uint64), none
     words = hash_spans(data, starts, ends)
     line = np.searchsorted(edges, starts, "right") - 1
     first = np.flatnonzero(np.diff(line, prepend=-1))
     order = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
     whole = mix(np.add.reduceat(mix(words + order.astype(np.uint64) * BASE), first))
-    # Pairs of neighbours keep lines apart that merely use the same frequent words.
-    after = np.append(words[1:], np.uint64(0))
-    after[np.append(first[1:], len(words)) - 1] = 0
     begin = edges[line[first]]
     row = np.searchsorted(offsets, begin, "right") - 1
     number = np.searchsorted(breaks, begin, "right") - np.searchsorted(breaks, offsets[row], "right")
     size = np.add.reduceat(ends - starts + 1, first) - 1
-    return row, number, whole, simhash(mix(words * BASE + after), first), size
-
-
-def _keys(simhashes: np.ndarray) -> np.ndarray:
-    """A column of keys for each combination of blocks that may be equal."""
-    cuts = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
-    columns = []
-    for k, blocks in enumerate(combinations(range(BLOCKS), BLOCKS - BITS)):
-        mask = sum((1 << cuts[b + 1]) - (1 << cuts[b]) for b in blocks)
-        columns.append(mix((simhashes & np.uint64(mask)) + np.uint64(k)))
-    return np.stack(columns, axis=1)
+    return row, number, whole, *sketches(words, ends - starts, first), size
 
 
 def _found(documents: DataFrame) -> DataFrame:
-    """Every line with a word: (doc_id, line, id, size, simhash); equal lines have one id."""
+    """Every line with a word: (doc_id, line, id, size, mark, tokens); equal lines have one id."""
     def find(batches):
         for batch in (part for whole in batches for part in slices(whole, 1)):
-            row, number, whole, close, size = _marked_lines(batch.column(1))
+            row, number, whole, tokens, marks, size = _marked_lines(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(whole.view(np.int64)),
-                 pa.array(size, pa.int32()), pa.array(close.view(np.int64))], ["doc_id", "line", "id", "size", "simhash"])
+                 pa.array(size, pa.int32()), pa.array(marks.view(np.int64)), pa.array([x.tobytes() for x in tokens], pa.binary())],
+                ["doc_id", "line", "id", "size", "mark", "tokens"])
 
-    return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, line int, id long, size int, simhash long")
+    return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, line int, id long, size int, mark long, tokens binary")
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
-    """(token, id, size, mark): the block combinations of every distinct line."""
+    """(token, id, size, mark): the tokens of every distinct line."""
     def spread(batches):
         for batch in batches:
-            keys = _keys(batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64))
-            for k in range(keys.shape[1]):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[:, k].view(np.int64)), *batch.columns],
+            tokens = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
+            for k in range(TOKENS):
+                yield pa.RecordBatch.from_arrays([pa.array(tokens[:, k] + (np.int64(k) << 32)), *batch.columns[:3]],
                                                  ["token", "id", "size", "mark"])
 
-    return lines.select("id", "size", "simhash").mapInArrow(spread, "token long, id long, size int, mark long")
+    return lines.select("id", "size", "mark", "tokens").mapInArrow(spread, "token long, id long, size int, mark long")
 
 
 def _may_be_close(tokens: DataFrame) -> DataFrame:
-    """The rows of ``tokens`` whose token close lines may share.  Most tokens of a
-    large corpus that two lines share are chance: those lines differ in too many bits."""
+    """The rows of ``tokens`` whose token close lines may share.  Many tokens of a
+    large corpus that two lines share are chance: the marks of those lines differ in too many bits."""
     groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lines"), F.bit_and("mark").alias("all"), F.bit_or("mark").alias("any"))
     close = F.bit_count(F.col("all").bitwiseXOR(F.col("any"))) <= BITS
     shared = stored(groups.filter((F.col("lines") > 2) | (F.col("lines") == 2) & close).select("token"), "shared-tokens")
@@ -133,9 +119,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, line) of the lines to remove: all but the first of each group of
     linked lines, in the order of doc_id and line (from 0)."""
     lines = stored(_found(documents), "lines")
-    distinct = stored(lines.groupBy("id").agg(F.first("size").alias("size"), F.first("simhash").alias("simhash"),
+    distinct = stored(lines.groupBy("id").agg(F.first("size").alias("size"), F.first("mark").alias("mark"), F.first("tokens").alias("tokens"),
                                               F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
-    posts = stored(_may_be_close(_tokens(distinct)), "shared-blocks")
+    posts = stored(_may_be_close(_tokens(distinct)), "shared-postings")
     wanted = distinct.join(posts.select("id").distinct(), "id").select("id", "first.doc_id", "first.line")
     texts = stored(_texts(documents, wanted), "line-texts")
 
@@ -157,10 +143,10 @@ def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     """Every row of ``documents`` (doc_id, text and any other columns), its text
     without repeated lines, and the new columns n_lines and n_removed.
 
-    Two lines are linked if they have the same words, or if their SimHashes
-    differ in at most ``BITS`` bits and at least ``percent`` % of the longer one
-    stays when one is edited into the other.  Of all lines that links connect,
-    the first stays.  Lines without letters and digits always stay.  A null text
+    Two lines are linked if they have the same words, or if at least ``percent`` %
+    of the longer one stays when one is edited into the other.  Nearly all such
+    pairs are found if the edits leave most words whole; lines with a slip in most
+    of their words can be missed.  Of all lines that links connect, the first stays.  Lines without letters and digits always stay.  A null text
     stays null and has no lines; ``doc_id`` must be unique and not null.
     """
     at, columns = documents.columns.index("text"), documents.columns
