@@ -208,6 +208,12 @@ def test_trust_follows_links(spark):
         ("x.com", "/de/1", "com/de/", "block"), ("", "", None, "allow"), ("", "", None, "allow")]
 
 
+def test_distrust_reaches_every_linking_host(spark):
+    pages = [(0, "https://x.com/de/1", "")] + [(k, f"http://h{k}.net/", "<a href=https://x.com/de/1>") for k in range(1, 4001)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert judged_urls(rows, [Rule("com", "/de/", "block")]).filter("verdict = 'block'").count() == 4001
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from worklens.session import stored
 
-#: Part of its rank that a host passes on, and the rank below which it keeps all.
-DAMPING, LEAST = 0.85, 1e-3
+#: Part of its rank that a host passes on.
+DAMPING = 0.85
+#: Links that rank follows at most; by then 0.1 % of it is still moving.
+STEPS = 43
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,18 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """(kind, host, rank): personalised PageRank of each ``kind`` of ``seeds``
     (kind, host, rank) over ``links`` (kind, source, target, share).
 
-    Rank moves on until less than ``LEAST`` of a seed's arrives at any host.
+    All rank moves on, however thinly it is spread, for ``STEPS`` links or until
+    no host it reaches has any.
     """
     moving, ranks = seeds, seeds
-    while True:
+    for _ in range(STEPS):
         moving = stored(moving.join(links, (moving["host"] == links["source"]) & (moving["kind"] == links["kind"]))
                         .groupBy(moving["kind"], F.col("target").alias("host"))
-                        .agg((DAMPING * F.sum(F.col("rank") * F.col("share"))).alias("rank")).filter(F.col("rank") >= LEAST), "moving-rank")
+                        .agg((DAMPING * F.sum(F.col("rank") * F.col("share"))).alias("rank")), "moving-rank")
         if moving.isEmpty():
-            return ranks.groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            break
         ranks = ranks.unionByName(moving)
+    return ranks.groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
 
 
 def judged_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
