@@ -214,6 +214,17 @@ def test_distrust_reaches_every_linking_host(spark):
     assert judged_urls(rows, [Rule("com", "/de/", "block")]).filter("verdict = 'block'").count() == 4001
 
 
+def test_heading_and_introduction_belong_to_the_article(spark):
+    body = "<p>" + "words of the article " * 40 + "</p>"
+    inner = f"<h1>Heading</h1><div class=intro><p>Introduction</div><div class=body>{body}</div>"
+    pages = [f"<body><nav>Menu</nav><article>{inner}</article><div class=ad>Buy</div></body>", f"<body><nav>Menu</nav><div class=page>{inner}</div></body>",
+             f"<body><h1>Heading</h1><p>Introduction</p><article>{body}</article><aside>More</aside></body>"]
+    # Many pages of one host, and one page that is built in another way.
+    rows = [(k, f"http://h{k % 3}/{k}", pages[k % 3]) for k in range(30)] + [(30, "http://h0/x", pages[2])]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"Heading\nIntroduction\n{('words of the article ' * 40).strip()}"} and len(found) == 31
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

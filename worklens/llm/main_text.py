@@ -1,14 +1,16 @@
 """Main text of web pages, by paths that the pages of a host agree on.
 
-Every page names the container that holds its article: the smallest one with
-most of the page's running text.  Containers are written as paths of tags and
+Every page names the container that encloses its whole article, with heading and
+introduction.  Containers are written as paths of tags and
 classes without numbers, so pages made from one template name the same path.  The
 paths that win the vote of a host are then used for all its pages, which keeps
-short or odd pages from going astray.
+short or odd pages from going astray.  A page whose own article reaches further
+gets a wider container, so nothing of it is lost.
 """
 
 import re
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from worklens.session import stored
 
-#: Share of a page's running text that its main container must hold.
+#: Share of a page's running text by which its article is recognised.
 MOST = 0.8
 #: Share of a host's votes that a path needs.
 WINNING = 0.1
@@ -68,18 +70,19 @@ def _step(name: str, attributes: str) -> tuple[str, bool]:
     """A container's part of the path, and whether it is apart from the article."""
     named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
     classes = ".".join(sorted(re.sub(r"\d+", "0", named.get("class", "")).split())[:3])
+    classes = classes.replace("/", "|")
     return f"{name}.{classes}" if classes else name, name in _ASIDE or any(_ASIDE_NAMES.search(v) for v in named.values())
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
+def page_blocks(html: str) -> list[tuple[str, str, bool]]:
     """The blocks of running text of a page outside menus and the like: the path
-    of the container that each lies in, and its text."""
-    found, words, stack = [], [], [("", "", False)]  # (tag, path, apart)
+    of the container that each lies in, its text, and whether it is a main heading."""
+    found, words, stack, heading = [], [], [("", "", False)], False  # stack: (tag, path, apart)
 
     def close():
         text = " ".join(unescape("".join(words)).split())
         if text and not stack[-1][2]:
-            found.append((stack[-1][1], text))
+            found.append((stack[-1][1], text, heading))
         words.clear()
 
     for event in _events(html):
@@ -92,6 +95,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
                 words.append(" ")
             continue
         close()
+        heading = name == "h1" and not closes
         if name not in _CONTAINERS:
             continue
         if closes:
@@ -108,25 +112,38 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     return found
 
 
-def main_path(blocks: list[tuple[str, str]]) -> str | None:
-    """The path of the smallest container that holds most of the text."""
+def _around(paths: list[str]) -> str:
+    """The path of the smallest container around all of ``paths``; empty if there is none."""
+    return "/".join(steps[0] for steps in takewhile(lambda x: len(set(x)) == 1, zip(*(path.split("/") for path in paths))))
+
+
+def main_path(blocks: list[tuple[str, str, bool]]) -> str | None:
+    """The path of the container that encloses the whole article.
+
+    That is the outermost ``main`` or ``article`` around most of the text, widened
+    to hold the main headings.  Pages without such an element do not say where the
+    article ends, so all their text counts as part of it.
+    """
     held, total = {}, 0
-    for path, text in blocks:
+    for path, text, _ in blocks:
         total += len(text)
         while path:
             held[path] = held.get(path, 0) + len(text)
             path = path.rpartition("/")[0]
     fit = [path for path, size in held.items() if size >= MOST * total]
-    return max(fit, key=lambda path: (path.count("/"), path)) if fit else None
+    steps = max(fit, key=lambda path: (path.count("/"), path)).split("/") if fit else []
+    named = next((k for k, step in enumerate(steps) if step.partition(".")[0] in ("main", "article")), None)
+    if named is None:
+        return _around([path for path, _, _ in blocks]) or None
+    return _around(["/".join(steps[:named + 1]), *(path for path, _, heading in blocks if heading)]) or None
 
 
 def _text(html: str, paths: list[str]) -> str:
     blocks = page_blocks(html)
-    for path in [*paths, main_path(blocks)]:
-        inside = [text for at, text in blocks if path and (at == path or at.startswith(path + "/"))]
-        if inside:
-            return "\n".join(inside)
-    return "\n".join(text for _, text in blocks)
+    within = lambda path: [text for at, text, _ in blocks if not path or at == path or at.startswith(path + "/")]
+    own = main_path(blocks)
+    voted = next((path for path in paths if within(path)), own)
+    return "\n".join(within(_around([voted, own]) if voted and own else None))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
