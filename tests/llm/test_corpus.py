@@ -225,6 +225,15 @@ def test_heading_and_introduction_belong_to_the_article(spark):
     assert {r.text for r in found} == {f"Heading\nIntroduction\n{('words of the article ' * 40).strip()}"} and len(found) == 31
 
 
+def test_short_items_are_found_in_long_documents(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    items = [" ".join(words(5 + k % 2)) for k in range(600)]
+    texts = [" ".join([*words(rng.randrange(100, 300)), item, *words(200)]) for item in items]
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contained_items(table(spark, texts), rows).collect()} == {(k, k) for k in range(600)}
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

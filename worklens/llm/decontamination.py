@@ -4,8 +4,9 @@ A short item inside a long document leaves the similarity of the two near zero,
 where MinHash finds nothing.  So items are partitioned by size, and for each
 partition documents are cut into overlapping segments of a matching size.  An
 item and a segment that holds it are similar, and share MinHash values: the
-smallest shingle hash in each of a number of bins.  What shares one is compared
-exactly, item against whole document.
+smallest shingle hash in each of a number of bins.  The shortest items have too few
+shingles for that, so every shingle of a document is looked up among theirs.  What
+shares one is compared exactly, item against whole document.
 """
 
 import numpy as np
@@ -17,7 +18,7 @@ from worklens.llm.words import chunks, hash_spans, plain, shingle_set, shingle_s
 
 #: Bins of a MinHash signature.
 BINS = 128
-#: Items of fewer shingles than this share one size partition.
+#: Items of at most so many shingles share one size partition, in which all shingles are looked up.
 SMALLEST = 16
 #: Characters of items that one pass over the documents looks for.
 BLOCK_CHARS = 32_000_000
@@ -43,26 +44,34 @@ class Items:
         self.parts = []
         for size in np.unique(sizes):
             of = np.flatnonzero(sizes == size)
-            values, item = signatures(np.concatenate([self.sets[k] for k in of]),
-                                      np.repeat(np.arange(len(of)), [len(self.sets[k]) for k in of]), len(of))
+            values, item = np.concatenate([self.sets[k] for k in of]), np.repeat(np.arange(len(of)), [len(self.sets[k]) for k in of])
+            if size > SMALLEST:
+                values, item = signatures(values, item, len(of))
             order = np.argsort(values)
             seen = np.zeros(1 << 20, dtype=bool)
             seen[(values & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
             self.parts.append((int(size), values[order], of[item[order]], seen))
 
-    def candidates(self, shingles: np.ndarray) -> set[tuple[int, int]]:
-        """(position of a shingle's segment, item) wherever the two share a MinHash value."""
+    def candidates(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
+        """(start, end, item) of every segment of ``shingles`` that shares a MinHash value with
+        an item, and of every single shingle that one of the shortest items has."""
         found = set()
         for size, values, item, seen in self.parts:
+            def look_up(wanted, bounds):
+                known = np.flatnonzero(seen[(wanted & np.uint64((1 << 20) - 1)).astype(np.int64)])
+                low, high = np.searchsorted(values, wanted[known]), np.searchsorted(values, wanted[known], "right")
+                for k, a, b in zip(known[low < high], low[low < high], high[low < high]):
+                    found.update((*bounds(int(k)), int(i)) for i in item[a:b])
+
+            if size == SMALLEST:
+                look_up(shingles, lambda k: (k, k + 1))
+                continue
             at = np.arange(len(shingles)) // size
             for shift in (0, 1):  # segments of twice the size, starting at every multiple of it
                 group = (at + shift) // 2
                 least, segment = signatures(shingles, group, int(group[-1]) + 1)
-                known = np.flatnonzero(seen[(least & np.uint64((1 << 20) - 1)).astype(np.int64)])
-                low, high = np.searchsorted(values, least[known]), np.searchsorted(values, least[known], "right")
-                for k, a, b in zip(known[low < high], low[low < high], high[low < high]):
-                    start = max(0, (2 * int(segment[k]) - shift) * size)
-                    found.update((start, int(i)) for i in item[a:b])
+                start = (2 * segment - shift) * size
+                look_up(least, lambda k: (max(0, int(start[k])), int(start[k]) + 2 * size))
         return found
 
     def in_texts(self, texts: pa.Array, percent: int):
@@ -77,11 +86,10 @@ class Items:
                     for a, b in zip(rows[:-1], rows[1:])]
             bounds = np.cumsum([0, *map(len, runs)])
             pairs = set()
-            for start, item in self.candidates(np.concatenate(runs)):
+            for start, end, item in self.candidates(np.concatenate(runs)):
                 # A segment may reach into the texts after the one it starts in.
-                size = max(SMALLEST, 1 << (len(self.sets[item]) - 1).bit_length())
                 a = int(np.searchsorted(bounds, start, "right")) - 1
-                b = int(np.searchsorted(bounds, start + 2 * size, "left"))
+                b = int(np.searchsorted(bounds, end, "left"))
                 pairs.update((row, item) for row in range(a, min(b, len(runs))))
             last, known = None, None
             for row, item in sorted(pairs):
