@@ -234,6 +234,16 @@ def test_short_items_are_found_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in contained_items(table(spark, texts), rows).collect()} == {(k, k) for k in range(600)}
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(10)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=rng.randrange(1, 4))) for _ in range(40))
+    kinds = {"aa": ["the", "ing", "er"], "bb": ["ción", "os", "ll"], "cc": ["szcz", "ów", "ię"]}
+    rows = [(make(kinds[lang]), lang) for lang, n in (("aa", 3000), ("bb", 3000), ("cc", 4)) for _ in range(n)]
+    model = learn(spark.createDataFrame(rows, "text string, lang string"), rows=50)
+    new = spark.createDataFrame([(make(parts), lang) for lang, parts in kinds.items() for _ in range(10)], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in identified(new, model).collect())
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

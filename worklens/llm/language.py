@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 #: Runs of letters.
 WORD = re.compile(r"[^\W\d_]+")
-#: Documents to learn from, chosen by a hash of their text; fewer if there are fewer.
-TRAINING_ROWS = 5_000
+#: Documents of each language to learn from, chosen by a hash of their text; all if there are fewer.
+TRAINING_ROWS = 1_250
 #: Words, and n-grams of each length, that a model keeps: the most frequent ones.
 KEPT = 40_000
 #: Lengths of n-grams, tried in this order.
@@ -34,14 +34,18 @@ def _grams(word: str, n: int) -> list[str]:
 
 
 def learn(labelled: DataFrame, rows: int = TRAINING_ROWS, kept: int = KEPT) -> dict:
-    """A model from ``labelled`` (text, lang), whose size does not depend on theirs.
+    """A model of every language in ``labelled`` (text, lang), of a size that does not
+    depend on the number of rows.
 
-    Rows with a null text or lang teach nothing.  About ``rows`` documents are
-    used, chosen by a hash of their text.
+    Rows with a null text or lang teach nothing, nor do texts without letters.
+    About ``rows`` documents of each language are used, so rare ones are learned
+    as well as frequent ones; they are chosen by a hash of their text.
     """
-    labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    share = min(1.0, rows / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    labelled = labelled.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    # The text with the lowest hash is always in, however few different ones there are.
+    shares = labelled.groupBy("lang").agg(F.greatest(F.min(place) + 1, (rows / F.count("*") * (1 << 40)).cast("long")).alias("below"))
+    chosen = labelled.join(F.broadcast(shares), "lang").filter(place < F.col("below")).select("text", "lang")
 
     def count(batches):
         counts = Counter()
@@ -71,7 +75,7 @@ def learn(labelled: DataFrame, rows: int = TRAINING_ROWS, kept: int = KEPT) -> d
     counted = chosen.mapInArrow(count, "lang string, length int, gram string, n long").groupBy("length", "gram", "lang").agg(
         F.sum("n").alias("n"))
     whole = counted.groupBy("length", "gram").agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by")).cache()
-    model = {"langs": sorted(r[0] for r in chosen.select("lang").distinct().collect()), "tables": {}}
+    model = {"langs": sorted(r[0] for r in whole.select(F.explode("by.lang")).distinct().collect()), "tables": {}}
     place = {lang: k for k, lang in enumerate(model["langs"])}
     for length in (0, *LENGTHS):
         found = whole.filter((F.col("length") == length) & (F.col("n") > 1)).orderBy(F.desc("n"), "gram").limit(kept).collect()
