@@ -14,7 +14,10 @@ from worklens.llm.main_text import main_texts
 from worklens.llm.near_copies import near_copies
 from worklens.llm.nearest import top_products, whole_vectors
 from worklens.llm.packing import pack
+from worklens.llm.quality_rules import judged
 from worklens.llm.repeated_passages import without_repeats
+from worklens.llm.source_divergence import source_divergence
+from worklens.llm.token_alignment import aligned_documents
 
 URL_RULES = [
     Rule("org", "/", "allow"),
@@ -78,3 +81,19 @@ def documents_without_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without runs of 35 words that occur elsewhere."""
     return without_repeats(_table(spark, tables, "documents"), 35).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents to keep, by rules that reject few good documents of any language."""
+    return judged(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
+
+
+def divergence_of_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How the vocabulary of each source differs from the others of its language."""
+    return source_divergence(_table(spark, tables, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document.  Their files are read
+    from the folder that TOKENIZER_DIR names."""
+    return aligned_documents(_table(spark, tables, "documents"), os.environ["TOKENIZER_DIR"])
