@@ -10,7 +10,6 @@ frequencies, in whole numbers throughout.
 import heapq
 from itertools import groupby
 from operator import itemgetter
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.llm.words import chunks, slices
+from worklens.llm.words import chunks, hash_spans, slices
 from worklens.session import stored
 
 #: Entries (term, source) that a task counts in memory before it writes them out.
-BLOCK = 400_000
+BLOCK = 1_000_000
 #: Runs merged at a time.
 FAN_IN = 64
 #: Frequencies are told in parts of so many.
@@ -48,48 +47,54 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]
 
 
 def _counted(texts: pa.Array, groups: np.ndarray):
-    """(group, term, documents, occurrences) of every slice of ``texts``; ``groups`` has a number for each text."""
+    """Tables (group, term, documents, occurrences) of the slices of ``texts``; ``groups`` has a number for each text."""
     for first, data, offsets in chunks(texts):
         terms, of_text = _terms(data, offsets)
         coded = terms.dictionary_encode()
         width = len(coded.dictionary)
-        pairs, times = np.unique(of_text * width + coded.indices.to_numpy(), return_counts=True) if width else ([], [])
-        if not len(pairs):
+        if not width:
             continue
+        pairs, times = np.unique(of_text * width + coded.indices.to_numpy(), return_counts=True)
         text, term = np.divmod(pairs, width)
         keys, where = np.unique(groups[first + text] * width + term, return_inverse=True)
-        group, term = np.divmod(keys, width)
-        yield (group.tolist(), coded.dictionary.take(pa.array(term)).to_pylist(), np.bincount(where).tolist(),
-               np.bincount(where, times).astype(np.int64).tolist())
+        yield pa.table({"group": keys // width, "term": coded.dictionary.take(pa.array(keys % width)),
+                        "documents": np.bincount(where), "occurrences": np.bincount(where, times).astype(np.int64)})
+
+
+def _run(block: list, names: list, shards: int) -> pa.RecordBatch:
+    """The counts of a block as one run: a row for each shard and language, in the order of terms, then sources."""
+    counts = pa.concat_tables(block).group_by(["group", "term"]).aggregate([("documents", "sum"), ("occurrences", "sum")]).combine_chunks()
+    group, term = counts["group"].to_numpy(), counts["term"].combine_chunks()
+    langs, sources = (pa.array([name[k] for name in names]).take(pa.array(group)) for k in (0, 1))
+    bounds, data = (np.frombuffer(buffer, kind) for buffer, kind in zip(term.buffers()[1:], (np.int64, np.uint8)))
+    shard = (hash_spans(data, bounds[:-1], bounds[1:]) % np.uint64(shards)).astype(np.int32)
+    run = pa.table({"shard": shard, "lang": langs, "term": term, "source": sources, "documents": counts["documents_sum"],
+                    "occurrences": counts["occurrences_sum"]}).sort_by([(c, "ascending") for c in ("shard", "lang", "term", "source")])
+    run = run.combine_chunks().to_batches()[0]
+    lang = run["lang"].dictionary_encode().indices.to_numpy()
+    first = np.flatnonzero((np.diff(run["shard"].to_numpy(), prepend=-1) != 0) | (np.diff(lang, prepend=-1) != 0))
+    ends = pa.array(np.append(first, len(run)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [run["shard"].take(pa.array(first)), run["lang"].take(pa.array(first)), pa.ListArray.from_arrays(ends, run["term"].cast(pa.string())),
+         *(pa.ListArray.from_arrays(ends, run[c]) for c in ("source", "documents", "occurrences"))],
+        ["shard", "lang", "terms", "sources", "documents", "occurrences"])
 
 
 def _runs(documents: DataFrame, shards: int) -> DataFrame:
-    """(shard, lang, terms, sources, documents, occurrences): runs in the order of terms, then sources."""
-    def written(block: dict):
-        parts = {}
-        for (lang, source, term), (docs, times) in block.items():
-            parts.setdefault((crc32(term.encode()) % shards, lang), []).append((term, source, docs, times))
-        for (shard, lang), entries in sorted(parts.items()):
-            entries.sort()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([lang]), *(pa.array([list(c)]) for c in zip(*entries))],
-                ["shard", "lang", "terms", "sources", "documents", "occurrences"])
-
+    """(shard, lang, terms, sources, documents, occurrences): the runs of all blocks."""
     def index(batches):
-        block = {}
+        names, block, size = {}, [], 0
         for batch in (part for whole in batches for part in slices(whole, 0)):
-            pairs = list(zip(*(pc.fill_null(batch.column(k), "").to_pylist() for k in (1, 2))))
-            names = {pair: k for k, pair in enumerate(dict.fromkeys(pairs))}
-            of_name = list(names)
-            for found in _counted(batch.column(0), np.array([names[pair] for pair in pairs], dtype=np.int64)):
-                for group, term, docs, times in zip(*found):
-                    key = (*of_name[group], term)
-                    old = block.get(key)
-                    block[key] = (docs, times) if old is None else (old[0] + docs, old[1] + times)
-                if len(block) >= BLOCK:
-                    yield from written(block)
-                    block = {}
-        yield from written(block)
+            pairs = zip(*(pc.fill_null(batch.column(k), "").to_pylist() for k in (1, 2)))
+            groups = np.array([names.setdefault(pair, len(names)) for pair in pairs], dtype=np.int64)
+            for counts in _counted(batch.column(0), groups):
+                block.append(counts)
+                size += len(counts)
+                if size >= BLOCK:
+                    yield _run(block, list(names), shards)
+                    block, size = [], 0
+        if block:
+            yield _run(block, list(names), shards)
 
     return documents.select("text", "lang", "source").mapInArrow(
         index, "shard int, lang string, terms array<string>, sources array<string>, documents array<long>, occurrences array<long>")
@@ -97,13 +102,14 @@ def _runs(documents: DataFrame, shards: int) -> DataFrame:
 
 def merged(runs: list) -> list:
     """One run of several, each a list of (term, source, documents, occurrences) in order."""
-    result = []
-    for term, source, docs, times in heapq.merge(*runs, key=itemgetter(0, 1)):
-        if result and result[-1][0] == term and result[-1][1] == source:
-            last = result[-1]
-            result[-1] = (term, source, last[2] + docs, last[3] + times)
+    result, term, source = [], None, None
+    for entry in heapq.merge(*runs):
+        if entry[0] == term and entry[1] == source:
+            _, _, docs, times = result[-1]
+            result[-1] = (term, source, docs + entry[2], times + entry[3])
         else:
-            result.append((term, source, docs, times))
+            result.append(entry)
+            term, source = entry[:2]
     return result
 
 
@@ -118,9 +124,10 @@ def frequencies(documents: DataFrame, least: int = 10) -> DataFrame:
 
     def merge(batches):
         # Rows come in the order of shards and languages.
-        slices_ = ((shard, lang, list(zip(*entries))) for batch in batches
-                   for shard, lang, *entries in zip(*(c.to_pylist() for c in batch.columns)))
-        for (_, lang), group in groupby(slices_, key=itemgetter(0, 1)):
+        parts = ((batch.column(0)[k].as_py(), batch.column(1)[k].as_py(),
+                  list(zip(*(column[k].values.to_numpy(zero_copy_only=False).tolist() for column in batch.columns[2:]))))
+                 for batch in batches for k in range(len(batch)))
+        for (_, lang), group in groupby(parts, key=itemgetter(0, 1)):
             runs = []
             for _, _, run in group:
                 runs.append(run)

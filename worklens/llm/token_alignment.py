@@ -18,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.llm.packing import REMEMBERED, SPLIT
+from worklens.llm.packing import SPLIT
 from worklens.llm.words import chunks
 from worklens.session import stored
 
 #: Bytes of text aligned at once; a longer text is aligned alone.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+#: Words whose ids are remembered at once by one task.
+REMEMBERED = 1 << 18
 #: Products of single entries that are held at once.
-HELD = 1 << 20
+HELD = 1 << 19
 
 #: A space that other white space or nothing follows.
 WIDE = re.compile(r" (?:\s|$)")
