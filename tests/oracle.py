@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("work_items", "plant_directory", "task_categories")
+TABLES = ("work_items", "plant_directory", "plant_directory_snapshots", "task_categories")
 
 
 def duckdb_over(folder: str):

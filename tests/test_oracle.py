@@ -7,11 +7,13 @@ import pytest
 
 from worklens.plans import jobs
 from worklens.plans.reference_sql import ORACLE_SQL
+from worklens.plans.timeline_sql import TIMELINE_SQL
 
 from conftest import data_root
 from oracle import assert_same_result, duckdb_over
 
 FOLDERS = ("sf0.001", "odd")
+SQL = {**ORACLE_SQL, **TIMELINE_SQL}
 _CONNECTIONS = {}
 
 
@@ -22,7 +24,7 @@ def _connection(folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
-    assert_same_result(getattr(jobs, name)(spark, root), _connection(folder), ORACLE_SQL[name])
+    assert_same_result(getattr(jobs, name)(spark, root), _connection(folder), SQL[name])

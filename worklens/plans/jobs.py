@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
+from worklens.operators import directory_history as DH
 from worklens.operators import history as H
 from worklens.operators import prepare as P
 from worklens.operators import quality as Q
 from worklens.operators import reports as R
+from worklens.operators import timelines as TL
 from worklens.operators import trends as TR
 from worklens.schema import ROW_IDENTITY
 from worklens.session import scratch_path, stored
@@ -323,6 +325,52 @@ def work_item_history_merge(spark, root):
                                  scratch_path(spark, "history"))
 
 
+# -- items and the directory over time ------------------------------------------------
+
+def plant_directory_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return TB.read_table(spark, root, "plant_directory_snapshots")
+
+
+def plant_directory_history(spark, root):
+    """Every version of the plant directory with its validity period, stored as a table."""
+    return DH.update_directory_history(plant_directory_snapshots(spark, root), scratch_path(spark, "directory_history"))
+
+
+def coordinator_restatement(spark, root):
+    """Past months per coordinator, with the directory of their time and with today's."""
+    return DH.coordinator_restatement(work_items(spark, root), plant_directory_snapshots(spark, root),
+                                      task_categories(spark, root))
+
+
+def monthly_figures_development(spark, root):
+    """How each work month's figures grew as later extracts came in."""
+    return TL.monthly_development(work_items(spark, root))
+
+
+def recurring_incidents(spark, root):
+    """How often a customer has the same incident at the same plant again within 30 days."""
+    wanted = work_items(spark, root).select("id", "task_text", "plant", "sold_to_party", "object_type", "start_serial", "end_serial", *H.STATE_ORDER)
+    return TL.recurring_incidents(P.categorize(H.latest_per_id(wanted), task_categories(spark, root)), 30)
+
+
+def daily_backlog_curve(spark, root, first="2024-01-01", last="2025-12-31"):
+    """Work items opened, closed and open per agent on every day."""
+    wanted = work_items(spark, root).select("id", "agent", "object_type", "start_serial", "end_serial", *H.STATE_ORDER)
+    return TL.daily_backlog(H.latest_per_id(wanted), first, last)
+
+
+def rolling_active_items(spark, root, first="2024-01-01", last="2025-12-31"):
+    """Distinct items active per agent in the 90 days up to each day, from stored daily summaries."""
+    path = scratch_path(spark, "active_items")
+    TL.store_summaries(work_items(spark, root), path)
+    return TL.rolling_active_items(TL.stored_summaries(spark, path), first, last, 90)
+
+
+def state_transition_times(spark, root):
+    """How often each state of a work item follows another, and after how long."""
+    return TL.state_transitions(work_items(spark, root))
+
+
 # -- landed workbooks ------------------------------------------------------------------
 
 def workbook_files(spark: SparkSession, root: str) -> DataFrame:
