@@ -27,9 +27,9 @@ def test_csv_with_source_headers_loads_like_the_table(spark, small_dir, scratch)
     raw = _with_source_headers(wi).withColumn(
         "extracted_at", F.date_format("extracted_at", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     (raw.write.mode("overwrite").option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("escape", '"')
      .csv(f"{scratch}/csv"))
-    loaded = load_work_items(spark, f"{scratch}/csv", fmt="csv", multiLine="true")
+    loaded = load_work_items(spark, f"{scratch}/csv", fmt="csv")
     assert [(f.name, f.dataType) for f in loaded.schema.fields] == \
         [(f.name, f.dataType) for f in WORK_ITEM_SCHEMA.fields]
     want = curate_work_items(wi)
@@ -99,3 +99,27 @@ def test_raw_csv_gets_lineage_and_nulls_for_junk(spark, scratch):
     rows = load_work_items(spark, f"{scratch}/raw", "csv").orderBy("source_row").collect()
     assert [(r.source_row, r.delivery_quantity) for r in rows] == [(2, None), (3, 12.5), (4, 7.0)]
     assert all(r.source_file.endswith("may.csv") and r.extracted_at for r in rows)
+
+
+def test_dirty_cells_keep_their_text_and_dates_become_day_numbers(spark, scratch):
+    """Made-up cells: quotes, line breaks, white space at the ends and dates in both forms."""
+    import csv
+    import os
+    from worklens.schema import SOURCE_HEADERS
+    from worklens.sources.tables import load_work_items
+    names = ['say "hi"', "two\nlines", "\r\nthree\r\n\r\nlines", "  wide  ", "a,b", '"', "back\\slash", "\u00a0", "'", "#x"]
+    dates = ["45659.25", "2025-01-02 06:00:00", "2025-01-02T06:00:00", "2025-01-02", "n/a", "12D", "NaN", "2025", "2025-13-40", "1e3"]
+    os.makedirs(f"{scratch}/raw/source_file=may_2025.xlsb")
+    with open(f"{scratch}/raw/source_file=may_2025.xlsb/part.csv", "w", newline="") as f:
+        out = csv.writer(f, lineterminator="\n")
+        out.writerow([header for header, _ in SOURCE_HEADERS])
+        for name, date in zip(names, dates):
+            cells = {"customer_name": name, "start_serial": date, "end_serial": date, "delivery_quantity": date, "work_item_text": name + " 7 X"}
+            out.writerow([cells.get(column, "") for _, column in SOURCE_HEADERS])
+    rows = load_work_items(spark, f"{scratch}/raw", "csv").orderBy("source_row").collect()
+    assert [r.customer_name for r in rows] == names and [r.source_row for r in rows] == list(range(2, 12))
+    assert [r.start_serial for r in rows] == [45659.25, 45659.25, 45659.25, 45659.0, None, None, None, 2025.0, None, 1000.0]
+    assert [r.end_serial for r in rows] == [r.start_serial for r in rows]
+    assert [r.delivery_quantity for r in rows] == [45659.25, None, None, None, None, None, None, 2025.0, None, 1000.0]
+    assert {r.source_file for r in rows} == {"may_2025.xlsb"} and len({r.extracted_at for r in rows}) == 1
+    assert rows[1].work_item_text == "two lines x" and rows[0].ticket is None

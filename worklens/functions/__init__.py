@@ -13,12 +13,14 @@ from worklens.functions.text import (
 )
 from worklens.functions.numbers import (
     lenient_integer,
+    lenient_number,
     round2,
     percent_label,
     safe_share,
 )
 from worklens.functions.dates import (
     serial_to_timestamp,
+    lenient_day_number,
     lenient_timestamp,
     days_spent,
     signed_days,
@@ -29,6 +31,6 @@ from worklens.functions.dates import (
 
 __all__ = [
     "contains_ci", "clean_whitespace", "normalize_text", "has_lock_phrase", "normalized_has_phrase",
-    "lenient_integer", "round2", "percent_label", "safe_share",
-    "serial_to_timestamp", "lenient_timestamp", "days_spent", "signed_days", "signed_days_between", "calendar_fields", "utc_wall_clock",
+    "lenient_integer", "lenient_number", "round2", "percent_label", "safe_share",
+    "serial_to_timestamp", "lenient_day_number", "lenient_timestamp", "days_spent", "signed_days", "signed_days_between", "calendar_fields", "utc_wall_clock",
 ]

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from worklens.config import SERIAL_MAX, SERIAL_MIN, SERIAL_ORIGIN
+from worklens.functions.numbers import lenient_number
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -21,6 +22,14 @@ def serial_to_timestamp(c, origin: str = SERIAL_ORIGIN) -> Column:
     return F.when(serial.between(SERIAL_MIN, SERIAL_MAX), stamp)
 
 
+def lenient_day_number(c, origin: str = SERIAL_ORIGIN) -> Column:
+    """Day number of a text that holds either such a number or an ISO date, with or
+    without a time; anything else gives null."""
+    stamp = F.when(_col(c).rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), _col(c).try_cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(origin).cast("timestamp_ntz"), stamp)
+    return F.coalesce(lenient_number(c), micros / F.lit(float(_MICROS_PER_DAY)))
+
+
 def lenient_timestamp(c, data_type: str, origin: str = SERIAL_ORIGIN) -> Column:
     """A start or end column as ``TIMESTAMP_NTZ`` whatever its stored type:
     day numbers count from ``origin``, text is parsed (junk gives null) and

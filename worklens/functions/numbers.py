@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with optional fraction (or a bare
-# fraction), optional exponent.  Guards the cast, which alone would also accept
+# fraction), optional exponent.  Guards casts, which alone would also accept
 # Java literals such as '12D', '12F', 'NaN' or hexadecimal floats.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 
 # Unicode white space at either end of a text.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
@@ -16,6 +16,10 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(c) -> Column:
+    return F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
+
+
 def lenient_integer(c) -> Column:
     """Integer value of a number typed as text, as bigint.
 
@@ -24,11 +28,23 @@ def lenient_integer(c) -> Column:
     Anything else (null, empty, ``'n/a'``, ``'NaN'``, ``'12D'``, ``'1042.5'``)
     gives null.
     """
-    text = F.regexp_replace(_col(c).cast("string"), _OUTER_SPACE, "")
-    # Decimals keep every digit of numbers that a double would round.
-    value = text.try_cast("decimal(38,18)")
-    usable = text.rlike(DECIMAL_PATTERN) & (value == F.floor(value))
-    return F.when(usable, value.try_cast("bigint"))
+    text = _trimmed(c)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_PATTERN, k) for k in range(1, 5))
+    # Digits without closing zeros: the number is integral if no place after the point is left.
+    digits = F.concat(whole, fraction)
+    kept = F.regexp_replace(digits, "0+$", "")
+    places = (F.when(exponent == "", 0).otherwise(exponent.try_cast("int")) - F.length(fraction)
+              + F.length(digits) - F.length(kept))
+    value = F.when(kept == "", F.lit(0).cast("bigint")).when(
+        places.between(0, 18), F.concat(sign, kept, F.repeat(F.lit("0"), places.cast("int"))).try_cast("bigint"))
+    # Most numbers are plain digits, which need none of this.
+    return F.coalesce(_col(c).cast("string").try_cast("bigint"), F.when(text.rlike(DECIMAL_PATTERN), value))
+
+
+def lenient_number(c) -> Column:
+    """The number that a text holds, as double; anything else gives null."""
+    text = _trimmed(c)
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def round2(x) -> Column:

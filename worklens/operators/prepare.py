@@ -197,14 +197,14 @@ def command_subset(classified: DataFrame) -> DataFrame:
 
 
 def inventory_scope(classified: DataFrame, tasks=INVENTORY_TASKS,
-                    units=INVENTORY_UNITS) -> DataFrame:
+                    units=INVENTORY_UNITS, keys=("agent",)) -> DataFrame:
     """Goods-issue inventory rows in tons, tonnes or cubic yards.
 
     Tests the exact task text (not the category) and the exact unit.
     """
     return (classified
             .filter(F.col("task_text").isin(list(tasks)) & F.col("unit").isin(list(units)))
-            .select("region", "plant", "unit", "delivery_quantity", "agent", "task_text"))
+            .select("region", "plant", "unit", "delivery_quantity", *keys, "task_text"))
 
 
 def with_start_time(df: DataFrame) -> DataFrame:

@@ -85,16 +85,17 @@ def scorecard(classified: DataFrame, key="agent") -> DataFrame:
     )
 
 
-def top_plants(classified: DataFrame, key: str = "agent", k: int = TOP_PLANTS_K) -> DataFrame:
+def top_plants(classified: DataFrame, key="agent", k: int = TOP_PLANTS_K) -> DataFrame:
     """Each key's ``k`` largest (plant, category) pairs by counted work items.
 
     n counts non-null ids (a pair whose ids are all null exists with n = 0);
     share is n over the key's total before the cut, as a two-place label, null
     when that total is 0.  Ties go to the smaller plant, then category.
     """
-    require_columns(classified, [key, "plant", "category", "id"], "classified table")
-    pairs = classified.groupBy(key, "plant", "category").agg(F.count("id").alias("n"))
-    by_key = Window.partitionBy(key)
+    keys = _keys(key)
+    require_columns(classified, [*keys, "plant", "category", "id"], "classified table")
+    pairs = classified.groupBy(*keys, "plant", "category").agg(F.count("id").alias("n"))
+    by_key = Window.partitionBy(*keys)
     ranked = pairs.withColumns({
         "_total": F.sum("n").over(by_key),
         "_rank": F.row_number().over(
@@ -102,11 +103,11 @@ def top_plants(classified: DataFrame, key: str = "agent", k: int = TOP_PLANTS_K)
     })
     share = F.when(F.col("_total") != 0, percent_label(round2(safe_share("n", "_total"))))
     return (ranked.filter(F.col("_rank") <= k)
-            .select(key, "plant", "category", share.alias("share"),
+            .select(*keys, "plant", "category", share.alias("share"),
                     F.col("n").cast("bigint").alias("n")))
 
 
-def category_mix(classified: DataFrame, key: str = "agent",
+def category_mix(classified: DataFrame, key="agent",
                  categories=MIX_CATEGORIES) -> DataFrame:
     """Per key, each category's share of counted work items as a label.
 
@@ -115,13 +116,14 @@ def category_mix(classified: DataFrame, key: str = "agent",
     and total adds the six rounded shares, so it can be far below 100.  With
     no ids at all, cells with rows and the total are null.
     """
-    require_columns(classified, [key, "category", "id"], "classified table")
+    keys = _keys(key)
+    require_columns(classified, [*keys, "category", "id"], "classified table")
     aggs = [F.count("id").alias("_ids")]
     for c in categories:
         hit = F.col("category") == c
         aggs.append(F.count(F.when(hit, F.col("id"))).alias(f"_n_{c}"))
         aggs.append(F.count_if(hit).alias(f"_r_{c}"))
-    counts = classified.groupBy(key).agg(*aggs)
+    counts = classified.groupBy(*keys).agg(*aggs)
     has_ids = F.col("_ids") != 0
     cells, rounded = [], []
     for c in categories:
@@ -134,10 +136,10 @@ def category_mix(classified: DataFrame, key: str = "agent",
     for r in rounded[1:]:
         total_value = total_value + r
     total = F.when(has_ids, percent_label(round2(total_value)))
-    return counts.select(key, *cells, total.alias("total"))
+    return counts.select(*keys, *cells, total.alias("total"))
 
 
-def inventory(classified: DataFrame, combine: str = "mean", key: str = "agent") -> DataFrame:
+def inventory(classified: DataFrame, combine: str = "mean", key="agent") -> DataFrame:
     """Goods-issue inventory quantities per region, plant and key, by unit.
 
     Quantities (nulls as 0) are summed per (region, plant, unit, task, key);
@@ -149,24 +151,25 @@ def inventory(classified: DataFrame, combine: str = "mean", key: str = "agent")
     """
     if combine not in ("mean", "sum"):
         raise ValueError("combine must be 'mean' or 'sum'")
-    require_columns(classified, ["region", "plant", "unit", "delivery_quantity", key, "task_text"],
+    keys = _keys(key)
+    require_columns(classified, ["region", "plant", "unit", "delivery_quantity", *keys, "task_text"],
                     "classified table")
-    scope = inventory_scope(classified).filter(F.col("region").isNotNull())
-    per_task = (scope.groupBy("region", "plant", "unit", "task_text", key)
+    scope = inventory_scope(classified, keys=keys).filter(F.col("region").isNotNull())
+    per_task = (scope.groupBy("region", "plant", "unit", "task_text", *keys)
                 .agg(F.sum(F.coalesce(F.col("delivery_quantity"), F.lit(0.0))).alias("q")))
     fold = F.avg if combine == "mean" else F.sum
     units = (("TON", "ton"), ("TO", "to"), ("YD3", "yd3"))
-    cells = (per_task.groupBy("region", "plant", key)
+    cells = (per_task.groupBy("region", "plant", *keys)
              .agg(*[F.coalesce(fold(F.when(F.col("unit") == u, F.col("q"))), F.lit(0.0))
                     .alias(name) for u, name in units]))
-    by_key = Window.partitionBy(key)
+    by_key = Window.partitionBy(*keys)
     pcts = {}
     for _, name in units:
         total = F.sum(name).over(by_key)
         pcts[f"{name}_pct"] = F.when(total != 0, round2(safe_share(F.col(name), total))).otherwise(
             F.lit(0.0))
     return cells.withColumns(pcts).select(
-        "region", "plant", key, "ton", "to", "yd3", "ton_pct", "to_pct", "yd3_pct")
+        "region", "plant", *keys, "ton", "to", "yd3", "ton_pct", "to_pct", "yd3_pct")
 
 
 def coordinator_summary(classified: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
+from worklens.functions import utc_wall_clock
 from worklens.operators import directory_history as DH
 from worklens.operators import history as H
 from worklens.operators import prepare as P
@@ -18,7 +19,7 @@ from worklens.operators import quality as Q
 from worklens.operators import reports as R
 from worklens.operators import timelines as TL
 from worklens.operators import trends as TR
-from worklens.schema import ROW_IDENTITY
+from worklens.schema import ROW_IDENTITY, WORK_ITEM_COLUMNS
 from worklens.session import scratch_path, stored
 from worklens.sources import sinks as S
 from worklens.sources import tables as TB
@@ -50,6 +51,11 @@ def work_item_load(spark, root):
     return stored(TB.curate_work_items(work_items(spark, root)), "curated_work_items")
 
 
+def raw_extract_load(spark, folder):
+    """Load the raw CSV extracts in ``folder`` as typed work items, written as a table."""
+    return stored(TB.load_work_items(spark, folder, "csv").select(*WORK_ITEM_COLUMNS), "raw_work_items")
+
+
 def plant_directory_load(spark, root):
     """The plant directory with its lenient numeric ``plant_key``."""
     return TB.load_plant_directory(plant_directory(spark, root))
@@ -405,6 +411,23 @@ def monthly_report_bundle(spark, root, period=None):
                                scratch_path(spark, "reports"), period)
 
 
+def workbook_report_backfill(spark, root):
+    """The monthly reports of every landed workbook; returns the agents' scorecards."""
+    from worklens.plans.backfill import backfill_workbooks, scorecards
+    target = scratch_path(spark, "workbook_reports")
+    backfill_workbooks(workbook_files(spark, root), plant_directory(spark, root), task_categories(spark, root), target)
+    return scorecards(spark, target)
+
+
+def period_report_diff(spark, root, old="2025-11", new="2025-12"):
+    """What changed in the reports from one period to another; a period's
+    extracts are those taken in the month after it."""
+    from worklens.operators.report_changes import report_changes
+    period = F.date_format(F.add_months(utc_wall_clock("extracted_at"), -1), "yyyy-MM")
+    items = work_items(spark, root).withColumn("period", period).filter(F.col("period").isin(old, new))
+    return report_changes(P.classify_work_items(items, plant_directory(spark, root), task_categories(spark, root)), old, new)
+
+
 def category_subsets(spark, root):
     """Classified rows stored one folder per category, with their subset number."""
     from worklens.plans.monthly import write_category_subsets

@@ -82,6 +82,20 @@ def _write_counted(df: DataFrame, path: str, name: str) -> int:
     return int(obs.get["rows"])
 
 
+def report_tables(rows: DataFrame, key="agent", inventory_combine: str = "mean") -> dict:
+    """The six report tables besides the detail rows that they are computed from, with
+    report headers.  More columns in ``key``, such as a file, give each value of
+    theirs its own reports."""
+    return {
+        "apex": _with_headers(P.apex_subset(rows), DETAIL_HEADERS),
+        "command": _with_headers(P.command_subset(rows), DETAIL_HEADERS),
+        "agent_performance": _with_headers(R.scorecard(rows, key), SCORECARD_HEADERS),
+        "top_plants": _with_headers(R.top_plants(rows, key), TOP_PLANTS_HEADERS),
+        "category_mix": _with_headers(R.category_mix(rows, key), CATEGORY_MIX_HEADERS),
+        "inventory": _with_headers(R.inventory(rows, inventory_combine, key), INVENTORY_HEADERS),
+    }
+
+
 def write_report_bundle(spark: SparkSession, classified: DataFrame, output_root: str,
                         period=None, inventory_combine: str = "mean",
                         stage_observations=None) -> DataFrame:
@@ -107,18 +121,10 @@ def write_report_bundle(spark: SparkSession, classified: DataFrame, output_root:
     rows = rows.select(*[F.col(f"`{c}`").alias(back.get(c, c)) for c in rows.columns])
 
     # The aggregated reports are small; they are written in report order.
-    tables = {
-        "apex": _with_headers(P.apex_subset(rows), DETAIL_HEADERS),
-        "command": _with_headers(P.command_subset(rows), DETAIL_HEADERS),
-        "agent_performance": _with_headers(R.scorecard(rows, "agent").orderBy("agent"),
-                                           SCORECARD_HEADERS),
-        "top_plants": _with_headers(
-            R.top_plants(rows).orderBy("agent", F.desc("n"), "plant", "category"),
-            TOP_PLANTS_HEADERS),
-        "category_mix": _with_headers(R.category_mix(rows).orderBy("agent"), CATEGORY_MIX_HEADERS),
-        "inventory": _with_headers(R.inventory(rows, inventory_combine).orderBy(
-            "region", "plant", "agent"), INVENTORY_HEADERS),
-    }
+    order = {"agent_performance": ["Billing_Coordinator"], "top_plants": ["Biller", F.desc("N-veces"), "Plants", "Category"],
+             "category_mix": ["Biller"], "inventory": ["Region", "Plant", "Biller"]}
+    tables = {name: df.orderBy(*order[name]) if name in order else df
+              for name, df in report_tables(rows, inventory_combine=inventory_combine).items()}
     for name, df in tables.items():
         counts[name] = _write_counted(df, paths[name], name)
 

@@ -42,6 +42,9 @@ HEADER_TO_COLUMN = dict(SOURCE_HEADERS)
 # Source columns that hold spreadsheet day numbers or quantities.
 DOUBLE_COLUMNS = ("start_serial", "delivery_quantity", "ticket_serial", "end_serial")
 
+# Those of them that hold times; extracts may give them as day numbers or as dates.
+DAY_COLUMNS = ("start_serial", "ticket_serial", "end_serial")
+
 # Columns the reports read; a work-item table without one of them cannot be reported.
 REQUIRED_COLUMNS = (
     "task_text", "plant", "work_item_text", "id", "agent", "start_serial",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from worklens.functions import lenient_integer, normalize_text
+from worklens.functions import lenient_day_number, lenient_integer, lenient_number, normalize_text
 from worklens.schema import (
+    DAY_COLUMNS,
     DIRECTORY_HEADERS,
     HEADER_TO_COLUMN,
     REQUIRED_COLUMNS,
@@ -27,14 +28,23 @@ def _rename_headers(df: DataFrame, mapping: dict) -> DataFrame:
 
 
 def _cast_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast columns named in ``schema`` to their declared type, in place; text
-    that is no such value becomes null."""
+    """Cast columns named in ``schema`` to their declared type, in place.
+
+    Text becomes a number where it holds one, and a day number where it holds a date;
+    other text in such a column becomes null.
+    """
     declared = {f.name: f.dataType for f in schema.fields}
-    casts = {
-        c: F.col(c).try_cast(declared[c]) if t == "string" else F.col(c).cast(declared[c])
-        for c, t in df.dtypes
-        if c in declared and t != declared[c].simpleString()
-    }
+
+    def cast(column: str, kind: str):
+        if kind != "string":
+            return F.col(column).cast(declared[column])
+        if column in DAY_COLUMNS:
+            return lenient_day_number(column)
+        if declared[column] == T.DoubleType():
+            return lenient_number(column)
+        return F.col(column).try_cast(declared[column])
+
+    casts = {c: cast(c, t) for c, t in df.dtypes if c in declared and t != declared[c].simpleString()}
     return df.withColumns(casts) if casts else df
 
 
@@ -76,12 +86,14 @@ def load_work_items(spark: SparkSession, paths, fmt: str = "parquet", normalize:
 
     CSV files are read with every column as text (no schema inference), then
     the 23 source headers are mapped to snake_case names and the declared types
-    are applied.  With ``normalize=True`` the work-item text is normalised as
-    the reports expect.
+    are applied; dates may be day numbers or ISO dates.  Quoted cells may hold line
+    breaks and doubled quotes.  ``source_file`` is taken from a folder name
+    ``source_file=...`` if there is one, else it is the file's path.  With
+    ``normalize=True`` the work-item text is normalised as the reports expect.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "false")
+        reader = reader.options(header=True, inferSchema=False, multiLine=True, escape='"', enforceSchema=False)
     raw = _with_lineage(reader.options(**options).load(paths))
     if normalize:
         return curate_work_items(raw)

@@ -18,6 +18,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from worklens.functions.numbers import DECIMAL_PATTERN
 from worklens.session import ship_by_value
 from worklens.schema import DOUBLE_COLUMNS, HEADER_TO_COLUMN, SOURCE_COLUMNS, WORKBOOK_ROW_SCHEMA
 
@@ -25,6 +26,7 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_NUMBER = re.compile(DECIMAL_PATTERN)
 DATA_SHEET = "DB"
 
 
@@ -108,12 +110,10 @@ def _cell_value(cell, shared):
 
 
 def _to_double(text, number):
+    """The number of a cell; a text that holds none ('n/a', 'nan') gives null."""
     if number is not None:
         return number
-    try:
-        return float(text)
-    except (TypeError, ValueError):
-        return None
+    return float(text) if text is not None and _NUMBER.fullmatch(text.strip()) else None
 
 
 def decode_workbook(content: bytes, path: str):
