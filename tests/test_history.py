@@ -5,90 +5,40 @@ import random
 from pyspark.sql import functions as F
 
 from worklens.operators.history import latest_per_id, snapshot_as_of
-from worklens.plans.history_merge import HistoryTable, by_bucket, id_bucket, merge_extract_history
 from worklens.plans import jobs
+from worklens.plans.history_merge import add_extracts, merge_extract_history
 
 from oracle import normalized_rows
 
 
-def _extracts(spark, small_dir):
-    return jobs.work_items(spark, small_dir)
-
-
 def _sorted(df):
     return normalized_rows(df.collect())
 
 
 def test_merge_in_any_order_equals_all_at_once(spark, small_dir, scratch):
-    wi = _extracts(spark, small_dir)
-    at_once = merge_extract_history(spark, wi, f"{scratch}/a")
+    wi = jobs.work_items(spark, small_dir)
+    want = _sorted(latest_per_id(wi))
+    assert _sorted(merge_extract_history(spark, wi, f"{scratch}/a")) == want
     files = [r[0] for r in wi.select("source_file").distinct().collect()]
     random.Random(3).shuffle(files)
-    table = HistoryTable(spark, f"{scratch}/b", wi.schema)
     for chunk in (files[:5], files[5:12], files[12:]):
-        table.merge(wi.filter(F.col("source_file").isin(chunk)))
-    assert _sorted(at_once) == _sorted(table.history())
-    assert _sorted(at_once) == _sorted(latest_per_id(wi))
+        merged = merge_extract_history(spark, wi.filter(F.col("source_file").isin(chunk)), f"{scratch}/b")
+    assert _sorted(merged) == want
     # Replaying merged extracts changes nothing.
-    assert table.merge(wi) == 0
-    assert _sorted(table.history()) == _sorted(at_once)
-
-
-def test_side_table_keeps_null_ids_once(spark, small_dir, scratch):
-    wi = _extracts(spark, small_dir)
-    table = HistoryTable(spark, f"{scratch}/h", wi.schema)
-    table.merge(wi)
-    side = table.side_rows()
-    expected = wi.filter(F.col("id").isNull()).dropDuplicates(["source_file", "source_row"]).count()
-    assert side.count() == expected
+    assert _sorted(merge_extract_history(spark, wi.filter(F.col("source_file").isin(files[3:6])), f"{scratch}/b")) == want
+    side = spark.read.parquet(f"{scratch}/b/without_id")
+    assert side.count() == wi.filter(F.col("id").isNull()).dropDuplicates(["source_file", "source_row"]).count()
 
 
-def test_resume_after_stop_before_commit(spark, small_dir, scratch):
-    wi = _extracts(spark, small_dir)
+def test_resume_after_a_stop(spark, small_dir, scratch):
+    wi = jobs.work_items(spark, small_dir)
     files = sorted(r[0] for r in wi.select("source_file").distinct().collect())
-    table = HistoryTable(spark, f"{scratch}/h", wi.schema)
-    table.merge(wi.filter(F.col("source_file").isin(files[:10])))
-    # A stopped run: the next version's files exist but the log was never written.
-    partial = latest_per_id(table.history().unionByName(
-        wi.filter(F.col("source_file").isin(files[10:14]) & F.col("id").isNotNull())))
-    (partial.withColumn("id_bucket", id_bucket(table.bucket_count()))
-     .write.partitionBy("id_bucket").parquet(f"{scratch}/h/data/v2-stopped"))
-    assert table.version() == 1
-    assert _sorted(table.history()) == _sorted(latest_per_id(
-        wi.filter(F.col("source_file").isin(files[:10]))))
-    table.merge(wi)
-    assert table.version() == 2
-    assert _sorted(table.history()) == _sorted(latest_per_id(wi))
-
-
-def test_merge_rewrites_only_touched_buckets(spark, small_dir, scratch):
-    wi = _extracts(spark, small_dir)
-    table = HistoryTable(spark, f"{scratch}/h", wi.schema, buckets=16)
-    table.merge(wi)
-    before = set(table._bucket_paths())
-    # A new extract whose items all fall in one bucket: a copy of one item,
-    # extracted later (made up for the test).
-    one = (wi.filter(F.col("id").isNotNull()).orderBy("id", "source_file", "source_row").limit(1)
-           .withColumn("source_file", F.lit("zz_late_extract"))
-           .withColumn("extracted_at", F.col("extracted_at") + F.expr("INTERVAL 1 DAY")))
-    assert table.merge(one) == 1
-    after = set(table._bucket_paths())
-    assert len(before) == len(after)
-    assert len(after - before) == 1
-    assert _sorted(table.history()) == _sorted(latest_per_id(wi.unionByName(one)))
-
-
-def test_merge_shuffles_the_history_by_id_and_by_bucket(spark, small_dir, scratch):
-    wi = _extracts(spark, small_dir)
-    table = HistoryTable(spark, f"{scratch}/h", wi.schema, buckets=8)
-    table.merge(wi.filter(F.col("source_file") < "m"))
-    base = table._read(table._bucket_paths()).withColumn("id_bucket", id_bucket(8))
-    merged = by_bucket(latest_per_id(base.unionByName(wi.withColumn("id_bucket", id_bucket(8))), key=("id_bucket", "id")))
-    plan = merged._jdf.queryExecution().executedPlan().toString()
-    # One exchange to find the latest states, one that gathers buckets and may split them.
-    assert plan.count("Exchange hashpartitioning") == 2 and "REBALANCE_PARTITIONS_BY_COL" in plan
+    merge_extract_history(spark, wi.filter(F.col("source_file").isin(files[:10])), scratch)
+    # A stopped run: some extracts were stored, the tables were not yet written.
+    add_extracts(wi.filter(F.col("source_file").isin(files[10:14])), f"{scratch}/extracts")
+    assert _sorted(merge_extract_history(spark, wi.filter(F.col("source_file").isin(files[10:])), scratch)) == _sorted(latest_per_id(wi))
 
 
 def test_snapshot_after_last_extract_equals_history(spark, small_dir):
-    wi = _extracts(spark, small_dir)
+    wi = jobs.work_items(spark, small_dir)
     assert _sorted(snapshot_as_of(wi, "2100-01-01 00:00:00")) == _sorted(latest_per_id(wi))

@@ -11,7 +11,6 @@ from worklens.plans import jobs
 from worklens.streaming import (
     category_counts_table,
     classified_append,
-    compact_hourly_partials,
     hourly_extract_counts,
     deduplicated_append,
     open_backlog_state,
@@ -91,45 +90,15 @@ def test_running_counts_and_backlog(spark, small_dir, scratch):
     assert _sorted(backlog) == _sorted(H.open_backlog(H.latest_per_id(wi)))
 
 
-def test_backlog_replay_from_a_lost_checkpoint_changes_nothing(spark, small_dir, scratch):
+def test_hourly_counts_over_two_waves(spark, small_dir, scratch):
     def wave(landing):
-        run_until_caught_up(open_backlog_state(_stream(spark, landing), f"{scratch}/state", f"{scratch}/c1"))
-
-    wi = _waves(spark, small_dir, scratch, wave)
-    before = _sorted(open_backlog_result(spark, f"{scratch}/state"))
-    # A new checkpoint makes the stream hand every landed file over again.
-    run_until_caught_up(open_backlog_state(_stream(spark, f"{scratch}/landing"),
-                                           f"{scratch}/state", f"{scratch}/c2"))
-    assert _sorted(open_backlog_result(spark, f"{scratch}/state")) == before
-    assert before == _sorted(H.open_backlog(H.latest_per_id(wi)))
-
-
-def test_hourly_counts_with_compaction_between_waves(spark, small_dir, scratch):
-    partials, compacted = f"{scratch}/partials", f"{scratch}/compacted"
-
-    def wave(landing):
-        run_until_caught_up(hourly_extract_counts(_stream(spark, landing), partials, f"{scratch}/c1"))
-        compact_hourly_partials(spark, partials, compacted)
+        run_until_caught_up(hourly_extract_counts(_stream(spark, landing), f"{scratch}/partials", f"{scratch}/c1"))
 
     wi = _waves(spark, small_dir, scratch, wave)
     want = _sorted(wi.groupBy(F.window("extracted_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_distinct("id").cast("bigint").alias("ids")))
-    assert _sorted(hourly_counts_result(spark, partials)) == want
-    assert _sorted(hourly_counts_result(spark, partials, compacted)) == want
-    # Batches landed after the last compaction are added to it: a copy of
-    # the first extract under a new file name (made up for the test).
-    first = sorted(r[0] for r in wi.select("source_file").distinct().collect())[0]
-    copy = wi.filter(F.col("source_file") == first).withColumn("source_file", F.lit("zz_copy"))
-    copy.coalesce(1).write.parquet(f"{scratch}/landing/extract_copy")
-    run_until_caught_up(hourly_extract_counts(_stream(spark, f"{scratch}/landing"), partials,
-                                              f"{scratch}/c1"))
-    both = wi.unionByName(copy)
-    want = _sorted(both.groupBy(F.window("extracted_at", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct("id").cast("bigint").alias("ids")))
-    assert _sorted(hourly_counts_result(spark, partials)) == want
-    assert _sorted(hourly_counts_result(spark, partials, compacted)) == want
+    assert _sorted(hourly_counts_result(spark, f"{scratch}/partials")) == want
 
 
 def test_jobs_stream_a_table_of_several_files(spark, small_dir, scratch):
@@ -140,5 +109,5 @@ def test_jobs_stream_a_table_of_several_files(spark, small_dir, scratch):
     want = _sorted(H.open_backlog(H.latest_per_id(wi)))
     # One file for each batch.
     stream = read_extract_stream(spark, f"{scratch}/work_items.parquet", max_files_per_trigger=1)
-    run_until_caught_up(open_backlog_state(stream, f"{scratch}/state", f"{scratch}/ckpt", buckets=4))
+    run_until_caught_up(open_backlog_state(stream, f"{scratch}/state", f"{scratch}/ckpt"))
     assert _sorted(open_backlog_result(spark, f"{scratch}/state")) == want

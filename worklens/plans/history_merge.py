@@ -1,31 +1,11 @@
-"""Resumable merge of monthly extracts into a work-item history table.
+"""The latest state of every work item, from extracts that arrive one by one.
 
-The history holds one row per id (its latest state), spread over a fixed
-number of hash buckets of the id.  A merge rewrites only the buckets that its
-extracts touch, so its cost follows the size of the new extracts and of the
-buckets they land in, not the size of the whole history.
-
-Layout under the history root (any shared file system Spark can write):
-
-* ``data/v<N>-<attempt>/id_bucket=<k>``: bucket ``k`` as rewritten by merge N;
-* ``data/v<N>-<attempt>/side``: rows without an id landed by merge N, once per
-  physical row;
-* ``data/v<N>-<attempt>/files``: the extract files that merge N took in;
-* ``log``: one row per committed merge: version, attempt, bucket count and the
-  buckets rewritten.
-
-Every run writes into a folder of its own (``attempt`` is a fresh token) and
-appends its log row last.  The log row is the commit: a run stopped earlier
-leaves a folder that no log row names, which readers ignore and the next run
-does not touch, so no extract is lost or merged twice and no committed file is
-ever overwritten.  A bucket's current files are those of the latest committed
-merge that rewrote it.  Replaying a logged extract changes nothing, and
-because the latest state is a ``max_by`` over a total order, merging extracts
-one by one, in any order or all at once gives the same table.
+Each extract is a partition of its own under the history's folder.  Merging an extract
+writes only its partition, so a replay or a run after a stop replaces what was there and
+nothing is lost or counted twice.  The latest state is one aggregation over the extracts,
+in which their order of arrival plays no part.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,20 +13,6 @@ from pyspark.errors import AnalysisException
 
 from worklens.operators.history import latest_per_id
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("attempt", T.StringType(), False),
-    T.StructField("bucket_count", T.IntegerType(), False),
-    T.StructField("buckets", T.ArrayType(T.IntegerType(), False), False),
-])
-
-_FILES = "source_file string"
-
-# Hash buckets of a new history: the unit that a merge rewrites.
-DEFAULT_BUCKETS = 64
-
-_BUCKET = "id_bucket"
-
 
 def read_if_present(spark: SparkSession, schema: T.StructType, path: str):
     """The Parquet table at ``path`` with ``schema``, or None when nothing is there."""
@@ -56,133 +22,32 @@ def read_if_present(spark: SparkSession, schema: T.StructType, path: str):
         return None
 
 
-def id_bucket(bucket_count: int, key: str = "id"):
-    """Hash bucket (0 .. bucket_count-1) of the id column."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(bucket_count)).cast("int")
-
-
-def by_bucket(rows: DataFrame) -> DataFrame:
-    """Rows of one bucket together, a large bucket split over several tasks."""
-    return rows.hint("rebalance", F.col(_BUCKET))
-
-
-class HistoryTable:
-    """A work-item history kept under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.requested_buckets = buckets
-
-    def _log(self) -> DataFrame:
-        log = read_if_present(self.spark, LOG_SCHEMA, f"{self.root}/log")
-        return log if log is not None else self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def _commits(self):
-        """(version, attempt, bucket_count) of every committed merge, in order.
-
-        One small row per merge reaches the driver."""
-        rows = self._log().select("version", "attempt", "bucket_count").collect()
-        return sorted((int(r[0]), r[1], int(r[2])) for r in rows)
-
-    def _folder(self, version: int, attempt: str) -> str:
-        return f"{self.root}/data/v{version}-{attempt}"
-
-    def bucket_count(self) -> int:
-        """Buckets of this history: fixed by its first merge."""
-        commits = self._commits()
-        return commits[0][2] if commits else self.requested_buckets
-
-    def version(self) -> int:
-        commits = self._commits()
-        return commits[-1][0] if commits else 0
-
-    def merged_files(self) -> DataFrame:
-        """Extract files already merged (one row per file)."""
-        paths = [f"{self._folder(v, a)}/files" for v, a, _ in self._commits()]
-        if not paths:
-            return self.spark.createDataFrame([], _FILES)
-        return self.spark.read.schema(_FILES).parquet(*paths).distinct()
-
-    def _bucket_paths(self, only=None):
-        """Folder of each bucket's current files, from the latest merge that
-        rewrote it (at most one path per bucket reaches the driver)."""
-        owners = (self._log().select("version", "attempt", F.explode("buckets").alias("bucket"))
-                  .groupBy("bucket")
-                  .agg(F.max_by(F.struct("version", "attempt"), "version").alias("owner")))
-        if only is not None:
-            owners = owners.filter(F.col("bucket").isin(list(only)))
-        return sorted(f"{self._folder(r['owner']['version'], r['owner']['attempt'])}/{_BUCKET}={r['bucket']}"
-                      for r in owners.collect())
-
-    def _read(self, paths) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def add_extracts(extracts: DataFrame, path: str, part: str = "source_file") -> None:
+    """Store the rows of ``extracts`` under ``path``, one partition for each value of
+    ``part``; those that are there already are replaced.  Each part must be given whole."""
+    (extracts.withColumn("part", F.col(part).cast("string")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path))
 
-    def history(self) -> DataFrame:
-        """The latest committed history table (empty before the first merge)."""
-        return self._read(self._bucket_paths())
 
-    def side_rows(self) -> DataFrame:
-        """Rows without an id, once per physical row, from all committed merges."""
-        rows = self._read([f"{self._folder(v, a)}/side" for v, a, _ in self._commits()])
-        return rows.dropDuplicates(["source_file", "source_row"])
+def stored_extracts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows stored under ``path``; none before the first extract."""
+    rows = read_if_present(spark, schema, path)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
-    def merge(self, extracts: DataFrame, again: bool = False) -> int:
-        """Merge every extract of ``extracts`` not merged yet; returns the
-        number of extract files merged by this call.
 
-        With ``again``, files merged before are merged once more: for a caller
-        that may hand over one file in several parts.  Rows seen before change
-        nothing."""
-        commits = self._commits()
-        buckets = commits[0][2] if commits else self.requested_buckets
-        version = (commits[-1][0] if commits else 0) + 1
-        pending = extracts
-        if not again:
-            merged = self.merged_files().withColumnRenamed("source_file", "merged_file")
-            pending = extracts.join(merged, F.col("source_file").eqNullSafe(F.col("merged_file")), "left_anti")
-        pending = pending.withColumn(_BUCKET, F.when(F.col("id").isNotNull(), id_bucket(buckets)))
-        # At most one number for each bucket reaches the driver.
-        found = [r[0] for r in pending.select(_BUCKET).distinct().collect()]
-        if not found:
-            return 0
-        touched = sorted(b for b in found if b is not None)
-        attempt = uuid.uuid4().hex[:12]
-        folder = self._folder(version, attempt)
-        if touched:
-            base = self._read(self._bucket_paths(touched)).withColumn(_BUCKET, id_bucket(buckets))
-            by_bucket(latest_per_id(base.unionByName(pending), key=(_BUCKET, "id"))).write.partitionBy(_BUCKET).parquet(folder)
-        side = (pending.filter(F.col("id").isNull()).drop(_BUCKET)
-                .dropDuplicates(["source_file", "source_row"]))
-        side.write.parquet(f"{folder}/side")
-        pending.select("source_file").distinct().write.parquet(f"{folder}/files")
-        log_row = self.spark.createDataFrame([(version, attempt, buckets, touched)], LOG_SCHEMA)
-        log_row.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
-        return self.spark.read.schema(_FILES).parquet(f"{folder}/files").count()
+def rows_without_id(extracts: DataFrame) -> DataFrame:
+    """The rows that have no id and so no history, once for each physical row."""
+    return extracts.filter(F.col("id").isNull()).dropDuplicates(["source_file", "source_row"])
 
 
-def merge_extract_history(spark: SparkSession, work_items: DataFrame, root: str,
-                          files_per_merge: int = None,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``work_items`` extract by extract into the history under ``root``.
+def merge_extract_history(spark: SparkSession, work_items: DataFrame, root: str) -> DataFrame:
+    """Merge the extracts in ``work_items`` into the history under ``root``.
 
-    With ``files_per_merge`` the pending extracts are merged in groups of that
-    many files (in file-name order), each group one committed version; without
-    it they are merged at once.  ``buckets`` sets the hash buckets of a new
-    history (an existing one keeps its own).  Returns the resulting history
-    table.
+    Writes the latest states as table ``latest`` and the rows without an id as
+    table ``without_id``, and returns the former.
     """
-    table = HistoryTable(spark, root, work_items.schema, buckets)
-    if files_per_merge:
-        pending = work_items.join(table.merged_files(), "source_file", "left_anti")
-        files = sorted(r[0] for r in pending.select("source_file").distinct().collect())
-        for i in range(0, len(files), files_per_merge):
-            group = files[i:i + files_per_merge]
-            table.merge(work_items.filter(F.col("source_file").isin(group)))
-    else:
-        table.merge(work_items)
-    return table.history()
+    add_extracts(work_items, f"{root}/extracts")
+    extracts = stored_extracts(spark, f"{root}/extracts", work_items.schema)
+    rows_without_id(extracts).write.mode("overwrite").parquet(f"{root}/without_id")
+    latest_per_id(extracts).write.mode("overwrite").parquet(f"{root}/latest")
+    return spark.read.schema(work_items.schema).parquet(f"{root}/latest")

@@ -14,12 +14,11 @@ from worklens.streaming.queries import (
     deduplicated_append,
     category_counts_table,
     hourly_extract_counts,
-    compact_hourly_partials,
     open_backlog_state,
 )
 
 __all__ = [
     "read_extract_stream", "run_until_caught_up", "classified_append", "phrase_filter_append",
-    "deduplicated_append", "category_counts_table", "hourly_extract_counts", "compact_hourly_partials",
+    "deduplicated_append", "category_counts_table", "hourly_extract_counts",
     "open_backlog_state",
 ]

@@ -1,7 +1,5 @@
 """Streaming queries over arriving work-item extracts."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +8,7 @@ from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
 from worklens.operators import history as H
 from worklens.operators import prepare as P
 from worklens.operators import quality as Q
-from worklens.plans.history_merge import DEFAULT_BUCKETS, HistoryTable, read_if_present
+from worklens.plans.history_merge import add_extracts, stored_extracts
 from worklens.schema import WORK_ITEM_SCHEMA
 
 
@@ -98,8 +96,7 @@ def hourly_extract_counts(stream: DataFrame, partials: str, checkpoint: str):
     Each micro-batch writes its own ``batch_id`` partition with dynamic
     overwrite, so a replay replaces exactly what it wrote before; late rows
     simply add partials to old windows.  ``hourly_counts_result`` rolls the
-    partials up into rows and distinct ids per window;
-    ``compact_hourly_partials`` bounds what it has to read.  Keep one
+    partials up into rows and distinct ids per window.  Keep one
     checkpoint per partials folder: batch ids start again with a new one.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -112,92 +109,28 @@ def hourly_extract_counts(stream: DataFrame, partials: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).foreachBatch(write))
 
 
-_COMPACTION_LOG = T.StructType([
-    T.StructField("upto_batch", T.LongType(), False),
-    T.StructField("attempt", T.StringType(), False),
-])
-
-
-def _latest_compaction(spark: SparkSession, compacted: str):
-    """(upto_batch, folder) of the latest committed compaction, or None."""
-    log = read_if_present(spark, _COMPACTION_LOG, f"{compacted}/log")
-    if log is None:
-        return None
-    row = log.orderBy(F.col("upto_batch").desc()).first()
-    if row is None:
-        return None
-    return int(row[0]), f"{compacted}/upto={row[0]}-{row[1]}"
-
-
-def _current_partials(spark: SparkSession, partials: str, compacted: str = None) -> DataFrame:
-    """Partial counts per (window, id): the latest compaction, if any, plus
-    the batches landed after it (read by partition pruning on ``batch_id``)."""
-    df = read_if_present(spark, _PARTIAL_SCHEMA, partials)
-    if df is None:
-        df = spark.createDataFrame([], _PARTIAL_SCHEMA)
-    done = _latest_compaction(spark, compacted) if compacted else None
-    if done is None:
-        return df
-    upto, folder = done
-    rolled = spark.read.schema(_PARTIAL_SCHEMA).parquet(folder)
-    return rolled.unionByName(df.filter(F.col("batch_id") > upto))
-
-
-def compact_hourly_partials(spark: SparkSession, partials: str, compacted: str) -> int:
-    """Roll every partial landed so far into one row per (window, id).
-
-    The rolled-up counts go to a folder of their own under ``compacted`` and
-    are committed by appending a log row last; ``hourly_counts_result`` with
-    the same ``compacted`` folder then reads them instead of the batches they
-    cover, so its work stays bounded by the distinct (window, id) pairs plus
-    the batches landed since.  Landed batches are left in place (a retention
-    policy may remove those below the committed ``upto_batch``).  Returns the
-    last batch id covered, or -1 when nothing has landed.
-    """
-    current = _current_partials(spark, partials, compacted)
-    last = current.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return -1
-    rolled = (current.filter(F.col("batch_id") <= last)
-              .groupBy("window_start", "id").agg(F.sum("rows").cast("bigint").alias("rows"))
-              .withColumn("batch_id", F.lit(last).cast("bigint")))
-    attempt = uuid.uuid4().hex[:12]
-    rolled.write.parquet(f"{compacted}/upto={last}-{attempt}")
-    spark.createDataFrame([(int(last), attempt)], _COMPACTION_LOG).coalesce(1).write.mode(
-        "append").parquet(f"{compacted}/log")
-    return int(last)
-
-
-def hourly_counts_result(spark: SparkSession, partials: str, compacted: str = None) -> DataFrame:
-    """Rows and distinct non-null ids per one-hour window from the partials
-    (and from their latest compaction under ``compacted``, when given)."""
-    df = _current_partials(spark, partials, compacted)
+def hourly_counts_result(spark: SparkSession, partials: str) -> DataFrame:
+    """Rows and distinct non-null ids per one-hour window from the partials."""
+    df = stored_extracts(spark, partials, _PARTIAL_SCHEMA)
     return df.groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"),
         F.count_distinct("id").cast("bigint").alias("ids"))
 
 
-def latest_state_table(spark: SparkSession, root: str, schema=WORK_ITEM_SCHEMA) -> DataFrame:
-    """The committed latest state per id kept by ``open_backlog_state``."""
-    return HistoryTable(spark, root, schema).history()
-
+def open_backlog_state(stream: DataFrame, root: str, checkpoint: str):
+    """Writer that keeps the states of every work item under ``root``.
 
-def open_backlog_state(stream: DataFrame, root: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS):
-    """Writer that keeps the latest state of every work item under ``root``.
-
-    Each micro-batch is merged into a bucketed history (see
-    ``plans.history_merge``) with the same ``max_by`` rule as the batch merge:
-    the latest extraction wins, and an older row arriving late never replaces
-    a newer one.  A batch rewrites only the id buckets it touches.  One
-    extract may arrive in several batches, and a replayed batch changes nothing.
+    Each micro-batch lands the latest state of its items in a partition of its own,
+    which a replay replaces.  ``open_backlog_result`` picks the latest of them with the
+    same rule as the batch job, so an older row arriving late never counts.  Keep one
+    checkpoint per folder: batch ids start again with a new one.
     """
-    spark = stream.sparkSession
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        HistoryTable(spark, root, batch.schema, buckets).merge(batch, again=True)
+        latest = H.latest_backlog_states(batch).withColumn("batch", F.lit(batch_id))
+        add_extracts(latest, root, "batch")
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
 def open_backlog_result(spark: SparkSession, root: str, as_of: float = BACKLOG_AS_OF) -> DataFrame:
-    return H.open_backlog(latest_state_table(spark, root), as_of)
+    return H.open_backlog(H.latest_backlog_states(stored_extracts(spark, root, WORK_ITEM_SCHEMA)), as_of)
