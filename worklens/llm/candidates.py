@@ -37,20 +37,22 @@ def links_among(posts: DataFrame, percent: int, verified: Callable[[DataFrame],
     marks that pass ``may_link``.  ``verified`` takes pairs (a, b, size_a, size_b)
     and returns (a, b) of those that are similar.
 
-    In each of the ``rounds``, every group (at first every id) is compared with one
-    representative of those it shares tokens with.  After that only ids of different
-    groups are compared, so a large group of copies costs about one comparison for
-    each copy.  More rounds change the cost, not the result.
+    In each of the ``rounds``, every group (at first every id) is compared with a member
+    of one of those it shares tokens with, another one each time.  Tokens of a single group are then left out, so
+    a large group of copies costs about one comparison for each copy.  At last, what is
+    still apart is compared as a whole.  More rounds change the cost, not the result.
     """
     close = may_link or (lambda one, two: F.lit(True))
-    # Sizes in one band are close enough to each other.
-    band = F.floor(F.log(F.col("size").cast("double")) / float(-math.log(percent / 100)))
-    posts = posts.withColumn("band", band)
-    grouped, found = posts.withColumn("component", F.col("id")), None
-    for _ in range(rounds):
-        first = stored(grouped.groupBy("token", "band").agg(
-            F.min(F.struct("component", "id", "size", "mark")).alias("first")), "first-of-token")
-        nearest = (grouped.join(first, ["token", "band"]).filter("first.component < component")
+    # Sizes in one band are close enough to each other.  Every second time the bands
+    # lie across the former ones, to compare what these part.
+    band = F.log(F.col("size").cast("double")) / float(-math.log(percent / 100))
+    open_posts, found = posts.withColumn("component", F.col("id")), None
+    for turn in range(rounds):
+        open_posts = open_posts.withColumn("band", F.floor(band + turn % 2 / 2))
+        place = [(F.xxhash64(c, F.lit(turn)) if turn else F.col(c)).alias(f"{c}_place") for c in ("component", "id")]
+        first = stored(open_posts.groupBy("token", "band").agg(
+            F.min(F.struct(*place, "component", "id", "size", "mark")).alias("first")), "first-of-token")
+        nearest = (open_posts.join(first, ["token", "band"]).filter("first.component <> component")
                    .filter(close(F.col("first.mark"), F.col("mark")))
                    .groupBy("component", F.col("first.id").alias("a"), F.col("id").alias("b"),
                             F.col("first.size").alias("size_a"), F.col("size").alias("size_b")).count()
@@ -59,12 +61,11 @@ def links_among(posts: DataFrame, percent: int, verified: Callable[[DataFrame],
         links = verified(nearest)
         found = links if found is None else found.unionByName(links)
         groups = link_components(found).select("id", F.col("component").alias("group"))
-        grouped = stored(posts.join(groups, "id", "left").withColumn("component", F.coalesce("group", "id")).drop("group"),
+        grouped = stored(open_posts.join(groups, "id", "left").withColumn("component", F.coalesce("group", "id")).drop("group"),
                          "grouped-postings")
-
-    split = stored(grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("token"), "split-tokens")
-    open_posts = stored(grouped.join(split, "token"), "open-postings")
+        split = stored(grouped.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                       .filter("low < high").select("token"), "split-tokens")
+        open_posts = stored(grouped.join(split, "token"), "open-postings")
     a, b = (open_posts.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "size", "mark", "component"))) for x in "ab")
     across = (a.join(b, "token").filter("component_a < component_b").filter(close(F.col("mark_a"), F.col("mark_b")))
               .filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))

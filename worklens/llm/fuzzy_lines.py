@@ -4,7 +4,8 @@ Lines are compared in lower case without punctuation.  Equal ones count as one.
 The others are candidates if they share a token, which makes finding them a join.
 A token is made of several MinHash values of a line's words, so lines that have
 most of their text in common nearly always share one of their tokens, and others
-hardly ever do.  Candidates are linked if their edit similarity is high.
+hardly ever do.  Words that the whole corpus is full of tell little about a line and
+count only where it has no others.  Candidates are linked if their edit similarity is high.
 """
 
 import numpy as np
@@ -13,26 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.candidates import links_among
-from worklens.llm.words import BASE, hash_spans, mix, plain, slices, word_bounds
+from worklens.llm.near_copies import common_cells
+from worklens.llm.words import BASE, hash_spans, mix, ngrams, plain, slices, word_bounds
 from worklens.operators.graph import link_components
 from worklens.session import stored
 
 #: Tokens of a line, and the MinHash values that each is made of.
 TOKENS, VALUES = 16, 4
 #: A line's mark has one bit of each MinHash value; in so many bits those of close lines may differ.
-BITS = 22
+BITS = 18
 #: Bytes from which on a word counts twice, and four times, as much as a short one.
 LONG = (4, 6)
+#: A rare word counts 2 ** RARE times as much as one that the corpus is full of.
+RARE = 8
 
 _FACTORS = mix(np.arange(1, TOKENS * VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def sketches(words: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sketches(words: np.ndarray, sizes: np.ndarray, first: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens (32 bits each, a row for each line) and the mark of every line, from
-    the hashes and sizes of all words; ``first`` has the first word of every line."""
+    the hashes and sizes of all words; ``first`` has the first word of every line and
+    ``level`` is what ``common_cells`` gives for single words."""
     # A halved hash is the smallest of its line twice as often.  Long words hold more
     # of the text, and fewer lines have them by chance.
     halved = np.searchsorted(LONG, sizes, "right").astype(np.uint64)
+    halved += np.uint64(RARE) * (level[ngrams(words, 1) >> np.uint64(44)] == 0)
     tokens, marks = np.zeros((TOKENS, len(first)), dtype=np.uint64), np.zeros(len(first), dtype=np.uint64)
     for k, factor in enumerate(_FACTORS):
         least = np.minimum.reduceat((words * factor) >> halved, first)
@@ -41,7 +47,7 @@ def sketches(words: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[n
     return np.ascontiguousarray((tokens >> np.uint64(32)).astype(np.uint32).T), marks
 
 
-def _marked_lines(texts: pa.Array):
+def _marked_lines(texts: pa.Array, level: np.ndarray):
     """(row, line number, hash, tokens, mark, bytes) of every line with a word, as arrays."""
     flat = plain(texts)
     offsets = np.frombuffer(flat.buffers()[1], dtype=np.int64)[flat.offset:flat.offset + len(flat) + 1]
@@ -62,14 +68,16 @@ def _marked_lines(texts: pa.Array):
     row = np.searchsorted(offsets, begin, "right") - 1
     number = np.searchsorted(breaks, begin, "right") - np.searchsorted(breaks, offsets[row], "right")
     size = np.add.reduceat(ends - starts + 1, first) - 1
-    return row, number, whole, *sketches(words, ends - starts, first), size
+    return row, number, whole, *sketches(words, ends - starts, first, level), size
 
 
 def _found(documents: DataFrame) -> DataFrame:
     """Every line with a word: (doc_id, line, id, size, mark, tokens); equal lines have one id."""
+    level = documents.sparkSession.sparkContext.broadcast(common_cells(documents, 1, True))  # of fixed size
+
     def find(batches):
         for batch in (part for whole in batches for part in slices(whole, 1)):
-            row, number, whole, tokens, marks, size = _marked_lines(batch.column(1))
+            row, number, whole, tokens, marks, size = _marked_lines(batch.column(1), level.value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(whole.view(np.int64)),
                  pa.array(size, pa.int32()), pa.array(marks.view(np.int64)), pa.array([x.tobytes() for x in tokens], pa.binary())],
@@ -132,7 +140,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         return stored(edits.filter("levenshtein(one, two, most) >= 0").select("a", "b"), "close-lines")
 
     few_bits = lambda one, two: F.bit_count(one.bitwiseXOR(two)) <= BITS
-    groups = link_components(links_among(posts, percent, verified, few_bits, rounds=2))
+    groups = link_components(links_among(posts, percent, verified, few_bits, rounds=4))
     group = F.coalesce("component", "id")
     kept = stored(distinct.join(groups, "id", "left").groupBy(group.alias("group")).agg(F.min("first").alias("kept")), "kept-lines")
     named = stored(lines.join(groups, "id", "left").select("doc_id", "line", group.alias("group")), "grouped-lines")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.candidates import links_among, rows_of, shared_tokens
-from worklens.llm.words import mix, ngrams, shingle_sets, words
+from worklens.llm.words import mix, ngrams, shingle_sets, slices, words
 from worklens.operators.graph import link_components
 from worklens.session import stored
 
@@ -28,7 +28,7 @@ COMMON_CELLS = 1 << 17
 SECOND_SHARE = 4
 
 
-def _common(documents: DataFrame, n: int, lower: bool) -> np.ndarray:
+def common_cells(documents: DataFrame, n: int, lower: bool) -> np.ndarray:
     """How common shingles are, by cell of their hash: 0 for the rest, else the
     logarithm of the count.  The table has a fixed size whatever the corpus."""
     def count(batches):
@@ -54,10 +54,10 @@ def _least(size, percent: int):
 def _sketches(documents: DataFrame, n: int, percent: int, lower: bool) -> DataFrame:
     """Per document the size and digest of its set, its first tokens under both
     orders, and which of 256 cells an odd number of its tokens falls into."""
-    level = documents.sparkSession.sparkContext.broadcast(_common(documents, n, lower))
+    level = documents.sparkSession.sparkContext.broadcast(common_cells(documents, n, lower))
 
     def sketch(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             rows = []
             for doc_id, tokens in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), n, lower)):
                 rank = level.value[tokens >> np.uint64(44)]
@@ -134,7 +134,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, n: int,
         return 100 * shared >= percent * (size_a + size_b - shared)
 
     def sets(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x.tobytes() for x in shingle_sets(batch.column(1), n, lower)], pa.binary())],
                 ["id", "tokens"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer single text is handled alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -43,7 +43,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
         kept = np.full(size, base, dtype=np.uint64)
         kept[0] = 1
         kept = np.multiply.accumulate(kept)
-        if size <= 2 * CHUNK_BYTES:
+        if size <= 8 * CHUNK_BYTES:
             _powers[int(base)] = kept
     return kept[:n]
 
