@@ -250,3 +250,20 @@ def test_empty_tables(spark):
     for result in (near_copies(none), without_repeats(none), contained_items(none, items), without_repeated_lines(none),
                    pack(none, os.environ["TOKENIZER_DIR"]), identified(none, learn(none.selectExpr("text", "id as lang")))):
         assert result.count() == 0
+
+
+def test_class_names_that_only_mention_a_sidebar(spark):
+    """Made-up pages: the article lies in containers that say what the page has or lacks."""
+    body = "words of the article " * 8
+    pages = [f"<main class='content no-sidebar'><p>{body}</main><div class=sidebar>Links</div>",
+             f"<div class='page has-sidebar'><article><p>{body}</article><div class='left-sidebar'>Links</div></div>",
+             f"<div class='site-header'>Site</div><article><div class='post-header'><h1>Title</h1></div><p>{body}</article>"]
+    rows = [(k, f"http://host{k}/", page) for k, page in enumerate(pages)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {0: body.strip(), 1: body.strip(), 2: f"Title\n{body.strip()}"}
+
+
+def test_number_signs_are_no_letters(spark):
+    documents = spark.createDataFrame([(1, "some words here", "en"), (2, "\u00bd \u00b2", None), (3, "\u00bd a", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in identified(documents, learn(documents)).collect()}
+    assert found == {1: "en", 2: "und", 3: "en"}

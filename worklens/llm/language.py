@@ -127,7 +127,8 @@ def identified(documents: DataFrame, model: dict) -> DataFrame:
             found, sure = [], []
             for text in batch.column(at):
                 words = WORD.findall((text.as_py() or "").lower())
-                if not words or not langs:
+                # Number signs such as \u00bd count as parts of words, but are no letters.
+                if not langs or not any(sign.isalpha() for word in words for sign in word):
                     found.append(UNDETERMINED)
                     sure.append(0.0)
                     continue

@@ -36,8 +36,11 @@ _ASIDE = frozenset("nav footer aside form dialog menu".split())
 #: Parts of class names, ids and roles that mark what is not the article.
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alerts?|popup|modal|overlay|nav|navbar|navigation|"
-    r"menu|breadcrumbs?|sidebar|side|aside|header|masthead|footer|foot|comments?|replies|respond|disqus|related|recommended|share|sharing|"
+    r"menu|breadcrumbs?|sidebar|side|aside|footer|foot|comments?|replies|respond|disqus|related|recommended|share|sharing|"
     r"social|newsletter|subscribe|signup|login|search|widgets?|pagination|pager|toolbar|complementary|contentinfo)(?:$|[\s_-])", re.I)
+_HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
+#: Class names that say what a page has or lacks, such as has-sidebar, not what an element is.
+_STATES = re.compile(r"(?<!\S)(?:no|has|is|with|without|show|hide)[_-]\S*", re.I)
 
 
 def _events(html: str):
@@ -66,12 +69,15 @@ def _events(html: str):
                 yield tag[1], name, tag[3]
 
 
-def _step(name: str, attributes: str) -> tuple[str, bool]:
-    """A container's part of the path, and whether it is apart from the article."""
+def _step(name: str, attributes: str) -> tuple[str, bool, bool]:
+    """A container's part of the path, whether it is apart from the article, and
+    whether it is a header, which an article can have too."""
     named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
     classes = ".".join(sorted(re.sub(r"\d+", "0", named.get("class", "")).split())[:3])
     classes = classes.replace("/", "|")
-    return f"{name}.{classes}" if classes else name, name in _ASIDE or any(_ASIDE_NAMES.search(v) for v in named.values())
+    marks = [_STATES.sub("", value) for value in named.values()]
+    header = name == "header" or any(map(_HEADER_NAMES.search, marks))
+    return f"{name}.{classes}" if classes else name, name in _ASIDE or any(map(_ASIDE_NAMES.search, marks)), header
 
 
 def page_blocks(html: str) -> list[tuple[str, str, bool]]:
@@ -104,9 +110,9 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
                     del stack[k:]
                     break
         else:
-            step, apart = _step(name, attributes)
-            if name == "header":  # an article's own header holds its title
-                apart = not any(tag == "article" for tag, _, _ in stack)
+            step, apart, header = _step(name, attributes)
+            # An article's own header holds its title.
+            apart = apart or header and not any(tag == "article" for tag, _, _ in stack)
             stack.append((name, f"{stack[-1][1]}/{step}", stack[-1][2] or apart and name not in ("html", "body")))
     close()
     return found
