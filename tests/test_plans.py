@@ -34,6 +34,11 @@ def test_no_python_in_analytic_jobs(spark, small_dir, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_quality_profile_scans_twice(spark, small_dir):
-    """Once for all counts, once for the narrow columns that tell copies."""
-    assert _plan(jobs.quality_profile(spark, small_dir)).count("FileScan parquet") == 2
+def test_quality_profile_reads_all_columns_once(spark, small_dir):
+    """Once for the nulls; two narrow scans tell distinct texts and copies."""
+    assert _plan(jobs.quality_profile(spark, small_dir)).count("FileScan parquet") == 3
+
+
+def test_a_sample_does_not_shuffle_the_rows(spark, small_dir):
+    plan = _plan(jobs.stratified_category_sample(spark, small_dir))
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning(category" not in plan

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions import days_spent
+from worklens.session import stored
 
 
 def approx_distinct_tickets_by_plant(classified: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -53,8 +54,8 @@ def frequent_issue_texts(classified: DataFrame, report_share: float = 0.0075) ->
     text never collects in one task; the estimates are exact counts.
     """
     texts = classified.filter(F.col("work_item_text").isNotNull())
-    counts = texts.groupBy("category", "work_item_text").agg(F.count(F.lit(1)).alias("n"))
-    totals = texts.groupBy("category").agg(F.count(F.lit(1)).alias("total"))
+    counts = stored(texts.groupBy("category", "work_item_text").agg(F.count(F.lit(1)).alias("n")), "issue-counts")
+    totals = counts.groupBy("category").agg(F.sum("n").alias("total"))
     return (counts.join(totals, "category")
             .filter(F.col("n") >= F.col("total") * F.lit(report_share))
             .select("category", F.col("work_item_text").alias("issue"),

@@ -29,23 +29,24 @@ def quality_profile(df: DataFrame, identity=None) -> DataFrame:
 
     Duplicates compare all columns with null equal to null.  When ``identity``
     names columns that already identify a physical row (rows equal there are
-    copies), only those columns are shuffled to count duplicates.  All other
-    figures come from one scan, counted per plant and task text first.
+    copies), only those columns are shuffled to count duplicates.  Nulls are
+    counted in one pass over all columns, distinct texts in one over theirs.
     """
     cols = df.columns
     row_key = list(identity) if identity else cols
     texts = {"distinct_plants": "plant", "distinct_tasks": "task_text"}
-    counted = df.groupBy(*[c for c in texts.values() if c in cols]).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
-    figures = [("rows", None, F.sum("_rows"))]
-    figures += [("nulls", c, F.sum(f"_n{i}")) for i, c in enumerate(cols)]
-    figures += [(name, None, F.count_distinct(c) if c in cols else F.lit(0)) for name, c in texts.items()]
-    totals = counted.agg(*[F.coalesce(value, F.lit(0)).cast("bigint").alias(f"_v{i}")
-                           for i, (_, _, value) in enumerate(figures)])
-    profile = totals.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("metric"), F.lit(column).cast("string").alias("column_name"),
-                 F.col(f"_v{i}").alias("value")) for i, (name, column, _) in enumerate(figures)])))
+    counted = [("rows", None, F.count(F.lit(1)))]
+    counted += [("nulls", c, F.count_if(F.col(f"`{c}`").isNull())) for c in cols]
+    distinct = [(name, None, F.count_distinct(c) if c in cols else F.lit(0)) for name, c in texts.items()]
+
+    def long_form(rows, figures):
+        totals = rows.agg(*[value.cast("bigint").alias(f"_v{i}") for i, (_, _, value) in enumerate(figures)])
+        return totals.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("metric"), F.lit(column).cast("string").alias("column_name"),
+                     F.col(f"_v{i}").alias("value")) for i, (name, column, _) in enumerate(figures)])))
+
+    pairs = df.select(*[c for c in texts.values() if c in cols]).distinct()
+    profile = long_form(df, counted).unionByName(long_form(pairs, distinct))
 
     copies = df.groupBy(*[F.col(f"`{c}`") for c in row_key]).agg(F.count(F.lit(1)).alias("c"))
     duplicates = copies.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("value")).select(

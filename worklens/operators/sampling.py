@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worklens.session import stored
 
 _TWO_63 = float(2 ** 63)
 
@@ -23,7 +24,8 @@ def stratified_category_sample(classified: DataFrame, fraction: float = 0.01, se
     never missing from the review.  Adds ``sample_key``.
     """
     keyed = classified.withColumn("sample_key", sample_key(seed, *identity))
-    firsts = keyed.groupBy("category").agg(F.min("sample_key").alias("_first"))
+    # One row per category, stored first: Spark then knows how small it is and moves no other rows.
+    firsts = stored(keyed.groupBy("category").agg(F.min("sample_key").alias("_first")), "first-samples")
     joined = keyed.join(firsts, "category")
     return (joined.filter((F.col("sample_key") < F.lit(fraction))
                           | (F.col("sample_key") == F.col("_first")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
-from worklens.functions import utc_wall_clock
+from worklens.functions import contains_ci, utc_wall_clock
 from worklens.operators import directory_history as DH
 from worklens.operators import history as H
 from worklens.operators import prepare as P
@@ -146,11 +146,10 @@ def coordinator_performance(spark, root):
 
 
 def agent_performance_by_system(spark, root):
-    rows = classified_work_items(spark, root)
-    apex = R.scorecard(P.apex_subset(rows), "agent").select(F.lit("APEX").alias("system"), "*")
-    command = R.scorecard(P.command_subset(rows), "agent").select(
-        F.lit("COMMAND").alias("system"), "*")
-    return apex.unionByName(command)
+    """The scorecard with the system that the task names as a further key."""
+    systems = F.array_compact(F.array(*[F.when(contains_ci("task_text", name), F.lit(name)) for name in ("APEX", "COMMAND")]))
+    rows = classified_work_items(spark, root).withColumn("system", F.explode(systems))
+    return R.scorecard(rows, ["system", "agent"])
 
 
 def agent_monthly_scorecard(spark, root):
