@@ -140,7 +140,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         return stored(edits.filter("levenshtein(one, two, most) >= 0").select("a", "b"), "close-lines")
 
     few_bits = lambda one, two: F.bit_count(one.bitwiseXOR(two)) <= BITS
-    groups = link_components(links_among(posts, percent, verified, few_bits, rounds=4))
+    groups = link_components(links_among(posts, percent, verified, few_bits, rounds=3))
     group = F.coalesce("component", "id")
     kept = stored(distinct.join(groups, "id", "left").groupBy(group.alias("group")).agg(F.min("first").alias("kept")), "kept-lines")
     named = stored(lines.join(groups, "id", "left").select("doc_id", "line", group.alias("group")), "grouped-lines")
