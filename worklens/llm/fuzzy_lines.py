@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.llm.candidates import links_among
+from worklens.llm.edits import within
 from worklens.llm.near_copies import common_cells
 from worklens.llm.words import BASE, hash_spans, mix, ngrams, plain, slices, word_bounds
 from worklens.operators.graph import link_components
@@ -133,11 +134,16 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     wanted = distinct.join(posts.select("id").distinct(), "id").select("id", "first.doc_id", "first.line")
     texts = stored(_texts(documents, wanted), "line-texts")
 
+    def close(batches):
+        for batch in batches:
+            texts = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            alike = [within(one, two, max(len(one), len(two)) * (100 - percent) // 100) for one, two in texts]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
     def verified(pairs):
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("words").alias("one")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("words").alias("two")), "b"))
-        edits = both.withColumn("most", F.expr(f"cast(greatest(length(one), length(two)) * {100 - percent} div 100 as int)"))
-        return stored(edits.filter("levenshtein(one, two, most) >= 0").select("a", "b"), "close-lines")
+        return stored(both.select("a", "b", "one", "two").mapInArrow(close, "a long, b long"), "close-lines")
 
     few_bits = lambda one, two: F.bit_count(one.bitwiseXOR(two)) <= BITS
     groups = link_components(links_among(posts, percent, verified, few_bits, rounds=3))
