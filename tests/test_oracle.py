@@ -6,6 +6,7 @@ import os
 import pytest
 
 from worklens.plans import jobs
+from worklens.plans.incident_sql import INCIDENT_SQL
 from worklens.plans.reference_sql import ORACLE_SQL
 from worklens.plans.timeline_sql import TIMELINE_SQL
 
@@ -13,7 +14,7 @@ from conftest import data_root
 from oracle import assert_same_result, duckdb_over
 
 FOLDERS = ("sf0.001", "odd")
-SQL = {**ORACLE_SQL, **TIMELINE_SQL}
+SQL = {**ORACLE_SQL, **TIMELINE_SQL, **INCIDENT_SQL}
 _CONNECTIONS = {}
 
 

@@ -7,6 +7,8 @@ state or write tables put them in fresh folders under the session's shared
 checkpoint folder (``spark.checkpoint.dir``).
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from worklens.config import BACKLOG_AS_OF, REPORT_AGENTS
 from worklens.functions import contains_ci, utc_wall_clock
 from worklens.operators import directory_history as DH
 from worklens.operators import history as H
+from worklens.operators import incident_analysis as IA
 from worklens.operators import prepare as P
 from worklens.operators import quality as Q
 from worklens.operators import reports as R
@@ -579,3 +582,47 @@ def agent_month_change(spark, root):
     card = R.scorecard(TR.with_start_month(classified_work_items(spark, root)),
                        ["year", "month", "agent"])
     return TR.change_from_previous_month(card, ["agent"], ["tickets_processed", "avg_days_spent"])
+
+
+# -- incident analyses and tables for others ------------------------------------------------
+
+def _latest_classified(spark, root, *columns):
+    """Every item once, in its latest state, with its category."""
+    rows = work_items(spark, root).select("id", "task_text", *columns, *H.STATE_ORDER)
+    return P.categorize(H.latest_per_id(rows), task_categories(spark, root))
+
+
+def completion_time_curve(spark, root):
+    """Share of each category's incidents still open after so many days, open ones included."""
+    return IA.completion_time_curve(_latest_classified(spark, root, "object_type", "start_serial", "end_serial"))
+
+
+def ticket_incident_paths(spark, root):
+    """Which incident categories follow each other on a delivery ticket."""
+    return IA.ticket_incident_paths(_latest_classified(spark, root, "ticket", "start_serial"))
+
+
+def incident_drivers(spark, root):
+    """Plants, customers, products and other values where a category is unusually frequent."""
+    return IA.incident_drivers(stored(IA.value_counts(classified_work_items(spark, root)), "value_counts"))
+
+
+def shareable_work_items(spark, root):
+    """Work items whose customers, staff and documents are tokens, written as a table.
+
+    The session setting ``worklens.sharing.secret`` keeps tokens equal from run to run;
+    without it, every run has a random secret of its own.
+    """
+    from worklens.operators.sharing import shareable
+    secret = spark.conf.get("worklens.sharing.secret", None)
+    return stored(shareable(work_items(spark, root), secret.encode() if secret else secrets.token_bytes(32)), "shareable_work_items")
+
+
+def reporting_star_schema(spark, root):
+    """Facts and dimensions of all extracts: the earlier ones in one load, then the newest."""
+    from worklens.plans.star_schema import dimension_members, load_extracts
+    rows, out = work_items(spark, root), scratch_path(spark, "star_schema")
+    newest = rows.agg(F.max_by("source_file", "extracted_at")).first()[0]
+    load_extracts(rows.filter(F.col("source_file") != newest), out)
+    load_extracts(rows.filter(F.col("source_file") == newest), out)
+    return dimension_members(spark, out, task_categories(spark, root))
