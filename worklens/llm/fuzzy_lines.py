@@ -28,6 +28,8 @@ BITS = 18
 LONG = (4, 6)
 #: A rare word counts 2 ** RARE times as much as one that the corpus is full of.
 RARE = 8
+#: Tokens that lines share are marked in a bitmap of 2 ** CELLS bits (8 MB).
+CELLS = 26
 
 _FACTORS = mix(np.arange(1, TOKENS * VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -87,25 +89,43 @@ def _found(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(find, "doc_id long, line int, id long, size int, mark long, tokens binary")
 
 
-def _tokens(lines: DataFrame) -> DataFrame:
-    """(token, id, size, mark): the tokens of every distinct line."""
+def _cell(token):
+    """A token's place among 2 ** CELLS, of numpy arrays and of columns of positive longs."""
+    return (token % 2**32 + (token - token % 2**32) / 2**32 * 0x9E3779B1) % 2**CELLS
+
+
+def _tokens(lines: DataFrame, wanted=None) -> DataFrame:
+    """(token, id, size, mark): the tokens of every distinct line.  With ``wanted``, a broadcast
+    bitmap of cells, only those whose cell is set."""
     def spread(batches):
         for batch in batches:
             tokens = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype=np.uint32).reshape(-1, TOKENS)
             for k in range(TOKENS):
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[:, k] + (np.int64(k) << 32)), *batch.columns[:3]],
-                                                 ["token", "id", "size", "mark"])
+                token = tokens[:, k] + (np.int64(k) << 32)
+                part = pa.RecordBatch.from_arrays([pa.array(token), *batch.columns[:3]], ["token", "id", "size", "mark"])
+                if wanted is not None:
+                    cell = _cell(token).astype(np.int64)
+                    part = part.filter(pa.array((wanted.value[cell >> 3] >> (cell & 7) & 1).astype(bool)))
+                yield part
 
     return lines.select("id", "size", "mark", "tokens").mapInArrow(spread, "token long, id long, size int, mark long")
 
 
-def _may_be_close(tokens: DataFrame) -> DataFrame:
-    """The rows of ``tokens`` whose token close lines may share.  Many tokens of a
+def _may_be_close(lines: DataFrame) -> DataFrame:
+    """The tokens of distinct lines that close lines may share.  Many tokens of a
     large corpus that two lines share are chance: the marks of those lines differ in too many bits."""
-    groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lines"), F.bit_and("mark").alias("all"), F.bit_or("mark").alias("any"))
+    groups = _tokens(lines).groupBy("token").agg(
+        F.count(F.lit(1)).alias("lines"), F.bit_and("mark").alias("all"), F.bit_or("mark").alias("any"))
     close = F.bit_count(F.col("all").bitwiseXOR(F.col("any"))) <= BITS
     shared = stored(groups.filter((F.col("lines") > 2) | (F.col("lines") == 2) & close).select("token"), "shared-tokens")
-    return tokens.join(shared, "token")
+    # Most tokens belong to one line.  A bitmap of fixed size, at most 2 ** (CELLS - 15) rows
+    # of 4 KB, keeps nearly all of them from being shuffled once more; the join drops the rest.
+    cell = _cell(F.col("token")).cast("long")
+    parts = shared.groupBy(F.shiftright(cell, 15).alias("part")).agg(F.bitmap_construct_agg(cell % 2**15).alias("bits")).collect()
+    bitmap = np.zeros((2**(CELLS - 15), 2**12), dtype=np.uint8)
+    for row in parts:
+        bitmap[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    return _tokens(lines, lines.sparkSession.sparkContext.broadcast(bitmap.ravel())).join(shared, "token")
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -130,7 +150,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     lines = stored(_found(documents), "lines")
     distinct = stored(lines.groupBy("id").agg(F.first("size").alias("size"), F.first("mark").alias("mark"), F.first("tokens").alias("tokens"),
                                               F.min(F.struct("doc_id", "line")).alias("first")), "distinct-lines")
-    posts = stored(_may_be_close(_tokens(distinct)), "shared-postings")
+    posts = stored(_may_be_close(distinct), "shared-postings")
     wanted = distinct.join(posts.select("id").distinct(), "id").select("id", "first.doc_id", "first.line")
     texts = stored(_texts(documents, wanted), "line-texts")
 
