@@ -15,7 +15,7 @@ from worklens.llm.fuzzy_lines import without_repeated_lines
 from worklens.llm.host_trust import Rule, judged_urls
 from worklens.llm.language import identified, learn
 from worklens.llm.main_text import main_texts
-from worklens.llm.near_copies import near_copies
+from worklens.llm.near_copies import PARTNERS, _apart, _odd_cells, _seats, near_copies
 from worklens.llm.nearest import top_products, whole_vectors
 from worklens.llm.packing import pack, plan
 from worklens.llm.repeated_passages import without_repeats
@@ -267,3 +267,24 @@ def test_number_signs_are_no_letters(spark):
     documents = spark.createDataFrame([(1, "some words here", "en"), (2, "\u00bd \u00b2", None), (3, "\u00bd a", None)], "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in identified(documents, learn(documents)).collect()}
     assert found == {1: "en", 2: "und", 3: "en"}
+
+
+def test_odd_cells_never_exceed_what_sets_differ_in():
+    rng = np.random.default_rng(3)
+    for size, new in ((300, 20), (3000, 200), (513, 510), (2000, 2000)):
+        tokens = rng.integers(0, 2**63, size + new, dtype=np.uint64)
+        # The second set is smaller, so it may have fewer cells.
+        one, two = tokens[:size], tokens[size // 20 + new // 2:size + new // 2]
+        cells = [_odd_cells(x, max(8, (len(x) - 1).bit_length())) for x in (one, two)]
+        differ = len(np.setxor1d(one, two))
+        assert _apart(*cells) == _apart(*cells[::-1]) <= differ
+        assert _apart(*cells) * 4 > min(differ, size)
+
+
+def test_tokens_travel_once_for_each_partner(spark):
+    """All that are compared with the same document share one copy of its tokens."""
+    pairs = spark.createDataFrame([(1, b) for b in range(2, 2 + PARTNERS // 2)] + [(2, 3)], "a long, b long")
+    seats = {r.doc_id: [tuple(s) for s in r.seats] for r in _seats(pairs).collect()}
+    assert seats[1] == [(1, 0, None)]
+    assert sorted(seats[3]) == [(1, 0, 3), (2, 0, 3)]
+    assert sum(map(len, seats.values())) == pairs.count() + 2
