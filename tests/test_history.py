@@ -42,3 +42,15 @@ def test_resume_after_a_stop(spark, small_dir, scratch):
 def test_snapshot_after_last_extract_equals_history(spark, small_dir):
     wi = jobs.work_items(spark, small_dir)
     assert _sorted(snapshot_as_of(wi, "2100-01-01 00:00:00")) == _sorted(latest_per_id(wi))
+
+
+def test_repeated_ids_count_copies_once_and_multiply_no_row(spark):
+    from datetime import datetime
+
+    from worklens.operators.history import repeated_ids
+    one, two = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    rows = [("a", "f", 2, one, "NEW"), ("a", "f", 2, one, "NEW"), ("a", "g", 2, two, None), ("a", "g", 3, two, "DONE"),
+            ("b", "f", 4, one, "NEW"), ("b", "f", 4, one, "NEW"), (None, "f", 5, one, "NEW"), (None, "g", 5, two, "NEW")]
+    found = repeated_ids(spark.createDataFrame(rows, "id string, source_file string, source_row long, extracted_at timestamp, object_type string"))
+    assert [tuple(r) for r in found.collect()] == [("a", 3, 2, one, two, 2)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()

@@ -61,16 +61,22 @@ def repeated_ids(work_items: DataFrame, identity=("source_file", "source_row"))
     """Ids present in two or more distinct rows: distinct rows, extracts,
     first and last extraction time and distinct states.
 
-    Copies of a physical row (equal on ``identity``) count once.
+    Copies of a physical row (equal on ``identity``, and so in all columns) count once.
+    All rows of an id meet in one of ``spark.sql.shuffle.partitions`` parts, which Spark does
+    not merge into larger ones.  Each kind of distinct value is counted on its own in there, so a
+    task's memory holds the ids of a small part only, and no row is multiplied.
     """
-    distinct_rows = work_items.filter(F.col("id").isNotNull()).dropDuplicates(list(identity))
-    return (distinct_rows.groupBy("id").agg(
-                F.count(F.lit(1)).cast("bigint").alias("rows"),
-                F.count_distinct("source_file").cast("bigint").alias("extracts"),
-                F.min("extracted_at").alias("first_extracted_at"),
-                F.max("extracted_at").alias("last_extracted_at"),
-                F.count_distinct("object_type").cast("bigint").alias("states"))
-            .filter(F.col("rows") >= 2))
+    parts = int(work_items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = work_items.filter(F.col("id").isNotNull()).repartition(parts, "id")
+    first, last = F.min("extracted_at").alias("first_extracted_at"), F.max("extracted_at").alias("last_extracted_at")
+    of_extracts = rows.groupBy("id", "source_file", *(c for c in identity if c != "source_file")).agg(first, last)
+    of_extracts = of_extracts.groupBy("id", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("first_extracted_at").alias("first_extracted_at"), F.max("last_extracted_at").alias("last_extracted_at"))
+    repeated = of_extracts.groupBy("id").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.count("source_file").cast("bigint").alias("extracts"),
+        F.min("first_extracted_at").alias("first_extracted_at"), F.max("last_extracted_at").alias("last_extracted_at")).filter("rows >= 2")
+    states = rows.select("id", "object_type").distinct().groupBy("id").agg(F.count("object_type").cast("bigint").alias("states"))
+    return repeated.join(states, "id").select("id", "rows", "extracts", "first_extracted_at", "last_extracted_at", "states")
 
 
 # Age buckets of open items, in days at the reference date: (label, lower bound).
