@@ -123,3 +123,14 @@ def test_dirty_cells_keep_their_text_and_dates_become_day_numbers(spark, scratch
     assert [r.delivery_quantity for r in rows] == [45659.25, None, None, None, None, None, None, 2025.0, None, 1000.0]
     assert {r.source_file for r in rows} == {"may_2025.xlsb"} and len({r.extracted_at for r in rows}) == 1
     assert rows[1].work_item_text == "two lines x" and rows[0].ticket is None
+
+
+def test_raw_rows_get_their_lineage_without_a_shuffle(spark, scratch):
+    spark.createDataFrame([("A1", "7")], "ID string, Plant string").write.option("header", True).csv(f"{scratch}/raw/source_file=a")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = load_work_items(spark, f"{scratch}/raw", "csv", normalize=False)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
