@@ -134,3 +134,13 @@ def test_raw_rows_get_their_lineage_without_a_shuffle(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    import pyarrow.parquet as pq
+
+    from worklens.session import stored
+    table = stored(spark.range(0, 20, 1, 1), "numbers", group_rows=8)
+    file = pq.ParquetFile(table.inputFiles()[0].removeprefix("file://")).metadata
+    assert [file.row_group(k).num_rows for k in range(file.num_row_groups)] == [8, 8, 4]
+    assert sorted(r.id for r in table.collect()) == list(range(20))
