@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from worklens.llm.candidates import links_among
 from worklens.llm.chat import conversation_digests, escape, format_conversations, format_turn, parse, unescape
 from worklens.llm.decontamination import contained_items, without_items
 from worklens.llm.fuzzy_lines import without_repeated_lines
@@ -119,6 +120,26 @@ def test_lines_of_high_edit_similarity_go(spark):
     assert len(close) > 100 and gone <= close and len(gone) >= 0.95 * len(close)
 
 
+def test_groups_are_compared_by_single_members(spark):
+    # All even ids are similar, and linked in two halves by a token of each; odd ones are similar to none.
+    posts = [(token, k, 100, 0) for k in range(0, 600, 2) for token in (1, 2 + k // 300, 4 + k // 300)]
+    posts += [(1, k, 100, 0) for k in range(1, 21, 2)]
+    compared = []
+
+    def verified(pairs):
+        compared.extend((r.a, r.b) for r in pairs.select("a", "b").collect())
+        return pairs.filter("a % 2 = 0 and b % 2 = 0").select("a", "b")
+
+    rows = spark.createDataFrame(posts, "token long, id long, size int, mark long")
+    links = [(r.a, r.b) for r in links_among(rows, 80, verified, rounds=2).collect()]
+    reached = {0}
+    while more := {x for pair in links if reached & set(pair) for x in pair} - reached:
+        reached |= more
+    assert reached == set(range(0, 600, 2))
+    pairs = {frozenset(pair) for pair in compared}
+    assert len(pairs) == len(compared) < 5000  # 300 similar ids with 10 others, and little else
+
+
 def test_plans_hold_every_piece_and_little_air():
     rng = np.random.default_rng(4)
     for capacity, n in ((7, 30), (64, 500), (2048, 3000)):
