@@ -2,6 +2,8 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -80,3 +82,21 @@ def test_a_very_long_text_counts_whole(spark):
     rows = [("ab cd " * 400_000, "en", "long"), ("ab", "en", "short")]
     found = {r.term: (r.sources, r.counts) for r in frequencies(spark.createDataFrame(rows, "text string, lang string, source string"), 1).collect()}
     assert found == {"ab": (["long", "short"], [400_000, 1]), "cd": (["long"], [400_000])}
+
+
+def test_a_full_block_is_sorted_in_little_memory():
+    # A process of its own, as the peak is that of its whole life.
+    code = """
+import resource
+import numpy as np, pyarrow as pa
+from worklens.llm.source_divergence import BLOCK, _run
+terms = pa.array([f"term{k:09}" for k in range(BLOCK // 2)], pa.large_string())
+one = np.ones(len(terms), np.int64)
+block = [pa.table({"group": one * k, "term": terms, "documents": one, "occurrences": one}) for k in (0, 1)]
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+run = _run(block, [("en", "a"), ("en", "b")], 4)
+assert sum(map(len, run["terms"])) == BLOCK
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert int(found.stdout) < 350
