@@ -1,6 +1,6 @@
 import random
 
-from worklens.llm.edits import within
+from worklens.llm.edits import _letters_apart, _same_places, within
 
 
 def distance(one: str, two: str) -> int:
@@ -32,3 +32,17 @@ def test_long_texts():
     edits = text[:5_000].count("a") + 1
     assert within(text, changed, edits) and not within(text, text[::-1], 4_000)
     assert within(text, text, 0) and not within(text, "", 100)
+
+
+def test_quick_looks_are_never_wrong():
+    rng = random.Random(7)
+    accepted = rejected = 0
+    for _ in range(500):
+        words = ["".join(rng.choices("abcé", k=rng.randrange(1, 5))) for _ in range(6)]
+        other = [w if rng.random() < 0.6 else "".join(rng.choices("cdxé", k=rng.randrange(1, 5))) for w in words]
+        one, two = " ".join(words), " ".join(other)
+        edits = distance(one, two)
+        assert _letters_apart(one, two) <= edits and not _same_places(one, two, edits - 1)
+        accepted += _same_places(one, two, edits)
+        rejected += _letters_apart(one, two) == edits
+    assert accepted > 100 and rejected > 100
