@@ -12,7 +12,7 @@ import pytest
 from worklens.llm.candidates import links_among
 from worklens.llm.chat import conversation_digests, escape, format_conversations, format_turn, parse, unescape
 from worklens.llm.decontamination import contained_items, without_items
-from worklens.llm.fuzzy_lines import without_repeated_lines
+from worklens.llm.fuzzy_lines import _texts, without_repeated_lines
 from worklens.llm.host_trust import Rule, judged_urls
 from worklens.llm.language import identified, learn
 from worklens.llm.main_text import main_texts
@@ -100,6 +100,21 @@ def test_one_of_each_line_stays(spark):
     assert "same line" not in found[4][0]
 
 
+def test_only_the_lines_to_compare_are_shuffled(spark):
+    rows = table(spark, ["One line.\nand  Another!\n\nthe last", None, "alone\n"])
+    wanted = spark.createDataFrame([(7, 0, 1), (8, 0, 3), (9, 2, 0)], "id long, doc_id long, line int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = _texts(rows, wanted)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {(7, "and another"), (8, "the last"), (9, "alone")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Lines are cut out of the documents below the exchange, not above it.
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+
+
 def test_lines_of_high_edit_similarity_go(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefghijklmnopqrst", k=rng.randrange(2, 10)))
