@@ -12,7 +12,7 @@ import pytest
 from worklens.llm.candidates import links_among
 from worklens.llm.chat import conversation_digests, escape, format_conversations, format_turn, parse, unescape
 from worklens.llm.decontamination import contained_items, without_items
-from worklens.llm.fuzzy_lines import _texts, without_repeated_lines
+from worklens.llm.fuzzy_lines import _found, _texts, without_repeated_lines
 from worklens.llm.host_trust import Rule, judged_urls
 from worklens.llm.language import identified, learn
 from worklens.llm.main_text import main_texts
@@ -115,6 +115,21 @@ def test_only_the_lines_to_compare_are_shuffled(spark):
     assert plan.index("Exchange") < plan.index("MapInArrow")
 
 
+def test_all_similar_lines_with_a_common_token_go(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrst"
+    lines = []
+    for k in range(600):
+        line = " ".join("".join(rng.choices(letters, k=rng.randrange(3, 9))) for _ in range(12))
+        slips = rng.sample([at for at, letter in enumerate(line) if letter != " "], 6)
+        lines += [line, "".join("z" if at in slips else letter for at, letter in enumerate(line))]
+    rows = table(spark, lines)
+    tokens = {r.doc_id: [r.tokens[k:k + 4] for k in range(0, len(r.tokens), 4)] for r in _found(rows).collect()}
+    alike = {k + 1 for k in range(0, len(lines), 2) if any(a == b for a, b in zip(tokens[k], tokens[k + 1]))}
+    gone = {r.doc_id for r in without_repeated_lines(rows).filter("n_removed > 0").collect()}
+    assert len(alike) > 100 and gone == alike
+
+
 def test_lines_of_high_edit_similarity_go(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefghijklmnopqrst", k=rng.randrange(2, 10)))
